@@ -1,0 +1,18 @@
+"""Cutting lineage in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from goldleaf.settings import ensure_checkpoint_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    A reliable checkpoint survives the loss of executors: a lost partition
+    is re-read from the shared folder instead of being recomputed, which
+    matters for anything derived from sampled range bounds or partition ids.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
