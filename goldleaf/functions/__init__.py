@@ -1,6 +1,13 @@
 """Column expressions used by the warehouse operators."""
 
-from goldleaf.functions.amounts import breaks_identity, int_div, repair_price, repair_sales
+from goldleaf.functions.amounts import (
+    breaks_identity,
+    int_div,
+    mean_rounded,
+    percent_of,
+    repair_price,
+    repair_sales,
+)
 from goldleaf.functions.dates import (
     completed_months,
     completed_years,
@@ -52,9 +59,11 @@ __all__ = [
     "int_div",
     "invalid_int_date",
     "is_untrimmed",
+    "mean_rounded",
     "normalize_country",
     "null_after",
     "parse_int_date",
+    "percent_of",
     "prefer_source",
     "product_segment",
     "repair_price",

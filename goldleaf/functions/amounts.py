@@ -50,3 +50,26 @@ def breaks_identity(sales: Column | str, quantity: Column | str, price: Column |
         (s != q * p) | (s <= 0) | (q <= 0) | (p <= 0),
         F.lit(True),
     ) | s.isNull() | q.isNull() | p.isNull()
+
+
+def percent_of(part: Column | str, whole: Column | str, places: int = 2) -> Column:
+    """100 x part / whole, rounded to ``places`` decimals with halves away from zero.
+
+    Computed exactly in integer arithmetic on decimals, so no binary
+    fraction can tip a half the wrong way; NULL when ``whole`` is 0.
+    """
+    scale = 10 ** (places + 2)
+    num = F.abs(_col(part).cast("decimal(38,0)")) * F.lit(2 * scale) + _col(whole).cast("decimal(38,0)")
+    den = F.nullif(_col(whole).cast("decimal(38,0)"), F.lit(0)) * F.lit(2)
+    rounded = F.call_function("div", num, den) * F.signum(_col(part)).cast("long")
+    return rounded.cast("double") / F.lit(float(10 ** places))
+
+
+def mean_rounded(mean: Column | str, places: int = 1, guard: int = 9) -> Column:
+    """Round a computed mean to ``places`` decimals, halves away from zero.
+
+    The mean is first rounded to ``guard`` places, which removes the
+    representation error of inexact quotients, so a mean that is exactly a
+    half rounds the same way however its terms were stored.
+    """
+    return F.round(F.round(_col(mean), guard), places).cast("double")

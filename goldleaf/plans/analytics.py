@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions import (
     completed_months,
+    percent_of,
     completed_years,
     cost_range,
     customer_segment,
@@ -332,9 +333,7 @@ def category_share(f: DataFrame, p: DataFrame) -> DataFrame:
     per_category = revenue_by_category(f, p).withColumnRenamed("total_revenue", "total_sales")
     overall = F.sum("total_sales").over(Window.partitionBy()).cast("long")
     with_total = per_category.select("category", "total_sales", overall.alias("overall_sales"))
-    share = F.round(
-        F.col("total_sales").cast("decimal(38,0)") * F.lit(100) / F.nullif(F.col("overall_sales"), F.lit(0)).cast(
-            "decimal(38,0)"), 2)
+    share = percent_of("total_sales", "overall_sales", 2)
     return with_total.select("category", "total_sales", "overall_sales",
-                             share.cast("double").alias("percentage_of_total")).orderBy(
+                             share.alias("percentage_of_total")).orderBy(
         F.col("total_sales").desc_nulls_first(), *_asc("category"))

@@ -19,6 +19,7 @@ from goldleaf.functions import (
     customer_segment,
     full_name,
     int_div,
+    mean_rounded,
     product_segment,
 )
 from goldleaf.plans.analytics import dated
@@ -120,7 +121,7 @@ def report_products(f: DataFrame, p: DataFrame, as_of: dt.date) -> DataFrame:
         "total_sales",
         "total_quantity",
         "total_customers",
-        F.round("mean_unit_price", 1).cast("double").alias("avg_selling_price"),
+        mean_rounded("mean_unit_price", 1).alias("avg_selling_price"),
         _per_order("total_sales", "total_orders", "total_orders").alias("avg_order_revenue"),
         _per_month("total_sales", "lifespan").alias("avg_monthly_revenue"),
     )
