@@ -36,12 +36,14 @@ class Warehouse:
     # ------------------------------------------------------------ helpers
 
     def _write(self, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
-               source: str | None) -> TableLoad:
-        finished = self.store.finished_tables(run_id, layer)
-        if name in finished:
-            return TableLoad(layer, name, finished[name], 0.0)
+               source: str | None, finished: dict[tuple[str, str], int]) -> TableLoad:
+        if (layer, name) in finished:
+            return TableLoad(layer, name, finished[(layer, name)], 0.0)
         return self.store.write_table(run_id, layer, name, build, source)
 
+    def _finished(self, run_id: str | None, resumed: bool) -> dict[tuple[str, str], int]:
+        return self.store.finished_tables(run_id) if resumed and run_id else {}
+
     def table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
         """A published table (or one staged by ``run_id``)."""
         return self.store.read_table(layer, name, run_id)
@@ -55,12 +57,14 @@ class Warehouse:
         A value that does not fit its declared type fails the load, and the
         previously published bronze tables stay as they were.
         """
+        finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
         loads = []
         for name, schema in RAW_SCHEMAS.items():
             path = extract_path(source_dir, name, fmt)
             loads.append(self._write(run_id, "bronze", name,
-                                     lambda p=path, s=schema: to_bronze(read_extract(self.spark, p, s, fmt)), source))
+                                     lambda p=path, s=schema: to_bronze(read_extract(self.spark, p, s, fmt)),
+                                     source, finished))
         if commit:
             self.store.commit(run_id, ["bronze"])
         return loads
@@ -68,10 +72,12 @@ class Warehouse:
     def load_silver(self, as_of: dt.date, run_id: str | None = None, bronze_run: str | None = None,
                     commit: bool = True, source: str | None = None) -> list[TableLoad]:
         """Rebuild the six silver tables from bronze with one load time for all."""
+        finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
         bronze = {name: self.table("bronze", name, bronze_run) for name in RAW_SCHEMAS}
         silver = build_silver(bronze, as_of, load_time())
-        loads = [self._write(run_id, "silver", name, lambda n=name: silver[n], source) for name in SILVER_SOURCES]
+        loads = [self._write(run_id, "silver", name, lambda n=name: silver[n], source, finished)
+                 for name in SILVER_SOURCES]
         if commit:
             self.store.commit(run_id, ["silver"])
         return loads
@@ -85,22 +91,25 @@ class Warehouse:
         keys match them, even when a restarted run reuses dimensions written
         before the stop.
         """
+        finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
         if silver is None:
             silver = {name: self.table("silver", name, silver_run) for name in SILVER_SOURCES}
         customers = self._write(run_id, "gold", "dim_customers", lambda: dim_customers(
-            silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).frame, source)
+            silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).frame,
+            source, finished)
         products = self._write(run_id, "gold", "dim_products", lambda: dim_products(
-            silver["silver_products"], silver["silver_categories"]).frame, source)
+            silver["silver_products"], silver["silver_categories"]).frame, source, finished)
         staged_customers = Numbered(self.table("gold", "dim_customers", run_id), customers.rows_written)
         staged_products = Numbered(self.table("gold", "dim_products", run_id), products.rows_written)
         fact = self._write(run_id, "gold", "fact_sales", lambda: fact_sales(
-            silver["silver_sales"], staged_products, staged_customers), source)
+            silver["silver_sales"], staged_products, staged_customers), source, finished)
         if commit:
             self.store.commit(run_id, ["gold"])
         return [customers, products, fact]
 
-    def refresh(self, source_dir: str, as_of: dt.date, fmt: str = "parquet", run_id: str | None = None) -> tuple[str, list[TableLoad]]:
+    def refresh(self, source_dir: str, as_of: dt.date, fmt: str = "parquet",
+                run_id: str | None = None) -> tuple[str, list[TableLoad]]:
         """Bronze, then silver, then gold, committed together at the end.
 
         Without ``run_id`` an unfinished run of the same source and date is
@@ -117,13 +126,14 @@ class Warehouse:
     def publish_reports(self, as_of: dt.date, fact: DataFrame | None = None, customers: DataFrame | None = None,
                         products: DataFrame | None = None, run_id: str | None = None) -> list[TableLoad]:
         """Write the customer and product reports as named tables."""
+        finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
         f = fact if fact is not None else self.table("gold", "fact_sales")
         c = customers if customers is not None else self.table("gold", "dim_customers")
         p = products if products is not None else self.table("gold", "dim_products")
         loads = [
-            self._write(run_id, "reports", "report_customers", lambda: report_customers(f, c, as_of), None),
-            self._write(run_id, "reports", "report_products", lambda: report_products(f, p, as_of), None),
+            self._write(run_id, "reports", "report_customers", lambda: report_customers(f, c, as_of), None, finished),
+            self._write(run_id, "reports", "report_products", lambda: report_products(f, p, as_of), None, finished),
         ]
         self.store.commit(run_id, ["reports"])
         return loads

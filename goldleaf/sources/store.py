@@ -2,17 +2,16 @@
 
 Plain Parquet has no multi-table transaction, so every run writes its
 tables under its own folder, ``runs/<run_id>/<layer>/<table>``, and nothing
-a reader sees changes until a *commit record* names the run.  Three small
+a reader sees changes until a *commit record* names the run.  Two small
 append-only logs live beside the runs:
 
-* ``_progress`` - one row per table a run has written completely; a
-  restarted run skips those tables and rewrites any other from scratch,
-  so no row is lost or written twice.
+* ``_audit`` - one row per table load attempt, with rows, seconds, status
+  and error.  An ``OK`` row is written only after its table is complete,
+  so it doubles as the run's progress: a restarted run skips those tables
+  and rewrites any other from scratch, and no row is lost or written twice.
 * ``_commits`` - one row per published (run, layer); readers take, per
   layer, the newest run that was committed.  A commit is one single-file
   write, so a run's layers appear together or not at all.
-* ``_audit`` - one row per table load attempt, with rows, seconds, status
-  and error.
 
 The logs hold a few rows per run and are read with Spark like any table.
 """
@@ -30,15 +29,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType(), False),
-    T.StructField("layer", T.StringType(), False),
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("rows_written", T.LongType(), False),
-    T.StructField("source", T.StringType(), True),
-    T.StructField("logged_at", T.TimestampNTZType(), False),
-])
-
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("layer", T.StringType(), False),
@@ -53,6 +43,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("seconds", T.DoubleType(), True),
     T.StructField("status", T.StringType(), False),
     T.StructField("error", T.StringType(), True),
+    T.StructField("source", T.StringType(), True),
     T.StructField("logged_at", T.TimestampNTZType(), False),
 ])
 
@@ -98,15 +89,17 @@ class LayerStore:
         # One file per append, so each append becomes visible at once.
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self._log_path(log))
 
-    def finished_tables(self, run_id: str, layer: str) -> dict[str, int]:
-        """Tables of ``layer`` that ``run_id`` has already written completely."""
-        rows = self._read_log("progress", PROGRESS_SCHEMA).where(
-            (F.col("run_id") == run_id) & (F.col("layer") == layer)).select("table_name", "rows_written").collect()
-        return {r["table_name"]: r["rows_written"] for r in rows}
+    def finished_tables(self, run_id: str) -> dict[tuple[str, str], int]:
+        """(layer, table) pairs that ``run_id`` has already written completely."""
+        rows = self._read_log("audit", AUDIT_SCHEMA).where(
+            (F.col("run_id") == run_id) & (F.col("status") == "OK")).select(
+            "layer", "table_name", "rows_written").collect()
+        return {(r["layer"], r["table_name"]): r["rows_written"] for r in rows}
 
     def unfinished_run(self, source: str) -> str | None:
         """The newest run for ``source`` that wrote tables but was never committed."""
-        progress = self._read_log("progress", PROGRESS_SCHEMA).where(F.col("source") == source)
+        progress = self._read_log("audit", AUDIT_SCHEMA).where(
+            (F.col("source") == source) & (F.col("status") == "OK"))
         committed = self._read_log("commits", COMMIT_SCHEMA).select("run_id").distinct()
         open_runs = progress.join(committed, "run_id", "left_anti").groupBy("run_id").agg(
             F.max("logged_at").alias("last")).orderBy(F.col("last").desc()).limit(1).collect()
@@ -132,7 +125,7 @@ class LayerStore:
 
     def write_table(self, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
                     source: str | None = None) -> TableLoad:
-        """Stage one table of a run, record its progress and audit it.
+        """Stage one table of a run and audit it.
 
         ``build`` is called inside the timed section, so planning work such
         as numbering keys counts toward the table's load time.  The row
@@ -147,13 +140,12 @@ class LayerStore:
             rows = int(observation.get["rows"])
         except Exception as exc:
             seconds = time.monotonic() - started
-            self._append_log("audit", [(run_id, layer, name, None, seconds, "FAILED", str(exc)[:2000],
+            self._append_log("audit", [(run_id, layer, name, None, seconds, "FAILED", str(exc)[:2000], source,
                                         dt.datetime.now())], AUDIT_SCHEMA)
             raise
         seconds = time.monotonic() - started
-        now = dt.datetime.now()
-        self._append_log("progress", [(run_id, layer, name, rows, source, now)], PROGRESS_SCHEMA)
-        self._append_log("audit", [(run_id, layer, name, rows, seconds, "OK", None, now)], AUDIT_SCHEMA)
+        self._append_log("audit", [(run_id, layer, name, rows, seconds, "OK", None, source, dt.datetime.now())],
+                         AUDIT_SCHEMA)
         return TableLoad(layer, name, rows, seconds)
 
     def read_table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
