@@ -26,7 +26,7 @@ def parse_int_date(c: Column | str, lenient: bool = False) -> Column:
     load with such a value fails; ``lenient=True`` gives NULL instead.
     """
     text = _col(c).cast("string")
-    parsed = F.try_to_date(text, F.lit("yyyyMMdd")) if lenient else F.to_date(text, "yyyyMMdd")
+    parsed = F.try_to_date(text, "yyyyMMdd") if lenient else F.to_date(text, "yyyyMMdd")
     return F.when((_col(c) != 0) & (F.length(text) == 8), parsed)
 
 

@@ -4,6 +4,10 @@
 extracts as common table expressions; each other file holds the final
 statement of one query.  :func:`reference_sql` joins the two into one
 statement that runs against the raw tables registered under their names.
+
+Files ending in ``_without_load_time`` state a query's result except for
+its load-time column, which differs on every run; they are left out of
+:func:`available`.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 from importlib import resources
 
 LAYERS = "warehouse_layers"
+PARTIAL_SUFFIX = "_without_load_time"
 
 
 def _text(name: str) -> str:
@@ -21,7 +26,13 @@ def _text(name: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n != LAYERS)
+    return sorted(n for n in names if n != LAYERS and not n.endswith(PARTIAL_SUFFIX))
+
+
+def without_load_time() -> list[str]:
+    """Names of the queries whose reference SQL leaves out the load-time column."""
+    names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(PARTIAL_SUFFIX + ".sql")]
+    return sorted(n[: -len(PARTIAL_SUFFIX)] for n in names)
 
 
 def reference_sql(name: str) -> str:
