@@ -15,7 +15,8 @@ from goldleaf.plans import quality as q
 from goldleaf.plans import silver as silver_plans
 from goldleaf.plans.star import customer_join
 from goldleaf.settings import as_date
-from goldleaf.sources.extracts import read_bronze
+from goldleaf.sources.extracts import extract_path, read_bronze, read_extract, to_bronze
+from goldleaf.sources.schemas import RAW_SCHEMAS
 
 
 def profile_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +55,15 @@ def preview_validity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_order(spark: SparkSession, source_dir: str, order_number: str = pr.DEFAULT_ORDER_NUMBER) -> DataFrame:
-    return pr.lookup_order(bronze(spark, source_dir, "crm_sales_details"), order_number)
+    """One order's lines.
+
+    Bronze compares right-trimmed text, which the Parquet reader cannot
+    evaluate; a raw value equal to the number after trimming starts with
+    it, so that prefix test goes to the scan and skips row groups first.
+    """
+    raw = read_extract(spark, extract_path(source_dir, "crm_sales_details"), RAW_SCHEMAS["crm_sales_details"])
+    narrowed = raw.where(F.col("sls_ord_num").startswith(order_number))
+    return pr.lookup_order(to_bronze(narrowed), order_number)
 
 
 def preview_sales_repair(spark: SparkSession, source_dir: str) -> DataFrame:
