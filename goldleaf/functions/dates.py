@@ -25,9 +25,20 @@ def parse_int_date(c: Column | str, lenient: bool = False) -> Column:
     NULL.  An eight-character value that is no calendar date raises, so a
     load with such a value fails; ``lenient=True`` gives NULL instead.
     """
-    text = _col(c).cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd") if lenient else F.to_date(text, "yyyyMMdd")
-    return F.when((_col(c) != 0) & (F.length(text) == 8), parsed)
+    v = _col(c)
+    # Eight characters of decimal text: eight digits, or a minus and seven.
+    eight_chars = v.between(10_000_000, 99_999_999) | v.between(-9_999_999, -1_000_000)
+    if lenient:
+        parsed = F.try_to_date(v.cast("string"), "yyyyMMdd")
+    else:
+        # Arithmetic on the digits instead of text parsing; with ANSI mode
+        # make_date raises for a day that does not exist.
+        parsed = F.make_date(
+            F.call_function("div", v, F.lit(10_000)).cast("int"),
+            (F.call_function("div", v, F.lit(100)) % 100).cast("int"),
+            (v % 100).cast("int"),
+        )
+    return F.when(eight_chars, parsed)
 
 
 def completed_months(start: Column | str | dt.date, end: Column | str | dt.date) -> Column:

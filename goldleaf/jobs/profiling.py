@@ -61,7 +61,8 @@ def lookup_order(spark: SparkSession, source_dir: str, order_number: str = pr.DE
     evaluate; a raw value equal to the number after trimming starts with
     it, so that prefix test goes to the scan and skips row groups first.
     """
-    raw = read_extract(spark, extract_path(source_dir, "crm_sales_details"), RAW_SCHEMAS["crm_sales_details"])
+    raw = read_extract(spark, extract_path(source_dir, "crm_sales_details"), RAW_SCHEMAS["crm_sales_details"],
+                       validate=False)
     narrowed = raw.where(F.col("sls_ord_num").startswith(order_number))
     return pr.lookup_order(to_bronze(narrowed), order_number)
 

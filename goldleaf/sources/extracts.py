@@ -19,10 +19,14 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                 validate: bool = True) -> DataFrame:
     """Read one extract with its declared schema.
 
-    Parquet columns are matched by name and must hold the declared types.
+    Parquet columns are matched by name and must hold the declared types;
+    ``validate`` checks that against the file footer before anything runs,
+    which costs one small Spark job.  Without it the declared schema is
+    applied on read, and a column stored with another type fails the scan.
     CSV fields bind by position after a header line; a value that does not
     parse as its declared type fails the read instead of becoming NULL.
     """
@@ -36,6 +40,8 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
             .option("enforceSchema", True)
             .csv(path)
         )
+    if fmt == "parquet" and not validate:
+        return spark.read.schema(schema).parquet(path)
     if fmt == "parquet":
         df = spark.read.parquet(path)
         declared = {f.name: f.dataType for f in schema.fields}
@@ -71,10 +77,10 @@ def to_bronze(df: DataFrame) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None,
-                fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Bronze rows of the named extracts (all six by default)."""
+                fmt: str = "parquet", validate: bool = False) -> dict[str, DataFrame]:
+    """Bronze rows of the named extracts (all six by default), read on the fly."""
     wanted = list(names) if names is not None else list(RAW_SCHEMAS)
     return {
-        name: to_bronze(read_extract(spark, extract_path(source_dir, name, fmt), RAW_SCHEMAS[name], fmt))
+        name: to_bronze(read_extract(spark, extract_path(source_dir, name, fmt), RAW_SCHEMAS[name], fmt, validate))
         for name in wanted
     }
