@@ -60,11 +60,12 @@ class Warehouse:
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
         loads = []
-        for name, schema in RAW_SCHEMAS.items():
-            path = extract_path(source_dir, name, fmt)
-            loads.append(self._write(run_id, "bronze", name,
-                                     lambda p=path, s=schema: to_bronze(read_extract(self.spark, p, s, fmt)),
-                                     source, finished))
+        with self.store.audit_batch():
+            for name, schema in RAW_SCHEMAS.items():
+                path = extract_path(source_dir, name, fmt)
+                loads.append(self._write(run_id, "bronze", name,
+                                         lambda p=path, s=schema: to_bronze(read_extract(self.spark, p, s, fmt)),
+                                         source, finished))
         if commit:
             self.store.commit(run_id, ["bronze"])
         return loads
@@ -76,8 +77,9 @@ class Warehouse:
         run_id = run_id or new_run_id()
         bronze = {name: self.table("bronze", name, bronze_run) for name in RAW_SCHEMAS}
         silver = build_silver(bronze, as_of, load_time())
-        loads = [self._write(run_id, "silver", name, lambda n=name: silver[n], source, finished)
-                 for name in SILVER_SOURCES]
+        with self.store.audit_batch():
+            loads = [self._write(run_id, "silver", name, lambda n=name: silver[n], source, finished)
+                     for name in SILVER_SOURCES]
         if commit:
             self.store.commit(run_id, ["silver"])
         return loads
@@ -95,15 +97,16 @@ class Warehouse:
         run_id = run_id or new_run_id()
         if silver is None:
             silver = {name: self.table("silver", name, silver_run) for name in SILVER_SOURCES}
-        customers = self._write(run_id, "gold", "dim_customers", lambda: dim_customers(
-            silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).frame,
-            source, finished)
-        products = self._write(run_id, "gold", "dim_products", lambda: dim_products(
-            silver["silver_products"], silver["silver_categories"]).frame, source, finished)
-        staged_customers = Numbered(self.table("gold", "dim_customers", run_id), customers.rows_written)
-        staged_products = Numbered(self.table("gold", "dim_products", run_id), products.rows_written)
-        fact = self._write(run_id, "gold", "fact_sales", lambda: fact_sales(
-            silver["silver_sales"], staged_products, staged_customers), source, finished)
+        with self.store.audit_batch():
+            customers = self._write(run_id, "gold", "dim_customers", lambda: dim_customers(
+                silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).frame,
+                source, finished)
+            products = self._write(run_id, "gold", "dim_products", lambda: dim_products(
+                silver["silver_products"], silver["silver_categories"]).frame, source, finished)
+            staged_customers = Numbered(self.table("gold", "dim_customers", run_id), customers.rows_written)
+            staged_products = Numbered(self.table("gold", "dim_products", run_id), products.rows_written)
+            fact = self._write(run_id, "gold", "fact_sales", lambda: fact_sales(
+                silver["silver_sales"], staged_products, staged_customers), source, finished)
         if commit:
             self.store.commit(run_id, ["gold"])
         return [customers, products, fact]
@@ -131,10 +134,13 @@ class Warehouse:
         f = fact if fact is not None else self.table("gold", "fact_sales")
         c = customers if customers is not None else self.table("gold", "dim_customers")
         p = products if products is not None else self.table("gold", "dim_products")
-        loads = [
-            self._write(run_id, "reports", "report_customers", lambda: report_customers(f, c, as_of), None, finished),
-            self._write(run_id, "reports", "report_products", lambda: report_products(f, p, as_of), None, finished),
-        ]
+        with self.store.audit_batch():
+            loads = [
+                self._write(run_id, "reports", "report_customers", lambda: report_customers(f, c, as_of), None,
+                            finished),
+                self._write(run_id, "reports", "report_products", lambda: report_products(f, p, as_of), None,
+                            finished),
+            ]
         self.store.commit(run_id, ["reports"])
         return loads
 

@@ -9,6 +9,7 @@ append-only logs live beside the runs:
   and error.  An ``OK`` row is written only after its table is complete,
   so it doubles as the run's progress: a restarted run skips those tables
   and rewrites any other from scratch, and no row is lost or written twice.
+  Rows of one layer are appended together when the layer ends or fails.
 * ``_commits`` - one row per published (run, layer); readers take, per
   layer, the newest run that was committed.  A commit is one single-file
   write, so a run's layers appear together or not at all.
@@ -21,7 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -68,6 +70,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: list[tuple] | None = None
 
     # ------------------------------------------------------------ paths
 
@@ -116,6 +119,30 @@ class LayerStore:
         now = dt.datetime.now()
         self._append_log("commits", [(run_id, layer, now) for layer in layers], COMMIT_SCHEMA)
 
+    @contextmanager
+    def audit_batch(self) -> Iterator[None]:
+        """Buffer audit rows and append them in one write when the block ends.
+
+        The rows are written whether the block finishes or raises, so a
+        failure is always on record before it propagates.
+        """
+        if self._pending is not None:
+            yield
+            return
+        self._pending = []
+        try:
+            yield
+        finally:
+            rows, self._pending = self._pending, None
+            if rows:
+                self._append_log("audit", rows, AUDIT_SCHEMA)
+
+    def _audit_row(self, row: tuple) -> None:
+        if self._pending is not None:
+            self._pending.append(row)
+        else:
+            self._append_log("audit", [row], AUDIT_SCHEMA)
+
     def audit(self, run_id: str | None = None) -> DataFrame:
         """Audit rows, of one run or of all runs."""
         df = self._read_log("audit", AUDIT_SCHEMA)
@@ -140,12 +167,11 @@ class LayerStore:
             rows = int(observation.get["rows"])
         except Exception as exc:
             seconds = time.monotonic() - started
-            self._append_log("audit", [(run_id, layer, name, None, seconds, "FAILED", str(exc)[:2000], source,
-                                        dt.datetime.now())], AUDIT_SCHEMA)
+            self._audit_row((run_id, layer, name, None, seconds, "FAILED", str(exc)[:2000], source,
+                             dt.datetime.now()))
             raise
         seconds = time.monotonic() - started
-        self._append_log("audit", [(run_id, layer, name, rows, seconds, "OK", None, source, dt.datetime.now())],
-                         AUDIT_SCHEMA)
+        self._audit_row((run_id, layer, name, rows, seconds, "OK", None, source, dt.datetime.now()))
         return TableLoad(layer, name, rows, seconds)
 
     def read_table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
