@@ -10,6 +10,7 @@ from goldleaf.jobs.inputs import bronze, silver, star
 from goldleaf.plans import quality as q
 from goldleaf.plans import silver as silver_plans
 from goldleaf.settings import as_date, load_time
+from goldleaf.sources.extracts import read_bronze
 
 # Checks that list values for a person to judge rather than find faults.
 DOMAIN_LISTINGS = frozenset({
@@ -126,13 +127,8 @@ def silver_checks(silver_tables: dict[str, DataFrame], raw_sales: DataFrame, as_
 def run_silver_checks(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Row counts of the sixteen silver checks; domain listings are not judged."""
     day = as_date(as_of)
-    tables = silver_plans.build_silver(
-        {name: bronze(spark, source_dir, name) for name in (
-            "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_loc_a101", "erp_cust_az12",
-            "erp_px_cat_g1v2")},
-        day,
-    )
-    checks = silver_checks(tables, bronze(spark, source_dir, "crm_sales_details"), day)
+    raw = read_bronze(spark, source_dir)
+    checks = silver_checks(silver_plans.build_silver(raw, day), raw["crm_sales_details"], day)
     return q.summarize_checks(spark, checks, DOMAIN_LISTINGS)
 
 

@@ -9,7 +9,6 @@ from goldleaf.operators.checks import (
 )
 from goldleaf.operators.dedupe import keep_latest
 from goldleaf.operators.joins import lookup_join
-from goldleaf.operators.lineage import materialize
 from goldleaf.operators.numbering import Numbered, dense_key
 from goldleaf.operators.ranking import rank_at_most, top_k
 from goldleaf.operators.validity import rebuilt_end
@@ -22,7 +21,6 @@ __all__ = [
     "keep_latest",
     "long_values",
     "lookup_join",
-    "materialize",
     "rank_at_most",
     "rebuilt_end",
     "repeated_keys",

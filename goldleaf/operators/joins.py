@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,17 @@ from pyspark.sql import types as T
 # executor.  Anything larger is joined by shuffling both sides on the key.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Share of the sampled rows above which one key counts as hot.
+HOT_KEY_SHARE = 0.002
+
+# Fraction of the large side sampled to find hot keys, and the most keys
+# handled apart (so the hot-key list has a proven bound).
+HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 256
+
+# Tasks a hot key's rows are spread over by salting.
+SALT_BUCKETS = 32
+
 # Width assumed per value when estimating a lookup's size.  Text in the
 # sources is at most 50 characters.
 _TEXT_BYTES = 56
@@ -34,6 +45,22 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * (16 + sum(_value_bytes(f.dataType) for f in df.schema.fields))
 
 
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE,
+             limit: int = MAX_HOT_KEYS, seed: int = 17) -> list:
+    """Keys holding more than ``share`` of a sample of ``df``'s rows.
+
+    Only the key column is scanned, a fixed fraction of it is sampled, and
+    at most ``limit`` keys come back to the driver.  The sample only steers
+    the plan; every row is still joined.
+    """
+    observed = Observation(f"sampled-{key}")
+    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    sampled = sampled.observe(observed, F.count(F.lit(1)).alias("n"))
+    top = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("c")).orderBy(F.col("c").desc()).limit(limit).collect()
+    total = observed.get["n"] if top else 0
+    return [r[key] for r in top if total and r["c"] >= max(2, share * total)]
+
+
 def lookup_join(
     left: DataFrame,
     lookup: DataFrame,
@@ -41,15 +68,35 @@ def lookup_join(
     how: str = "left",
     lookup_rows: int | None = None,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    keys: tuple[str, str] | None = None,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``left`` to ``lookup``, broadcasting the lookup only when its
     exact row count is known and small enough.
 
-    Without a proven bound the join is left to Spark's sort-merge join,
-    where adaptive execution splits partitions of hot keys on the large
-    side.  A broadcast join keeps the large side's partitioning, so hot
-    keys cost nothing extra there.
+    A broadcast join keeps the large side's partitioning, so hot keys cost
+    nothing extra.  Otherwise, when ``keys`` names the (left, lookup) key
+    columns and ``on`` is a join condition, hot keys of the large side are
+    salted: each of their rows gets one of ``salt_buckets`` salts from a
+    hash of the row, their lookup rows are repeated once per salt, and the
+    sort-merge join runs on key and salt.  A hot key's rows are then spread
+    over ``salt_buckets`` tasks, the large side is read once, and every
+    row still meets exactly the lookup rows of its key.
     """
     if lookup_rows is not None and estimated_bytes(lookup, lookup_rows) <= limit_bytes:
-        lookup = F.broadcast(lookup)
-    return left.join(lookup, on, how)
+        return left.join(F.broadcast(lookup), on, how)
+    if keys is None or not isinstance(on, Column):
+        return left.join(lookup, on, how)
+    left_key, lookup_key = keys
+    hot = hot_keys(left, left_key)
+    if not hot:
+        return left.join(lookup, on, how)
+    left_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
+    lookup_hot = F.coalesce(F.col(lookup_key).isin(hot), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn("__lsalt", F.when(left_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(0))
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    salted_lookup = lookup.withColumn(
+        "__rsalt", F.explode(F.when(lookup_hot, every_salt).otherwise(F.array(F.lit(0).cast("long")))))
+    joined = salted_left.join(salted_lookup, on & (F.col("__lsalt") == F.col("__rsalt")), how)
+    return joined.drop("__lsalt", "__rsalt")

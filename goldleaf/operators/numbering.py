@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goldleaf.operators.lineage import materialize
+from goldleaf.settings import scratch_path
 
 # monotonically_increasing_id() keeps the partition index in the upper
 # 31 bits and the row's position within its partition in the lower 33.
 _POSITION_BITS = 33
 
+OFFSET_SCHEMA = T.StructType([
+    T.StructField("__slice", T.IntegerType(), False),
+    T.StructField("__offset", T.LongType(), False),
+])
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -29,45 +34,42 @@ def dense_key(df: DataFrame, order_by: Sequence[Column], name: str, partitions:
     global window would, without moving every row to one task.
 
     1. Range-partition on the full ordering and sort within partitions, so
-       partition ``i`` holds a contiguous, sorted slice of the order.  Since
-       ranges are cut on every ordering column, one hot leading value is
-       still spread over several partitions.
-    2. Checkpoint that layout: range bounds come from sampling, and the
-       numbering must not change if a lost partition is recomputed.
-    3. Count rows per partition (one row per partition reaches the driver)
-       and turn the counts into offsets.
-    4. Key = offset of the partition + position within it + 1, joined on
-       the partition index with the tiny offset table broadcast.
+       slice ``i`` holds a contiguous, sorted run of the order.  Ranges are
+       cut on every ordering column, so one hot leading value is still
+       spread over several slices.
+    2. Record each row's slice and position as columns and write the rows
+       to a table in the shared checkpoint folder.  Range bounds come from
+       sampling, so the layout is stored rather than recomputed: a lost
+       executor then re-reads the table and keys never change.  The write
+       observes the exact row count at no extra cost.
+    3. Key = rows in all earlier slices + position + 1.  The per-slice
+       counts come from one aggregate over the stored slice column; only
+       one row per slice reaches the driver, and the offsets go back to the
+       executors as a broadcast table.
 
     Rows that tie on every ordering column share out their keys in any
     order.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = materialize(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by))
-
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     part = F.spark_partition_id()
-    positioned = laid_out.select(
+    laid_out = ranged.sortWithinPartitions(*order_by).select(
         "*",
-        part.alias("__part"),
+        part.alias("__slice"),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _POSITION_BITS)).alias("__pos"),
     )
-    counts = sorted(
-        (r["__part"], r["rows"])
-        for r in positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("rows")).collect()
-    )
+    path = scratch_path(spark, "goldleaf", "numbered")
+    observation = Observation("numbered-rows")
+    laid_out.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    rows = int(observation.get["rows"])
+
+    stored = spark.read.parquet(path)
+    sizes = sorted(tuple(r) for r in stored.groupBy("__slice").agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
-    for p, rows in counts:
-        offsets.append((p, running))
-        running += rows
-    offset_schema = T.StructType([
-        T.StructField("__part", T.IntegerType(), False),
-        T.StructField("__offset", T.LongType(), False),
-    ])
-    offset_table = spark.createDataFrame(offsets, offset_schema)
-    numbered = (
-        positioned.join(F.broadcast(offset_table), "__part")
-        .withColumn(name, F.col("__offset") + F.col("__pos") + F.lit(1))
-        .drop("__part", "__pos", "__offset")
-    )
-    return Numbered(numbered.select(name, *[c for c in df.columns]), running)
+    for slice_id, size in sizes:
+        offsets.append((slice_id, running))
+        running += size
+    offset_table = spark.createDataFrame(offsets, OFFSET_SCHEMA)
+    numbered = stored.join(F.broadcast(offset_table), "__slice").select(
+        (F.col("__offset") + F.col("__pos") + F.lit(1)).alias(name), *df.columns)
+    return Numbered(numbered, rows)

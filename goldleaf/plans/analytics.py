@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions import (
     completed_months,
-    percent_of,
     completed_years,
     cost_range,
     customer_segment,
+    percent_of,
     vs_average,
     vs_previous,
 )

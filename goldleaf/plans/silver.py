@@ -37,12 +37,15 @@ AUDIT_COLUMN = "dwh_create_date"
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def _stamp(df: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
-    if loaded_at is None:
-        return df
+def with_load_time(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Stamp every row with the load time, one value for the whole load."""
     return df.withColumn(AUDIT_COLUMN, F.lit(loaded_at).cast("timestamp_ntz"))
 
 
+def _stamp(df: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
+    return df if loaded_at is None else with_load_time(df, loaded_at)
+
+
 def latest_customers(bronze: DataFrame, drop_null_keys: bool = True) -> DataFrame:
     """The newest bronze record per customer id (NULL date counts as newest)."""
     return keep_latest(bronze, ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAK, drop_null_keys=drop_null_keys)

@@ -46,13 +46,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder of the session."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/lineage")
-
-
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared root, unique to this call."""
     return "/".join([shared_root(spark), *parts, uuid.uuid4().hex])

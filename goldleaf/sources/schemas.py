@@ -48,6 +48,43 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "erp_px_cat_g1v2": ERP_PX_CAT_G1V2,
 }
 
+LOAD_TIME = ("dwh_create_date", TIMESTAMP)
+
+# Silver tables: the cleansed extracts, each stamped with its load time.
+SILVER_SCHEMAS: dict[str, T.StructType] = {
+    "silver_customers": _schema(*[(f.name, f.dataType) for f in CRM_CUST_INFO.fields], LOAD_TIME),
+    "silver_products": _schema(
+        ("prd_id", BIGINT), ("cat_id", STRING), ("prd_key", STRING), ("prd_nm", STRING), ("prd_cost", INT),
+        ("prd_line", STRING), ("prd_start_dt", DATE), ("prd_end_dt", DATE), LOAD_TIME,
+    ),
+    "silver_sales": _schema(
+        ("sls_ord_num", STRING), ("sls_prd_key", STRING), ("sls_cust_id", BIGINT),
+        ("sls_order_dt", DATE), ("sls_ship_dt", DATE), ("sls_due_dt", DATE),
+        ("sls_sales", INT), ("sls_quantity", INT), ("sls_price", INT), LOAD_TIME,
+    ),
+    "silver_locations": _schema(*[(f.name, f.dataType) for f in ERP_LOC_A101.fields], LOAD_TIME),
+    "silver_demographics": _schema(*[(f.name, f.dataType) for f in ERP_CUST_AZ12.fields], LOAD_TIME),
+    "silver_categories": _schema(*[(f.name, f.dataType) for f in ERP_PX_CAT_G1V2.fields], LOAD_TIME),
+}
+
+# Gold tables: the star schema.
+GOLD_SCHEMAS: dict[str, T.StructType] = {
+    "dim_customers": _schema(
+        ("customer_key", BIGINT), ("customer_id", BIGINT), ("customer_number", STRING), ("first_name", STRING),
+        ("last_name", STRING), ("country", STRING), ("marital_status", STRING), ("gender", STRING),
+        ("birthdate", DATE), ("create_date", DATE),
+    ),
+    "dim_products": _schema(
+        ("product_key", BIGINT), ("product_id", BIGINT), ("product_number", STRING), ("product_name", STRING),
+        ("category_id", STRING), ("category", STRING), ("subcategory", STRING), ("maintenance", STRING),
+        ("cost", INT), ("product_line", STRING), ("start_date", DATE),
+    ),
+    "fact_sales": _schema(
+        ("order_number", STRING), ("product_key", BIGINT), ("customer_key", BIGINT), ("order_date", DATE),
+        ("shipping_date", DATE), ("due_date", DATE), ("sales_amount", INT), ("quantity", INT), ("price", INT),
+    ),
+}
+
 # Silver table names and the extract each one is cleansed from.
 SILVER_SOURCES: dict[str, str] = {
     "silver_customers": "crm_cust_info",

@@ -60,6 +60,12 @@ class TableLoad:
     seconds: float
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` queryable by ``name`` in Spark SQL for this session."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def new_run_id() -> str:
     return dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 

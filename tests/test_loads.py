@@ -129,3 +129,21 @@ def test_reports_are_published_as_tables(spark, tmp_path):
     loads = wh.publish_reports(AS_OF)
     assert {x.table_name for x in loads} == {"report_customers", "report_products"}
     assert wh.table("reports", "report_customers").count() == loads[0].rows_written
+
+
+def test_layers_match_their_declared_schemas(spark):
+    from goldleaf.jobs.inputs import silver, star
+    from goldleaf.sources.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
+    from goldleaf.sources.store import publish_view
+
+    tables = silver(spark, table_dir("sf0.001"), AS_OF, dt.datetime(2025, 1, 2, 3, 4, 5))
+    for name, schema in SILVER_SCHEMAS.items():
+        assert [(f.name, f.dataType) for f in tables[name].schema.fields] == [
+            (f.name, f.dataType) for f in schema.fields], name
+    s = star(spark, table_dir("sf0.001"))
+    for name, df in (("dim_customers", s.dim_customers), ("dim_products", s.dim_products),
+                     ("fact_sales", s.fact_sales)):
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [
+            (f.name, f.dataType) for f in GOLD_SCHEMAS[name].fields], name
+    publish_view(s.dim_products, "dim_products_view")
+    assert spark.sql("SELECT count(*) FROM dim_products_view").first()[0] == s.products.rows

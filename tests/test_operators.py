@@ -18,7 +18,8 @@ from goldleaf.operators import (
     repeated_keys,
     top_k,
 )
-from goldleaf.operators.joins import estimated_bytes
+from goldleaf.operators.joins import estimated_bytes, hot_keys
+from tests.conftest import as_bag
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8, 17])
@@ -124,3 +125,24 @@ def test_lookup_join_broadcasts_only_small_known_lookups(spark):
         assert big.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_keys_are_salted_and_every_row_still_joins(spark):
+    # One key holds a third of the rows; the lookup is treated as too big to broadcast.
+    facts = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 97 == 1, F.lit(None))
+        .otherwise(F.col("id") % 500).alias("k"), "id")
+    lookup = spark.range(0, 400).select(F.col("id").alias("lk"), (F.col("id") * 10).alias("v"))
+    lookup = lookup.unionByName(spark.createDataFrame([(7, -1)], "lk long, v long"))
+    assert 7 in hot_keys(facts, "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = lookup_join(facts, lookup, F.col("k") == F.col("lk"), "left", lookup_rows=401, limit_bytes=0,
+                             keys=("k", "lk"))
+        plain = facts.join(lookup, F.col("k") == F.col("lk"), "left")
+        assert salted.columns == plain.columns
+        assert as_bag(salted.collect()) == as_bag(plain.collect())
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "__lsalt" in plan and "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
