@@ -179,3 +179,14 @@ def report_products(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     """One row per sold product."""
     s = star(spark, source_dir, as_of)
     return r.report_products(s.fact_sales, s.dim_products, as_date(as_of))
+
+
+def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, units and distinct buyers per customer country."""
+    s = star(spark, source_dir)
+    return a.sales_by_country_month(s.fact_sales, s.dim_customers)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order-month cohort buying in each later month."""
+    return a.cohort_retention(star(spark, source_dir).fact_sales)

@@ -337,3 +337,53 @@ def category_share(f: DataFrame, p: DataFrame) -> DataFrame:
     return with_total.select("category", "total_sales", "overall_sales",
                              share.alias("percentage_of_total")).orderBy(
         F.col("total_sales").desc_nulls_first(), *_asc("category"))
+
+
+# ---------------------------------------------------------------- regions and cohorts
+
+def sales_by_country_month(f: DataFrame, c: DataFrame) -> DataFrame:
+    """Monthly sales, units and distinct buyers per customer country, from dated sales.
+
+    The fact is first reduced to one row per customer key and month, so
+    only those partial sums meet the customer dimension; counting the keys
+    of a (country, month) group then counts distinct buyers.  Sales without
+    a customer fall into the NULL country.
+    """
+    per_customer_month = dated(f).groupBy(
+        "customer_key", F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")
+    ).agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
+    with_country = _with_customer(per_customer_month, c, "country")
+    out = with_country.groupBy("country", "order_year", "order_month").agg(
+        _sum_long("s").alias("total_sales"),
+        F.count("customer_key").alias("total_customers"),
+        _sum_long("q").alias("total_quantity"),
+    )
+    return out.select(
+        "country", F.col("order_year").cast("int"), F.col("order_month").cast("int"),
+        "total_sales", "total_customers", "total_quantity",
+    ).orderBy(*_asc("country"), "order_year", "order_month")
+
+
+def cohort_retention(f: DataFrame) -> DataFrame:
+    """Share of each monthly customer cohort that buys again in later months.
+
+    A customer's cohort is the month of their first dated order.  For every
+    cohort and every month offset in which some of its customers bought,
+    the result gives the active customers, the cohort size and their ratio.
+    Only distinct (customer, month) pairs are shuffled, and the cohort sizes
+    are one row per cohort.
+    """
+    activity = dated(f).where(F.col("customer_key").isNotNull()).select(
+        "customer_key", F.trunc("order_date", "month").alias("active_month")).distinct()
+    cohorts = activity.groupBy("customer_key").agg(F.min("active_month").alias("cohort_month"))
+    months_since = (
+        (F.year("active_month") - F.year("cohort_month")) * 12 + F.month("active_month") - F.month("cohort_month")
+    )
+    active = activity.join(cohorts, "customer_key").groupBy(
+        "cohort_month", months_since.cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    ).orderBy("cohort_month", "months_since")

@@ -129,3 +129,36 @@ def test_product_filed_under_two_categories_doubles_its_sales(spark):
     fact = fact_sales(silver_sales(sales_raw), dim, customers)
     assert fact.count() == 2
     assert fact.agg(F.sum("sales_amount")).first()[0] == 20
+
+
+def test_cohort_retention_counts_returning_customers(spark):
+    f = spark.createDataFrame([
+        ("A", 1, 1, D(2020, 1, 5), None, None, 10, 1, 10),
+        ("B", 1, 1, D(2020, 1, 20), None, None, 10, 1, 10),
+        ("C", 1, 1, D(2020, 3, 1), None, None, 10, 1, 10),
+        ("D", 1, 2, D(2020, 1, 31), None, None, 10, 1, 10),
+        ("E", 1, 2, None, None, None, 10, 1, 10),
+        ("F", 1, 3, D(2020, 2, 1), None, None, 10, 1, 10),
+        ("G", 1, None, D(2019, 1, 1), None, None, 10, 1, 10),
+    ], FACT_SCHEMA)
+    got = [tuple(r) for r in analytics.cohort_retention(f).collect()]
+    assert got == [
+        (D(2020, 1, 1), 0, 2, 2, 1.0),
+        (D(2020, 1, 1), 2, 1, 2, 0.5),
+        (D(2020, 2, 1), 0, 1, 1, 1.0),
+    ]
+
+
+def test_country_month_sales_count_each_buyer_once(spark):
+    c = spark.createDataFrame([
+        (1, 10, "CU10", "A", "B", "Chile", "Single", "Female", None, None),
+        (2, 11, "CU11", "C", "D", "Chile", "Single", "Male", None, None),
+    ], CUSTOMER_SCHEMA)
+    f = spark.createDataFrame([
+        ("A", 1, 1, D(2020, 1, 5), None, None, 10, 1, 10),
+        ("B", 1, 1, D(2020, 1, 6), None, None, 5, 2, 3),
+        ("C", 1, 2, D(2020, 1, 7), None, None, None, 1, 10),
+        ("D", 1, None, D(2020, 1, 8), None, None, 7, 1, 7),
+    ], FACT_SCHEMA)
+    got = [tuple(r) for r in analytics.sales_by_country_month(f, c).collect()]
+    assert got == [("Chile", 2020, 1, 15, 2, 4), (None, 2020, 1, 7, 0, 1)]
