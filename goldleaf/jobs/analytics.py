@@ -190,3 +190,14 @@ def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-order-month cohort buying in each later month."""
     return a.cohort_retention(star(spark, source_dir).fact_sales)
+
+
+def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's yearly sales against its mean and previous year."""
+    s = star(spark, source_dir)
+    return a.category_year_over_year(s.fact_sales, s.dim_products)
+
+
+def order_fulfilment_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of days from order to shipping per order year."""
+    return a.order_fulfilment_days(star(spark, source_dir).fact_sales)

@@ -278,29 +278,39 @@ def cumulative_sales(f: DataFrame, grain: str = "year") -> DataFrame:
     ).orderBy("order_date")
 
 
-def product_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
-    """Each product name's yearly sales against its own mean and its previous year with sales."""
+def _year_over_year(f: DataFrame, p: DataFrame, attribute: str) -> DataFrame:
+    """Yearly sales per product attribute against its own mean and its previous year with sales."""
     per_product_year = dated(f).groupBy("product_key", F.year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").alias("s"))
-    yearly = _with_product(per_product_year, p, "product_name").groupBy("order_year", "product_name").agg(
+    yearly = _with_product(per_product_year, p, attribute).groupBy("order_year", attribute).agg(
         _sum_long("s").alias("current_sales"))
-    by_name = Window.partitionBy("product_name")
-    by_name_year = by_name.orderBy("order_year")
+    by_group = Window.partitionBy(attribute)
+    by_group_year = by_group.orderBy("order_year")
     compared = yearly.select(
-        "order_year", "product_name", "current_sales",
-        F.avg("current_sales").over(by_name).cast("double").alias("avg_sales"),
-        F.lag("current_sales").over(by_name_year).alias("py_sales"),
+        "order_year", attribute, "current_sales",
+        F.avg("current_sales").over(by_group).cast("double").alias("avg_sales"),
+        F.lag("current_sales").over(by_group_year).alias("py_sales"),
     )
     diff_avg = F.col("current_sales") - F.col("avg_sales")
     diff_py = F.col("current_sales") - F.col("py_sales")
     return compared.select(
-        F.col("order_year").cast("int"), "product_name", "current_sales", "avg_sales",
+        F.col("order_year").cast("int"), attribute, "current_sales", "avg_sales",
         diff_avg.cast("double").alias("diff_avg"),
         vs_average(diff_avg).alias("avg_change"),
         "py_sales",
         diff_py.cast("long").alias("diff_py"),
         vs_previous(diff_py).alias("py_change"),
-    ).orderBy(*_asc("product_name"), "order_year")
+    ).orderBy(*_asc(attribute), "order_year")
+
+
+def product_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Each product name's yearly sales against its own mean and its previous year with sales."""
+    return _year_over_year(f, p, "product_name")
+
+
+def category_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Each category's yearly sales against its own mean and its previous year with sales."""
+    return _year_over_year(f, p, "category")
 
 
 # ---------------------------------------------------------------- segments and shares
@@ -387,3 +397,21 @@ def cohort_retention(f: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "active_customers", "cohort_size",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
     ).orderBy("cohort_month", "months_since")
+
+
+def order_fulfilment_days(f: DataFrame) -> DataFrame:
+    """How many days order lines took from order to shipping, per order year.
+
+    One row per order year and number of days between order and ship date
+    (NULL when the ship date is missing), with its lines and their share of
+    the year's dated lines.  The distribution is an aggregate, so no year's
+    lines are ever gathered in one place.
+    """
+    per_day = dated(f).groupBy(
+        F.year("order_date").cast("int").alias("order_year"),
+        F.datediff("shipping_date", "order_date").alias("days_to_ship"),
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    year_total = F.sum("lines").over(Window.partitionBy("order_year"))
+    return per_day.select(
+        "order_year", "days_to_ship", "lines", (F.col("lines") / year_total).alias("share_of_year"),
+    ).orderBy("order_year", *_asc("days_to_ship"))
