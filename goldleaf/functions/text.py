@@ -99,9 +99,19 @@ def is_untrimmed(c: Column | str) -> Column:
     return F.coalesce(raw != F.trim(raw), F.lit(False))
 
 
-def full_name(first: Column | str, last: Column | str) -> Column:
-    """First name, a space, last name; a missing part counts as empty."""
-    return F.concat(F.coalesce(_col(first), F.lit("")), F.lit(" "), F.coalesce(_col(last), F.lit("")))
+def full_name(first: Column | str, last: Column | str, pad_to: int | None = None) -> Column:
+    """First name, a space, last name; a missing part counts as empty.
+
+    ``pad_to`` pads each present part with spaces to that width first, as
+    fixed-width text columns of the source system would.
+    """
+    def part(c: Column | str) -> Column:
+        value = _col(c)
+        if pad_to is not None:
+            value = F.when(F.length(value) < pad_to, F.rpad(value, pad_to, " ")).otherwise(value)
+        return F.coalesce(value, F.lit(""))
+
+    return F.concat(part(first), F.lit(" "), part(last))
 
 
 def split_category_id(prd_key: Column | str) -> Column:
@@ -114,6 +124,14 @@ def split_product_number(prd_key: Column | str) -> Column:
     return F.substring(_col(prd_key), 7, 1 << 30)
 
 
-def prefer_source(primary: Column | str, fallback: Column | str, unknown: str = UNKNOWN) -> Column:
-    """Take ``primary`` unless it is unknown, then ``fallback``, then unknown."""
+def prefer_source(primary: Column | str, fallback: Column | str, unknown: str = UNKNOWN,
+                  as_written: bool = False) -> Column:
+    """Take ``primary`` unless it is unknown, then ``fallback``, then unknown.
+
+    ``as_written`` reproduces the original rule, which tested for a
+    lower-case marker that cleansing never writes, so the fallback never
+    applies and ``primary`` is returned as it is.
+    """
+    if as_written:
+        return F.coalesce(F.nullif(_col(primary), F.lit(unknown.lower())), _col(fallback), F.lit(unknown))
     return F.coalesce(F.nullif(_col(primary), F.lit(unknown)), _col(fallback), F.lit(unknown))

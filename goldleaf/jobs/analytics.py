@@ -82,8 +82,9 @@ def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.customers_by_country(customer_dimension(spark, source_dir))
 
 
-def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.customers_by_gender(customer_dimension(spark, source_dir))
+def customers_by_gender(spark: SparkSession, source_dir: str, as_written: bool = False) -> DataFrame:
+    """Customers per merged gender; ``as_written`` keeps the CRM value as the original rule did."""
+    return a.customers_by_gender(customer_dimension(spark, source_dir, as_written=as_written))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,10 +170,11 @@ def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.category_share(s.fact_sales, s.dim_products)
 
 
-def report_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """One row per buying customer."""
-    s = star(spark, source_dir, as_of)
-    return r.report_customers(s.fact_sales, s.dim_customers, as_date(as_of))
+def report_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                     as_written: bool = False) -> DataFrame:
+    """One row per buying customer; ``as_written`` gives the original 14-column form."""
+    s = star(spark, source_dir, as_of, as_written)
+    return r.report_customers(s.fact_sales, s.dim_customers, as_date(as_of), as_written)
 
 
 def report_products(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

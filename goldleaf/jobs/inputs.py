@@ -23,18 +23,21 @@ def silver(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = N
     return silver_plans.build_silver(read_bronze(spark, source_dir), as_date(as_of), loaded_at)
 
 
-def star(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> StarSchema:
+def star(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+         as_written: bool = False) -> StarSchema:
     """Dimensions and fact derived from the extracts."""
-    return build_star(silver(spark, source_dir, as_of))
+    return build_star(silver(spark, source_dir, as_of), as_written)
 
 
-def customer_dimension(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def customer_dimension(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                       as_written: bool = False) -> DataFrame:
     """Only the customer dimension, for jobs that need no facts."""
     s = read_bronze(spark, source_dir, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
     return dim_customers(
         silver_plans.silver_customers(s["crm_cust_info"]),
         silver_plans.silver_demographics(s["erp_cust_az12"], as_date(as_of)),
         silver_plans.silver_locations(s["erp_loc_a101"]),
+        as_written,
     ).frame
 
 

@@ -42,9 +42,10 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return plans.silver_categories(bronze(spark, source_dir, "erp_px_cat_g1v2"), load_time())
 
 
-def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                  as_written: bool = False) -> DataFrame:
     """Customer dimension with surrogate keys."""
-    return star(spark, source_dir, as_of).dim_customers
+    return star(spark, source_dir, as_of, as_written).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,8 +48,18 @@ def _per_order(total: str, orders: str, zero_when: str) -> Column:
     return F.when(F.col(zero_when) == 0, F.lit(0).cast("long")).otherwise(int_div(total, orders))
 
 
-def report_customers(f: DataFrame, c: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per buying customer key from dated sales."""
+# Width of the source system's fixed-width text columns.
+SOURCE_TEXT_WIDTH = 50
+
+
+def report_customers(f: DataFrame, c: DataFrame, as_of: dt.date, as_written: bool = False) -> DataFrame:
+    """One row per buying customer key from dated sales.
+
+    ``as_written`` gives the report as the original statement produced it:
+    names padded to the source's fixed width, and 14 columns, because a
+    missing comma published the distinct product count under the name
+    ``lifespan`` (monthly spend still divides by the true lifespan).
+    """
     per_customer = dated(f).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
@@ -66,10 +76,11 @@ def report_customers(f: DataFrame, c: DataFrame, as_of: dt.date) -> DataFrame:
         completed_months("first_order_date", "last_order_date").cast("int").alias("lifespan"),
         completed_months("last_order_date", F.lit(as_of)).cast("int").alias("recency"),
     )
-    return shaped.select(
+    name = full_name("first_name", "last_name", SOURCE_TEXT_WIDTH if as_written else None)
+    columns = [
         "customer_key",
         "customer_number",
-        full_name("first_name", "last_name").alias("customer_name"),
+        name.alias("customer_name"),
         "age",
         age_group("age").alias("age_group"),
         customer_segment("lifespan", "total_sales").alias("customer_segment"),
@@ -82,7 +93,11 @@ def report_customers(f: DataFrame, c: DataFrame, as_of: dt.date) -> DataFrame:
         "lifespan",
         _per_order("total_sales", "total_orders", "total_sales").alias("avg_order_value"),
         _per_month("total_sales", "lifespan").alias("avg_monthly_spend"),
-    )
+    ]
+    if as_written:
+        columns = [c for c in columns if not (isinstance(c, str) and c in ("total_products", "lifespan"))]
+        columns.insert(11, F.col("total_products").alias("lifespan"))
+    return shaped.select(*columns)
 
 
 def report_products(f: DataFrame, p: DataFrame, as_of: dt.date) -> DataFrame:

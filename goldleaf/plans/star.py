@@ -52,8 +52,13 @@ def customer_join(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
-def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension rows before numbering."""
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  as_written: bool = False) -> DataFrame:
+    """Customer dimension rows before numbering.
+
+    ``as_written`` keeps the CRM gender even where it is unknown, as the
+    original rule did by accident.
+    """
     return customer_join(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -61,15 +66,16 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_lastname").alias("last_name"),
         F.col("cntry").alias("country"),
         F.col("cst_marital_status").alias("marital_status"),
-        prefer_source("cst_gndr", "gen").alias("gender"),
+        prefer_source("cst_gndr", "gen", as_written=as_written).alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Numbered:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  as_written: bool = False) -> Numbered:
     """Customer dimension numbered by id, then country, gender, birthdate."""
-    rows = customer_rows(customers, demographics, locations)
+    rows = customer_rows(customers, demographics, locations, as_written)
     order = [F.col(c).asc_nulls_last() for c in CUSTOMER_KEY_ORDER]
     numbered = dense_key(rows, order, "customer_key")
     return Numbered(numbered.frame.select(*CUSTOMER_COLUMNS), numbered.rows)
@@ -158,9 +164,10 @@ class StarSchema:
         return self.fact
 
 
-def build_star(silver: dict[str, DataFrame]) -> StarSchema:
+def build_star(silver: dict[str, DataFrame], as_written: bool = False) -> StarSchema:
     """Both dimensions and the fact from the silver tables."""
-    customers = dim_customers(silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])
+    customers = dim_customers(silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"],
+                              as_written)
     products = dim_products(silver["silver_products"], silver["silver_categories"])
     fact = fact_sales(silver["silver_sales"], products, customers)
     return StarSchema(customers, products, fact)

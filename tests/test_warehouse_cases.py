@@ -162,3 +162,27 @@ def test_country_month_sales_count_each_buyer_once(spark):
     ], FACT_SCHEMA)
     got = [tuple(r) for r in analytics.sales_by_country_month(f, c).collect()]
     assert got == [("Chile", 2020, 1, 15, 2, 4), (None, 2020, 1, 7, 0, 1)]
+
+
+def test_customer_report_as_originally_written(spark):
+    as_of = D(2020, 6, 15)
+    c = spark.createDataFrame(
+        [(1, 10, "CU10", "Ann", "Lee", "Chile", "Single", "Female", D(1990, 6, 16), D(2018, 1, 1))],
+        CUSTOMER_SCHEMA)
+    f = spark.createDataFrame([
+        ("A", 1, 1, D(2019, 1, 31), None, None, 3000, 1, 3000),
+        ("B", 2, 1, D(2020, 2, 29), None, None, 2001, 3, 667),
+        ("C", 1, 1, None, None, None, 500, 1, 500),
+    ], FACT_SCHEMA)
+    report = reports.report_customers(f, c, as_of, as_written=True)
+    assert len(report.columns) == 14 and "total_products" not in report.columns
+    row = report.collect()[0]
+    assert row.lifespan == 2 and row.avg_monthly_spend == 416.75
+    assert row.customer_name == "Ann" + " " * 47 + " " + "Lee" + " " * 47
+
+
+def test_gender_fallback_as_originally_written(spark):
+    from goldleaf.functions import prefer_source
+
+    df = spark.createDataFrame([("N/A", "Female"), ("Male", "Female")], "p string, f string")
+    assert [r[0] for r in df.select(prefer_source("p", "f", as_written=True)).collect()] == ["N/A", "Male"]
