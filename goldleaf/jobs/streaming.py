@@ -1,8 +1,9 @@
 """Streaming jobs over the order-line feed of a source folder.
 
 Output and checkpoint folders live under the cluster's shared
-``spark.checkpoint.dir``, one set per source folder, so running a job
-again continues where the previous run stopped.
+``spark.checkpoint.dir``, one set per source folder and library version,
+so running a job again continues where the previous run stopped, and a
+new version of the cleansing rules starts its own table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf import __version__
 from goldleaf.settings import stable_path
 from goldleaf.streaming.sales_feed import run_monthly_sales_stream, run_silver_sales_stream
 
@@ -22,7 +24,7 @@ def feed_path(source_dir: str) -> str:
 
 def _home(spark: SparkSession, source_dir: str, job: str) -> str:
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return stable_path(spark, "goldleaf", "streams", digest, job)
+    return stable_path(spark, "goldleaf", "streams", digest, f"v{__version__}", job)
 
 
 def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf import __version__
 from goldleaf.operators import Numbered
 from goldleaf.plans.reports import report_customers, report_products
 from goldleaf.plans.silver import build_silver
@@ -115,10 +116,10 @@ class Warehouse:
                 run_id: str | None = None) -> tuple[str, list[TableLoad]]:
         """Bronze, then silver, then gold, committed together at the end.
 
-        Without ``run_id`` an unfinished run of the same source and date is
-        resumed; otherwise a new run starts.
+        Without ``run_id`` an unfinished run of the same source, date and
+        library version is resumed; otherwise a new run starts.
         """
-        source = f"{source_dir}|{as_of.isoformat()}|{fmt}"
+        source = f"{source_dir}|{as_of.isoformat()}|{fmt}|{__version__}"
         run_id = run_id or self.store.unfinished_run(source) or new_run_id()
         loads = self.load_bronze(source_dir, fmt, run_id, commit=False, source=source)
         loads += self.load_silver(as_of, run_id, bronze_run=run_id, commit=False, source=source)

@@ -10,7 +10,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from goldleaf.functions import (
     age_group,
