@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,10 @@ from goldleaf.sources.store import LayerStore, TableLoad, new_run_id
 
 REPORT_TABLES = ("report_customers", "report_products")
 
+# Tables of one layer written at the same time.  They are independent, so
+# their Spark jobs overlap on the cluster instead of queueing one by one.
+PARALLEL_TABLES = 6
+
 
 class Warehouse:
     """Bronze, silver, gold and report tables kept under one root folder."""
@@ -42,6 +47,21 @@ class Warehouse:
             return TableLoad(layer, name, finished[(layer, name)], 0.0)
         return self.store.write_table(run_id, layer, name, build, source)
 
+    def _write_all(self, run_id: str, layer: str, builds: dict[str, Callable[[], DataFrame]],
+                   source: str | None, finished: dict[tuple[str, str], int]) -> list[TableLoad]:
+        """Write independent tables of one layer concurrently, in a stable order.
+
+        Every table is attempted; if any failed, the first error is raised
+        after the others have finished and been audited.
+        """
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_TABLES, max(1, len(builds)))) as pool:
+            futures = {name: pool.submit(self._write, run_id, layer, name, build, source, finished)
+                       for name, build in builds.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return [futures[name].result() for name in builds]
+
     def _finished(self, run_id: str | None, resumed: bool) -> dict[tuple[str, str], int]:
         return self.store.finished_tables(run_id) if resumed and run_id else {}
 
@@ -60,13 +80,13 @@ class Warehouse:
         """
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
-        loads = []
+        builds = {
+            name: (lambda p=extract_path(source_dir, name, fmt), s=schema:
+                   to_bronze(read_extract(self.spark, p, s, fmt)))
+            for name, schema in RAW_SCHEMAS.items()
+        }
         with self.store.audit_batch():
-            for name, schema in RAW_SCHEMAS.items():
-                path = extract_path(source_dir, name, fmt)
-                loads.append(self._write(run_id, "bronze", name,
-                                         lambda p=path, s=schema: to_bronze(read_extract(self.spark, p, s, fmt)),
-                                         source, finished))
+            loads = self._write_all(run_id, "bronze", builds, source, finished)
         if commit:
             self.store.commit(run_id, ["bronze"])
         return loads
@@ -79,8 +99,8 @@ class Warehouse:
         bronze = {name: self.table("bronze", name, bronze_run) for name in RAW_SCHEMAS}
         silver = build_silver(bronze, as_of, load_time())
         with self.store.audit_batch():
-            loads = [self._write(run_id, "silver", name, lambda n=name: silver[n], source, finished)
-                     for name in SILVER_SOURCES]
+            loads = self._write_all(run_id, "silver", {name: (lambda n=name: silver[n]) for name in SILVER_SOURCES},
+                                    source, finished)
         if commit:
             self.store.commit(run_id, ["silver"])
         return loads
@@ -98,12 +118,13 @@ class Warehouse:
         run_id = run_id or new_run_id()
         if silver is None:
             silver = {name: self.table("silver", name, silver_run) for name in SILVER_SOURCES}
-        with self.store.audit_batch():
-            customers = self._write(run_id, "gold", "dim_customers", lambda: dim_customers(
+        dimensions = {
+            "dim_customers": lambda: dim_customers(
                 silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).frame,
-                source, finished)
-            products = self._write(run_id, "gold", "dim_products", lambda: dim_products(
-                silver["silver_products"], silver["silver_categories"]).frame, source, finished)
+            "dim_products": lambda: dim_products(silver["silver_products"], silver["silver_categories"]).frame,
+        }
+        with self.store.audit_batch():
+            customers, products = self._write_all(run_id, "gold", dimensions, source, finished)
             staged_customers = Numbered(self.table("gold", "dim_customers", run_id), customers.rows_written)
             staged_products = Numbered(self.table("gold", "dim_products", run_id), products.rows_written)
             fact = self._write(run_id, "gold", "fact_sales", lambda: fact_sales(
@@ -135,13 +156,12 @@ class Warehouse:
         f = fact if fact is not None else self.table("gold", "fact_sales")
         c = customers if customers is not None else self.table("gold", "dim_customers")
         p = products if products is not None else self.table("gold", "dim_products")
+        builds = {
+            "report_customers": lambda: report_customers(f, c, as_of),
+            "report_products": lambda: report_products(f, p, as_of),
+        }
         with self.store.audit_batch():
-            loads = [
-                self._write(run_id, "reports", "report_customers", lambda: report_customers(f, c, as_of), None,
-                            finished),
-                self._write(run_id, "reports", "report_products", lambda: report_products(f, p, as_of), None,
-                            finished),
-            ]
+            loads = self._write_all(run_id, "reports", builds, None, finished)
         self.store.commit(run_id, ["reports"])
         return loads
 
