@@ -147,3 +147,16 @@ def test_layers_match_their_declared_schemas(spark):
             (f.name, f.dataType) for f in GOLD_SCHEMAS[name].fields], name
     publish_view(s.dim_products, "dim_products_view")
     assert spark.sql("SELECT count(*) FROM dim_products_view").first()[0] == s.products.rows
+
+
+def test_load_audit_reports_each_written_table_once(spark, tmp_path):
+    from goldleaf.jobs.loads import load_audit, refresh_warehouse
+
+    folder = str(tmp_path / "warehouse")
+    audit = load_audit(spark, table_dir("sf0.001"), warehouse_dir=folder).collect()
+    assert len(audit) == 15
+    assert {r.status for r in audit} == {"OK"} and all(r.error is None for r in audit)
+    assert all(r.seconds is not None and r.seconds >= 0 for r in audit)
+    counts = {(r.layer, r.table_name): r.rows_written for r in
+              refresh_warehouse(spark, table_dir("sf0.001"), warehouse_dir=folder).collect()}
+    assert {(r.layer, r.table_name): r.rows_written for r in audit} == counts

@@ -46,3 +46,16 @@ def test_silver_reload_changes_only_the_load_time(spark, tmp_path):
     for x in second:
         assert as_bag(wh.table("silver", x.table_name).drop("dwh_create_date").collect()) == before[x.table_name]
     assert wh.table("silver", "silver_sales").select("dwh_create_date").first()[0] >= stamp_before
+
+
+def test_source_profile_counts_match_each_look(spark):
+    from goldleaf.jobs import profiling
+
+    folder = table_dir("sf0.001")
+    summary = {r.profile: r.result_rows for r in profiling.profile_sources(spark, folder).collect()}
+    for name in ("profile_keys", "list_untrimmed", "profile_domains", "profile_cost", "profile_date_order",
+                 "preview_sales_repair", "profile_birthdates", "mapping_audit", "check_join_fanout",
+                 "gender_conflicts"):
+        assert summary[name] == getattr(profiling, name)(spark, folder).count(), name
+    assert summary["count_untrimmed"] == profiling.count_untrimmed(spark, folder).agg(
+        F.sum("untrimmed")).first()[0]
