@@ -160,3 +160,23 @@ def test_load_audit_reports_each_written_table_once(spark, tmp_path):
     counts = {(r.layer, r.table_name): r.rows_written for r in
               refresh_warehouse(spark, table_dir("sf0.001"), warehouse_dir=folder).collect()}
     assert {(r.layer, r.table_name): r.rows_written for r in audit} == counts
+
+
+def test_csv_extracts_round_trip_to_the_same_bronze(spark, tmp_path):
+    from goldleaf.sources.extracts import read_bronze
+    from tests.conftest import as_bag
+
+    source = table_dir("sf0.001")
+    csv_dir = tmp_path / "csv"
+    for name in RAW_SCHEMAS:
+        (spark.read.parquet(f"{source}/{name}.parquet").coalesce(1).write
+         .option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
+         .csv(str(csv_dir / f"{name}.csv")))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.load_bronze(str(csv_dir), fmt="csv")
+    from_parquet = read_bronze(spark, source)
+    for name in RAW_SCHEMAS:
+        loaded = wh.table("bronze", name)
+        assert loaded.schema == from_parquet[name].schema, name
+        assert as_bag(loaded.collect()) == as_bag(from_parquet[name].collect()), name
