@@ -14,6 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goldleaf import __version__
 from goldleaf.operators import Numbered
@@ -27,6 +28,15 @@ from goldleaf.sources.store import LayerStore, TableLoad, new_run_id
 
 REPORT_TABLES = ("report_customers", "report_products")
 
+# The fact is stored in one folder per order year, so readers bounded by
+# date skip whole years; lines without an order date share one folder.
+FACT_PARTITION = "order_year"
+
+
+def fact_partitions() -> dict:
+    return {FACT_PARTITION: F.year("order_date")}
+
+
 # Tables of one layer written at the same time.  They are independent, so
 # their Spark jobs overlap on the cluster instead of queueing one by one.
 PARALLEL_TABLES = 6
@@ -42,10 +52,11 @@ class Warehouse:
     # ------------------------------------------------------------ helpers
 
     def _write(self, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
-               source: str | None, finished: dict[tuple[str, str], int]) -> TableLoad:
+               source: str | None, finished: dict[tuple[str, str], int],
+               partition_by: dict | None = None) -> TableLoad:
         if (layer, name) in finished:
             return TableLoad(layer, name, finished[(layer, name)], 0.0)
-        return self.store.write_table(run_id, layer, name, build, source)
+        return self.store.write_table(run_id, layer, name, build, source, partition_by)
 
     def _write_all(self, run_id: str, layer: str, builds: dict[str, Callable[[], DataFrame]],
                    source: str | None, finished: dict[tuple[str, str], int]) -> list[TableLoad]:
@@ -65,9 +76,16 @@ class Warehouse:
     def _finished(self, run_id: str | None, resumed: bool) -> dict[tuple[str, str], int]:
         return self.store.finished_tables(run_id) if resumed and run_id else {}
 
-    def table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
-        """A published table (or one staged by ``run_id``)."""
-        return self.store.read_table(layer, name, run_id)
+    def table(self, layer: str, name: str, run_id: str | None = None, with_partitions: bool = False) -> DataFrame:
+        """A published table (or one staged by ``run_id``).
+
+        The fact comes with its declared columns; ``with_partitions`` adds
+        its ``order_year`` partition column, on which filters prune folders.
+        """
+        df = self.store.read_table(layer, name, run_id)
+        if layer == "gold" and name == "fact_sales" and not with_partitions:
+            return df.drop(FACT_PARTITION)
+        return df
 
     # ------------------------------------------------------------ layers
 
@@ -128,7 +146,7 @@ class Warehouse:
             staged_customers = Numbered(self.table("gold", "dim_customers", run_id), customers.rows_written)
             staged_products = Numbered(self.table("gold", "dim_products", run_id), products.rows_written)
             fact = self._write(run_id, "gold", "fact_sales", lambda: fact_sales(
-                silver["silver_sales"], staged_products, staged_customers), source, finished)
+                silver["silver_sales"], staged_products, staged_customers), source, finished, fact_partitions())
         if commit:
             self.store.commit(run_id, ["gold"])
         return [customers, products, fact]

@@ -27,7 +27,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,19 +157,21 @@ class LayerStore:
     # ------------------------------------------------------------ tables
 
     def write_table(self, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
-                    source: str | None = None) -> TableLoad:
+                    source: str | None = None, partition_by: dict[str, Column] | None = None) -> TableLoad:
         """Stage one table of a run and audit it.
 
         ``build`` is called inside the timed section, so planning work such
         as numbering keys counts toward the table's load time.  The row
         count is observed during the write itself, without a second pass.
-        A failure is audited and then raised.
+        A failure is audited and then raised.  ``partition_by`` names extra
+        columns, computed from the table, that the files are partitioned by.
         """
         started = time.monotonic()
         try:
             observation = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
             df = build().observe(observation, F.count(F.lit(1)).alias("rows"))
-            df.write.mode("overwrite").parquet(self.table_path(run_id, layer, name))
+            writer = df.withColumns(partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+            writer.mode("overwrite").parquet(self.table_path(run_id, layer, name))
             rows = int(observation.get["rows"])
         except Exception as exc:
             seconds = time.monotonic() - started

@@ -180,3 +180,16 @@ def test_csv_extracts_round_trip_to_the_same_bronze(spark, tmp_path):
         loaded = wh.table("bronze", name)
         assert loaded.schema == from_parquet[name].schema, name
         assert as_bag(loaded.collect()) == as_bag(from_parquet[name].collect()), name
+
+
+def test_fact_is_stored_by_order_year(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    _, loads = wh.refresh(table_dir("sf0.001"), AS_OF)
+    fact = wh.table("gold", "fact_sales")
+    assert fact.columns == ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
+                            "due_date", "sales_amount", "quantity", "price"]
+    assert fact.count() == {x.table_name: x.rows_written for x in loads}["fact_sales"]
+    by_year = wh.table("gold", "fact_sales", with_partitions=True).where(F.col("order_year") == 2020)
+    plan = by_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
+    assert by_year.count() == fact.where(F.year("order_date") == 2020).count()
