@@ -10,6 +10,7 @@ nor repeats a line.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ from goldleaf.sources.schemas import CRM_SALES_DETAILS
 # Files taken into one micro-batch.
 FILES_PER_BATCH = 16
 
+# Uncompacted micro-batch partials tolerated before they are folded into a
+# snapshot, so reading the current months never lists an ever-growing set.
+COMPACT_AFTER_BATCHES = 16
+
+PARTIAL_SCHEMA = "order_year int, order_month int, sls_cust_id bigint, sales bigint, quantity bigint"
+
 
 def feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The raw order-line feed as a stream of bronze rows."""
@@ -84,17 +91,77 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
     ).orderBy("order_year", "order_month")
 
 
+GRAIN = ["order_year", "order_month", "sls_cust_id", "sales", "quantity"]
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, int]:
+    """Rows of the newest snapshot and the last batch it covers (-1 without one)."""
+    snapshots = _read_or_empty(spark, f"{state_dir}/snapshots", PARTIAL_SCHEMA + ", upto bigint")
+    latest = snapshots.agg(F.max("upto")).first()[0]
+    if latest is None:
+        return None, -1
+    return snapshots.where(F.col("upto") == latest).select(*GRAIN), int(latest)
+
+
+def _partials_after(spark: SparkSession, state_dir: str, upto: int) -> DataFrame:
+    partials = _read_or_empty(spark, f"{state_dir}/partials", PARTIAL_SCHEMA + ", batch_id bigint")
+    return partials.where(F.col("batch_id") > upto)
+
+
+def current_partials(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest snapshot plus the partials of later batches.
+
+    Partials and snapshots are partitioned by batch number, so the filter
+    on it skips the folders already folded into the snapshot.
+    """
+    snapshot, upto = _latest_snapshot(spark, state_dir)
+    newer = _partials_after(spark, state_dir, upto).select(*GRAIN)
+    return newer if snapshot is None else snapshot.unionByName(newer)
+
+
+def compact_partials(spark: SparkSession, state_dir: str, min_batches: int = COMPACT_AFTER_BATCHES) -> int | None:
+    """Fold partials into a new snapshot once ``min_batches`` of them are uncompacted.
+
+    The snapshot keeps the (month, customer) grain, so distinct buyers stay
+    exact.  It is written under the last batch it covers and replaces no
+    earlier snapshot, so a repeated or interrupted compaction is harmless.
+    Returns that batch number, or None when there was not enough to fold.
+    """
+    snapshot, upto = _latest_snapshot(spark, state_dir)
+    newer = _partials_after(spark, state_dir, upto)
+    pending = newer.agg(F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("last")).first()
+    if pending["n"] < max(1, min_batches):
+        return None
+    last = int(pending["last"])
+    rows = newer.where(F.col("batch_id") <= last).select(*GRAIN)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    folded = rows.groupBy("order_year", "order_month", "sls_cust_id").agg(
+        F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+    folded.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={last}")
+    return last
+
+
 def run_monthly_sales_stream(spark: SparkSession, feed_path: str, state_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH,
+                             compact_after: int = COMPACT_AFTER_BATCHES) -> DataFrame:
     """Keep monthly sales up to date as lines arrive; returns the current months.
 
     Each micro-batch writes its partial aggregate to a folder named by its
     batch id, replacing whatever an earlier attempt of the same batch left,
     so replays after a failure never count a line twice.  Months reached by
-    late lines simply gain another partial.
+    late lines simply gain another partial.  Once ``compact_after`` batches
+    are uncompacted they are folded into a snapshot.
     """
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        monthly_partials(batch).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        monthly_partials(batch).write.mode("overwrite").parquet(f"{state_dir}/partials/batch_id={batch_id}")
 
     query = (
         cleaned_lines(feed(spark, feed_path, files_per_batch))
@@ -104,9 +171,5 @@ def run_monthly_sales_stream(spark: SparkSession, feed_path: str, state_dir: str
         .start()
     )
     query.awaitTermination()
-    schema = "order_year int, order_month int, sls_cust_id bigint, sales bigint, quantity bigint"
-    try:
-        partials = spark.read.schema(schema).parquet(state_dir)
-    except Exception:
-        partials = spark.createDataFrame([], schema)
-    return monthly_from_partials(partials.select("order_year", "order_month", "sls_cust_id", "sales", "quantity"))
+    compact_partials(spark, state_dir, compact_after)
+    return monthly_from_partials(current_partials(spark, state_dir))
