@@ -78,7 +78,8 @@ def lookup_join(
     nothing extra.  Otherwise, when ``keys`` names the (left, lookup) key
     columns and ``on`` is a join condition, hot keys of the large side are
     salted: each of their rows gets one of ``salt_buckets`` salts from a
-    hash of the row, their lookup rows are repeated once per salt, and the
+    hash of its key and position (no other column has to be read), their
+    lookup rows are repeated once per salt, and the
     sort-merge join runs on key and salt.  A hot key's rows are then spread
     over ``salt_buckets`` tasks, the large side is read once, and every
     row still meets exactly the lookup rows of its key.
@@ -93,7 +94,7 @@ def lookup_join(
         return left.join(lookup, on, how)
     left_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
     lookup_hot = F.coalesce(F.col(lookup_key).isin(hot), F.lit(False))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(F.col(left_key), F.monotonically_increasing_id())
     salted_left = left.withColumn("__lsalt", F.when(left_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(0))
     every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
     salted_lookup = lookup.withColumn(
