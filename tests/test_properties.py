@@ -59,3 +59,25 @@ def test_source_profile_counts_match_each_look(spark):
         assert summary[name] == getattr(profiling, name)(spark, folder).count(), name
     assert summary["count_untrimmed"] == profiling.count_untrimmed(spark, folder).agg(
         F.sum("untrimmed")).first()[0]
+
+
+def test_salted_fact_build_equals_broadcast_build(spark, monkeypatch):
+    import goldleaf.plans.star as star_plans
+    from goldleaf.operators import lookup_join
+
+    folder = table_dir("sf0.01")
+    broadcast_fact = as_bag(star(spark, folder).fact_sales.collect())
+
+    def never_broadcast(*args, **kwargs):
+        kwargs["limit_bytes"] = 0
+        return lookup_join(*args, **kwargs)
+
+    monkeypatch.setattr(star_plans, "lookup_join", never_broadcast)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = star(spark, folder).fact_sales
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "__lsalt" in plan
+        assert as_bag(salted.collect()) == broadcast_fact
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
