@@ -10,10 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from goldleaf.functions import breaks_identity, invalid_int_date, is_untrimmed
-from goldleaf.operators import repeated_keys, untrimmed_rows
+from goldleaf.operators import lookup_join, repeated_keys, untrimmed_rows
 
 # Birthdates before this day are implausible.
 OLDEST_PLAUSIBLE_BIRTHDATE = dt.date(1924, 1, 1)
@@ -116,13 +115,16 @@ def check_orphans(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
     """Facts whose customer or product key finds no dimension row.
 
     The fact first meets only the key columns of each dimension, carrying a
-    match flag; the (normally few) orphans are then given the attributes of
-    whichever dimension they do match.
+    match flag; each dimension is broadcast when its counted size allows,
+    and otherwise hot keys are salted.  The (normally few) orphans are then
+    given the attributes of whichever dimension they do match.
     """
-    flagged = (
-        f.join(c.select("customer_key", F.lit(True).alias("__has_c")), "customer_key", "left")
-        .join(p.select("product_key", F.lit(True).alias("__has_p")), "product_key", "left")
-    )
+    customer_keys = c.select(F.col("customer_key").alias("__ck"), F.lit(True).alias("__has_c"))
+    product_keys = p.select(F.col("product_key").alias("__pk"), F.lit(True).alias("__has_p"))
+    flagged = lookup_join(f, customer_keys, F.col("customer_key") == F.col("__ck"), "left",
+                          lookup_rows=c.count(), keys=("customer_key", "__ck"))
+    flagged = lookup_join(flagged, product_keys, F.col("product_key") == F.col("__pk"), "left",
+                          lookup_rows=p.count(), keys=("product_key", "__pk"))
     orphans = flagged.where(F.col("__has_c").isNull() | F.col("__has_p").isNull()).select(*f.columns)
     fact_cols = list(f.columns)
     customer_cols = [x for x in c.columns if x != "customer_key"]
@@ -133,13 +135,6 @@ def check_orphans(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
-CHECK_RESULT_SCHEMA = T.StructType([
-    T.StructField("check_name", T.StringType(), False),
-    T.StructField("result_rows", T.LongType(), False),
-    T.StructField("passed", T.BooleanType(), True),
-])
-
-
 def summarize_checks(spark: SparkSession, checks: dict[str, DataFrame], listings: set[str] = frozenset()) -> DataFrame:
     """One row per check with the number of rows it returns.
 
@@ -154,7 +149,8 @@ def summarize_checks(spark: SparkSession, checks: dict[str, DataFrame], listings
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = tagged.groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
     rows = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    passed = F.when(F.col("check_name").isin(*listings), F.lit(None).cast("boolean")).otherwise(rows == 0) \
-        if listings else (rows == 0)
+    passed = rows == 0
+    if listings:
+        passed = F.when(F.col("check_name").isin(*listings), F.lit(None).cast("boolean")).otherwise(passed)
     return names.join(F.broadcast(counts), "check_name", "left").select(
         "check_name", rows.alias("result_rows"), passed.alias("passed"))
