@@ -124,12 +124,18 @@ def silver_checks(silver_tables: dict[str, DataFrame], raw_sales: DataFrame, as_
     }
 
 
+# Checks over the order lines, counted together from one scan.
+LINE_CHECKS = ("check_int_dates", "check_sales_date_order", "check_sales_identity")
+
+
 def run_silver_checks(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Row counts of the sixteen silver checks; domain listings are not judged."""
     day = as_date(as_of)
     raw = read_bronze(spark, source_dir)
     checks = silver_checks(silver_plans.build_silver(raw, day), raw["crm_sales_details"], day)
-    return q.summarize_checks(spark, checks, DOMAIN_LISTINGS)
+    others = {name: df for name, df in checks.items() if name not in LINE_CHECKS}
+    return q.summarize_checks(spark, others, DOMAIN_LISTINGS, counted=q.sales_check_counts(raw["crm_sales_details"]),
+                              order=list(checks))
 
 
 def run_gold_checks(spark: SparkSession, source_dir: str) -> DataFrame:

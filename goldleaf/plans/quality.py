@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions import breaks_identity, invalid_int_date, is_untrimmed
 from goldleaf.operators import lookup_join, repeated_keys, untrimmed_rows
+from goldleaf.plans.silver import silver_sales_columns
 
 # Birthdates before this day are implausible.
 OLDEST_PLAUSIBLE_BIRTHDATE = dt.date(1924, 1, 1)
@@ -62,9 +63,14 @@ def check_int_dates(raw_sales: DataFrame, column: str = "sls_due_dt") -> DataFra
     return raw_sales.where(invalid_int_date(column)).select(F.nullif(F.col(column), F.lit(0)).alias(column))
 
 
+def ordered_after_shipping_or_due() -> Column:
+    """True for a line whose order date lies after its ship or due date."""
+    return (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
+
+
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
     """Lines ordered after they were shipped or due."""
-    return sales.where((F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt")))
+    return sales.where(ordered_after_shipping_or_due())
 
 
 def check_sales_identity(sales: DataFrame) -> DataFrame:
@@ -76,6 +82,25 @@ def check_sales_identity(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_check_counts(raw_sales: DataFrame) -> DataFrame:
+    """Row counts of the three order-line checks from one scan of the lines.
+
+    The checks look at raw due dates, at cleansed dates and at cleansed
+    amounts; each as its own query would read the lines again, so here one
+    aggregate counts all three (the identity check as distinct triples).
+    """
+    lines = raw_sales.select(F.col("sls_due_dt").alias("__raw_due"), *silver_sales_columns())
+    triple = ("sls_sales", "sls_quantity", "sls_price")
+    counted = lines.agg(
+        F.count_if(F.coalesce(invalid_int_date("__raw_due"), F.lit(False))).alias("check_int_dates"),
+        F.count_if(F.coalesce(ordered_after_shipping_or_due(), F.lit(False))).alias("check_sales_date_order"),
+        F.count_distinct(F.when(breaks_identity(*triple), F.struct(*triple))).alias("check_sales_identity"),
+    )
+    names = ["check_int_dates", "check_sales_date_order", "check_sales_identity"]
+    return counted.select(*[F.col(n).cast("long").alias(n) for n in names]).unpivot(
+        [], names, "check_name", "n")
+
+
 # ---------------------------------------------------------------- ERP tables
 
 def check_birthdates(demographics: DataFrame, as_of: dt.date) -> DataFrame:
@@ -135,19 +160,24 @@ def check_orphans(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
-def summarize_checks(spark: SparkSession, checks: dict[str, DataFrame], listings: set[str] = frozenset()) -> DataFrame:
+def summarize_checks(spark: SparkSession, checks: dict[str, DataFrame], listings: set[str] = frozenset(),
+                     counted: DataFrame | None = None, order: list[str] | None = None) -> DataFrame:
     """One row per check with the number of rows it returns.
 
     ``passed`` is true for an empty result and NULL for value listings,
     which a person judges.  All checks are counted in one Spark job: each
     result contributes only its check name to a union that is grouped.
+    ``counted`` adds checks already counted elsewhere, as (check_name, n).
     """
-    names = spark.createDataFrame([(n,) for n in checks], "check_name string")
+    all_names = order or list(checks)
+    names = spark.createDataFrame([(n,) for n in all_names], "check_name string")
     tagged = None
     for name, df in checks.items():
         part = df.select(F.lit(name).alias("check_name"))
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = tagged.groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
+    if counted is not None:
+        counts = counts.unionByName(counted.select("check_name", F.col("n").cast("long")))
     rows = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     passed = rows == 0
     if listings:

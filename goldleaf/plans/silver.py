@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import (
@@ -80,19 +80,24 @@ def silver_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) ->
     ), loaded_at)
 
 
-def silver_sales(bronze: DataFrame, loaded_at: dt.datetime | None = None, lenient_dates: bool = False) -> DataFrame:
-    """Every order line with real dates and repaired amount and price; none dropped."""
-    return _stamp(bronze.select(
-        "sls_ord_num",
-        "sls_prd_key",
+def silver_sales_columns(lenient_dates: bool = False) -> list[Column]:
+    """The cleansed order-line columns, as expressions over the bronze columns."""
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
         F.col("sls_cust_id").cast("long").alias("sls_cust_id"),
         parse_int_date("sls_order_dt", lenient_dates).alias("sls_order_dt"),
         parse_int_date("sls_ship_dt", lenient_dates).alias("sls_ship_dt"),
         parse_int_date("sls_due_dt", lenient_dates).alias("sls_due_dt"),
         repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
+        F.col("sls_quantity"),
         repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-    ), loaded_at)
+    ]
+
+
+def silver_sales(bronze: DataFrame, loaded_at: dt.datetime | None = None, lenient_dates: bool = False) -> DataFrame:
+    """Every order line with real dates and repaired amount and price; none dropped."""
+    return _stamp(bronze.select(*silver_sales_columns(lenient_dates)), loaded_at)
 
 
 def silver_locations(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
