@@ -22,7 +22,7 @@ from goldleaf.plans.reports import report_customers, report_products
 from goldleaf.plans.silver import build_silver
 from goldleaf.plans.star import dim_customers, dim_products, fact_sales
 from goldleaf.settings import load_time
-from goldleaf.sources.extracts import extract_path, read_extract, to_bronze
+from goldleaf.sources.extracts import LINE_LEVEL_EXTRACTS, extract_path, read_extract, spread, to_bronze
 from goldleaf.sources.schemas import GOLD_TABLES, RAW_SCHEMAS, SILVER_SOURCES
 from goldleaf.sources.store import LayerStore, TableLoad, new_run_id
 
@@ -98,9 +98,13 @@ class Warehouse:
         """
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
+        def build(path: str, schema, line_level: bool) -> DataFrame:
+            raw = read_extract(self.spark, path, schema, fmt)
+            return to_bronze(spread(raw) if line_level else raw)
+
         builds = {
-            name: (lambda p=extract_path(source_dir, name, fmt), s=schema:
-                   to_bronze(read_extract(self.spark, p, s, fmt)))
+            name: (lambda p=extract_path(source_dir, name, fmt), s=schema, line=name in LINE_LEVEL_EXTRACTS:
+                   build(p, s, line))
             for name, schema in RAW_SCHEMAS.items()
         }
         with self.store.audit_batch():
