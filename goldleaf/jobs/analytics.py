@@ -203,3 +203,8 @@ def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_fulfilment_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of days from order to shipping per order year."""
     return a.order_fulfilment_days(star(spark, source_dir).fact_sales)
+
+
+def due_date_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines shipped after their due date, per order year."""
+    return a.due_date_adherence(star(spark, source_dir).fact_sales)

@@ -415,3 +415,24 @@ def order_fulfilment_days(f: DataFrame) -> DataFrame:
     return per_day.select(
         "order_year", "days_to_ship", "lines", (F.col("lines") / year_total).alias("share_of_year"),
     ).orderBy("order_year", *_asc("days_to_ship"))
+
+
+def due_date_adherence(f: DataFrame) -> DataFrame:
+    """Lines shipped after their due date, per order year.
+
+    One row per order year of the dated lines: all lines, the lines shipped
+    after their due date, their share, and the mean and largest number of
+    days they were late.  A line missing either date is not counted as late.
+    """
+    late = F.col("shipping_date") > F.col("due_date")
+    days_late = F.when(late, F.datediff("shipping_date", "due_date"))
+    per_year = dated(f).groupBy(F.year("order_date").cast("int").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("shipped_late"),
+        F.avg(days_late).cast("double").alias("avg_days_late"),
+        F.max(days_late).alias("max_days_late"),
+    )
+    return per_year.select(
+        "order_year", "lines", "shipped_late", (F.col("shipped_late") / F.col("lines")).alias("late_share"),
+        "avg_days_late", "max_days_late",
+    ).orderBy("order_year")
