@@ -7,10 +7,13 @@ lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm import language, quality, toxicity
+from goldleaf.llm import bitslices, language, order_minhash, quality, simhash, toxicity
+from goldleaf.llm.bpe import ByteBpe
 from goldleaf.llm.samples import fold, labelled_texts, pick
 
 # Most labelled texts per label, and unlabelled texts, that a classifier is fitted on.
@@ -60,3 +63,34 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return (toxicity.score_toxicity(documents, model, output="score")
             .select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order MinHash of every document, of its half-replaced text, and their likeness."""
+    return order_minhash.compare_fingerprints(table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    found = simhash.simhash_groups(table(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by exact inner product."""
+    return bitslices.top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them.
+
+    ``rank_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    bpe = ByteBpe(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = F.col("ids")
+    encoded = table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"))
