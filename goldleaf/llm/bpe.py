@@ -15,16 +15,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.llm.textbytes import runs
+
 # Split pattern that the public byte-level rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = np.int32(2**31 - 1)  # rank of a pair that never merges
 _EMPTY = np.uint64(2**64 - 1)
 _WIDTHS = (2, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
+_TEXTS_AT_ONCE = 256
 _MOST_PIECES = 400_000  # distinct pieces a task remembers before starting anew
 
 
@@ -164,12 +168,6 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
     return (np.concatenate(found) if found else np.zeros(0, np.int32)), np.array([len(f) for f in found], np.int64)
 
 
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Every position of the runs that begin at ``starts``, one run after another."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class _Pieces(dict):
     """Numbers pieces as they are first seen and keeps their encodings."""
 
@@ -209,7 +207,19 @@ class Encoder:
         number = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
         lengths = self.seen.lengths[number]
         ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *counts])]
-        return self.seen.ids[_spread(self.seen.starts[number], lengths)], np.diff(ends)
+        return self.seen.ids[runs(self.seen.starts[number], lengths)], np.diff(ends)
+
+
+def _decode(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    if len(values) and not 0 <= values.min() <= values.max() < len(vocabulary.offsets) - 1:
+        raise ValueError("a token id lies outside the vocabulary")
+    counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = np.diff(vocabulary.offsets)[values]
+    ends = np.append(0, np.cumsum(sizes))[np.cumsum(np.append(0, counts))]
+    data = vocabulary.data[runs(vocabulary.offsets[values], sizes)]
+    out = pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+    return pc.if_else(column.is_valid(), out, pa.scalar(None, pa.binary())) if column.null_count else out
 
 
 class ByteBpe:
@@ -228,8 +238,8 @@ class ByteBpe:
 
         def encode(column: pa.Array) -> pa.Array:
             encoder, parts, lengths = _process_state(ranks)[0], [], [np.zeros(1, np.int64)]
-            for at in range(0, len(column), 256):
-                ids, counts = encoder(column[at:at + 256].to_pylist())
+            for at in range(0, len(column), _TEXTS_AT_ONCE):
+                ids, counts = encoder(column[at:at + _TEXTS_AT_ONCE].to_pylist())
                 parts.append(ids)
                 lengths.append(counts)
             return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(lengths)), pa.int32()),
@@ -243,15 +253,8 @@ class ByteBpe:
 
         def decode(column: pa.Array) -> pa.Array:
             vocabulary = _process_state(ranks)[1]
-            values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            if len(values) and not 0 <= values.min() <= values.max() < len(vocabulary.offsets) - 1:
-                raise ValueError("a token id lies outside the vocabulary")
-            counts = np.asarray(column.value_lengths().fill_null(0))
-            sizes = np.diff(vocabulary.offsets)[values]
-            ends = np.append(0, np.cumsum(sizes))[np.cumsum(np.append(0, counts))]
-            data = vocabulary.data[_spread(vocabulary.offsets[values], sizes)]
-            out = pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
-            return pa.compute.if_else(column.is_valid(), out, None) if column.null_count else out
+            parts = [_decode(column[at:at + _TEXTS_AT_ONCE], vocabulary) for at in range(0, len(column), _TEXTS_AT_ONCE)]
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
         return F.arrow_udf(decode, "binary")(ids)
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm import bitslices, language, order_minhash, quality, simhash, toxicity
+from goldleaf.llm import bitslices, language, mixing, order_minhash, quality, simhash, substrings, suffixes, toxicity
 from goldleaf.llm.bpe import ByteBpe
 from goldleaf.llm.samples import fold, labelled_texts, pick
 
@@ -94,3 +94,33 @@ def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None
     return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur more than once in the documents."""
+    return suffixes.repeated_passages(table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def without_repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words, those removed as repeats of earlier text, and a digest of the rest."""
+    left = substrings.remove_repeated_windows(table(spark, source_dir, "documents"), 20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_form(text: Column) -> Column:
+    """Domain of a document that names none: the form of its text, by length."""
+    length = F.coalesce(F.length(text), F.lit(0))
+    return F.when(length < 1000, "note").when(length < 10000, "article").otherwise("book")
+
+
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Documents mixed with equal weight for each form, language and source, repeated at most once."""
+    levels = [text_form(F.col("text")), F.col("lang"), F.col("source")]
+    return mixing.mix_sources(documents, levels, most_epochs=2)
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents the mix takes, and in which epochs."""
+    documents = table(spark, source_dir, "documents")
+    return mix_documents(documents).select("doc_id", text_form(F.col("text")).alias("domain"), "lang", "source",
+                                           mixing.word_count(F.col("text")).alias("n_tokens"), "epoch")

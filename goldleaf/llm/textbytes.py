@@ -167,6 +167,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position of the runs that begin at ``starts``, one run after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def text_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the rows ``bounds[i]:bounds[i + 1]`` of ``values`` for each text."""
     out = np.zeros((len(bounds) - 1, *values.shape[1:]), np.float64)
