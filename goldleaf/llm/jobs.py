@@ -51,8 +51,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityMo
     labels = labels.where(learned).where("toxic in (0, 1)")
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labelled_texts(documents, labels.where("toxic = 1"), "toxic", MOST_LABELLED)
-    others = pick(documents.select(F.col("doc_id").alias("id")).where("id is not null").where(fold(F.col("id"), 5) != 0), "id", MOST_UNLABELLED)
-    unlabelled = documents.join(F.broadcast(others), F.col("doc_id") == F.col("id"), "left_semi")
+    texts = documents.select(F.col("doc_id").alias("id"), "text").where(fold(F.col("id"), 5) != 0)
+    unlabelled = texts.join(F.broadcast(pick(texts.select("id"), "id", MOST_UNLABELLED)), "id", "left_semi")
     return toxicity.fit_toxicity(confirmed, unlabelled, share)
 
 
