@@ -121,11 +121,12 @@ def mix_sources(documents: DataFrame, levels: Sequence[Column], *, budget: int |
     ends = inside.withColumn("used", F.col("before") + running).where("used > rest").groupBy(*names).agg(F.min("place").alias("end"))
     limits = stored(on_leaf_left(planned, ends, names), "limits")
 
-    whole = documents.select(F.struct("*").alias("row"), *leaf, F.col(id_column).alias("id"))
+    whole = documents.select(F.struct("*").alias("__row"), *leaf, F.col(id_column).alias("__id"))
     epochs = F.sequence(F.lit(0), F.col("epochs"))
-    taken = F.filter(epochs, lambda e: (e < F.col("epochs")) | (order(e, F.col("id")) < F.col("end")))
-    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c != "epoch"]
-    return on_leaf(whole, limits).select(*kept, F.explode(taken).alias("epoch"))
+    taken = F.filter(epochs, lambda e: (e < F.col("epochs")) | (order(e, F.col("__id")) < F.col("end")))
+    drawn = on_leaf(whole, limits).select("__row", F.explode(taken).alias("__epoch"))
+    kept = [F.col("__row").getField(c).alias(c) for c in documents.columns if c != "epoch"]
+    return drawn.select(*kept, F.col("__epoch").alias("epoch"))
 
 
 def on_leaf_left(planned: DataFrame, ends: DataFrame, names: Sequence[str]) -> DataFrame:
