@@ -65,11 +65,11 @@ def percent_of(part: Column | str, whole: Column | str, places: int = 2) -> Colu
     return rounded.cast("double") / F.lit(float(10 ** places))
 
 
-def mean_rounded(mean: Column | str, places: int = 1, guard: int = 9) -> Column:
-    """Round a computed mean to ``places`` decimals, halves away from zero.
+def mean_rounded(mean: Column | str, places: int = 1) -> Column:
+    """Round a mean to ``places`` decimals, halves away from zero.
 
-    The mean is first rounded to ``guard`` places, which removes the
-    representation error of inexact quotients, so a mean that is exactly a
-    half rounds the same way however its terms were stored.
+    The mean is taken as a decimal of 18 places.  Quotients such as 1/3 are
+    inexact only in the last of them, which is dropped first, so a mean that
+    is exactly a half rounds up and one below it, however close, does not.
     """
-    return F.round(F.round(_col(mean), guard), places).cast("double")
+    return F.round(F.round(_col(mean).cast("decimal(38,18)"), 15), places).cast("double")

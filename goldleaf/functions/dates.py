@@ -46,19 +46,11 @@ def completed_months(start: Column | str | dt.date, end: Column | str | dt.date)
 
     12 times the year difference plus the month difference, minus one when
     the end's day of month is smaller than the start's: 31 January to
-    28 February is 0 months.  When ``end`` precedes ``start`` the count is
-    taken the other way round and negated.
+    28 February is 0 months, and 15 March back to 1 January is -3.
     """
     a, b = _date(start), _date(end)
-
-    def forward(x: Column, y: Column) -> Column:
-        return (
-            (F.year(y) - F.year(x)) * 12
-            + (F.month(y) - F.month(x))
-            - F.when(F.dayofmonth(y) < F.dayofmonth(x), F.lit(1)).otherwise(F.lit(0))
-        )
-
-    return F.when(b >= a, forward(a, b)).otherwise(-forward(b, a))
+    short = F.when(F.dayofmonth(b) < F.dayofmonth(a), F.lit(1)).otherwise(F.lit(0))
+    return (F.year(b) - F.year(a)) * 12 + (F.month(b) - F.month(a)) - short
 
 
 def completed_years(start: Column | str | dt.date, end: Column | str | dt.date) -> Column:

@@ -157,6 +157,11 @@ def product_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.product_year_over_year(s.fact_sales, s.dim_products)
 
 
+def product_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return a.product_month_over_month(s.fact_sales, s.dim_products)
+
+
 def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.product_cost_bands(product_dimension(spark, source_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,10 +16,8 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Share of the sampled rows above which one key counts as hot.
 HOT_KEY_SHARE = 0.002
 
-# Fraction of the large side sampled to find hot keys, and the most keys
-# handled apart (so the hot-key list has a proven bound).
+# Fraction of the large side sampled to find hot keys.
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 256
 
 # Tasks a hot key's rows are spread over by salting.
 SALT_BUCKETS = 32
@@ -46,17 +45,18 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE,
-             limit: int = MAX_HOT_KEYS, seed: int = 17) -> list:
+             seed: int = 17) -> list:
     """Keys holding more than ``share`` of a sample of ``df``'s rows.
 
-    Only the key column is scanned, a fixed fraction of it is sampled, and
-    at most ``limit`` keys come back to the driver.  The sample only steers
-    the plan; every row is still joined.
+    Only the key column is scanned, and a fixed fraction of it is sampled.
+    No more than ``1 / share`` keys can each hold that share, which bounds
+    what comes back to the driver without leaving a hot key out.  The sample
+    only steers the plan; every row is still joined.
     """
     observed = Observation(f"sampled-{key}")
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     sampled = sampled.observe(observed, F.count(F.lit(1)).alias("n"))
-    top = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("c")).orderBy(F.col("c").desc()).limit(limit).collect()
+    top = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("c")).orderBy(F.col("c").desc()).limit(math.ceil(1 / share)).collect()
     total = observed.get["n"] if top else 0
     return [r[key] for r in top if total and r["c"] >= max(2, share * total)]
 

@@ -6,19 +6,12 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
-def rebuilt_end(key: str, start: Column) -> Column:
+def rebuilt_end(key: str, start: Column, *order: str) -> Column:
     """End of validity derived from the next version's start.
 
-    Among rows with the same ``key`` the end is the day before the next
-    strictly later start, and NULL for the latest start.  Versions sharing
-    their start with another version of the key stay open (NULL), since no
-    order among them is known.  The source's own end date is ignored.
-
-    ``start`` must be a DATE column.  Both windows share one partitioning
-    by ``key``, so the whole rule costs one shuffle.
+    The versions of one ``key`` follow each other by ``order``.  Each ends the
+    day before the next one starts, and the last is open, so a key has exactly
+    one open version; of two that share a start, the first ends the day before
+    it.  The source's own end date is ignored.
     """
-    day = F.unix_date(start)
-    by_key = Window.partitionBy(key).orderBy(day)
-    next_start = F.min(start).over(by_key.rangeBetween(1, Window.unboundedFollowing))
-    same_start = F.count(F.lit(1)).over(by_key.rangeBetween(0, 0))
-    return F.when(same_start == 1, F.date_sub(next_start, 1))
+    return F.date_sub(F.lead(start).over(Window.partitionBy(key).orderBy(*order)), 1)

@@ -308,6 +308,26 @@ def product_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
     return _year_over_year(f, p, "product_name")
 
 
+def product_month_over_month(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Each product name's monthly sales against its own mean and its previous month with sales."""
+    per_key = dated(f).groupBy("product_key", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.sum("sales_amount").alias("s"))
+    monthly = _with_product(per_key, p, "product_name").groupBy("order_month", "product_name").agg(
+        _sum_long("s").alias("current_sales"))
+    by_name = Window.partitionBy("product_name")
+    compared = monthly.withColumns({
+        "avg_sales": F.avg("current_sales").over(by_name).cast("double"),
+        "pm_sales": F.lag("current_sales").over(by_name.orderBy("order_month")),
+    })
+    diff_avg = F.col("current_sales") - F.col("avg_sales")
+    diff_pm = F.col("current_sales") - F.col("pm_sales")
+    return compared.select(
+        "order_month", "product_name", "current_sales", "avg_sales", diff_avg.alias("diff_avg"),
+        vs_average(diff_avg).alias("avg_change"), "pm_sales", diff_pm.alias("diff_pm"),
+        vs_previous(diff_pm).alias("pm_change"),
+    ).orderBy(*_asc("product_name"), "order_month")
+
+
 def category_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
     """Each category's yearly sales against its own mean and its previous year with sales."""
     return _year_over_year(f, p, "category")

@@ -10,7 +10,7 @@ tables it already finished and rewrites the rest.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,9 @@ from goldleaf.operators import Numbered
 from goldleaf.plans.reports import report_customers, report_products
 from goldleaf.plans.silver import build_silver
 from goldleaf.plans.star import dim_customers, dim_products, fact_sales
-from goldleaf.settings import load_time
-from goldleaf.sources.extracts import LINE_LEVEL_EXTRACTS, extract_path, read_extract, spread, to_bronze
+from goldleaf.sources.extracts import extract_path, files_state, read_extract, to_bronze
 from goldleaf.sources.schemas import GOLD_TABLES, RAW_SCHEMAS, SILVER_SOURCES
-from goldleaf.sources.store import LayerStore, TableLoad, new_run_id
+from goldleaf.sources.store import LayerStore, TableLoad, new_run_id, run_load_time
 
 REPORT_TABLES = ("report_customers", "report_products")
 
@@ -48,6 +47,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = LayerStore(spark, root)
+        # Runs that continue a stopped one: that run and the tables it finished.
+        self._continued: dict[str, tuple[str, dict[tuple[str, str], int]]] = {}
 
     # ------------------------------------------------------------ helpers
 
@@ -56,6 +57,9 @@ class Warehouse:
                partition_by: dict | None = None) -> TableLoad:
         if (layer, name) in finished:
             return TableLoad(layer, name, finished[(layer, name)], 0.0)
+        earlier, done = self._continued.get(run_id, ("", {}))
+        if (layer, name) in done:
+            return self.store.write_table(run_id, layer, name, lambda: self.table(layer, name, earlier), source, partition_by)
         return self.store.write_table(run_id, layer, name, build, source, partition_by)
 
     def _write_all(self, run_id: str, layer: str, builds: dict[str, Callable[[], DataFrame]],
@@ -87,6 +91,11 @@ class Warehouse:
             return df.drop(FACT_PARTITION)
         return df
 
+    def tables(self, layer: str, names: Iterable[str], run_id: str | None = None) -> dict[str, DataFrame]:
+        """Several tables of one run, even if another is published meanwhile."""
+        run_id = run_id or self.store.committed_run(layer)
+        return {name: self.table(layer, name, run_id) for name in names}
+
     # ------------------------------------------------------------ layers
 
     def load_bronze(self, source_dir: str, fmt: str = "parquet", run_id: str | None = None,
@@ -98,13 +107,8 @@ class Warehouse:
         """
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
-        def build(path: str, schema, line_level: bool) -> DataFrame:
-            raw = read_extract(self.spark, path, schema, fmt)
-            return to_bronze(spread(raw) if line_level else raw)
-
         builds = {
-            name: (lambda p=extract_path(source_dir, name, fmt), s=schema, line=name in LINE_LEVEL_EXTRACTS:
-                   build(p, s, line))
+            name: (lambda p=extract_path(source_dir, name, fmt), s=schema: to_bronze(read_extract(self.spark, p, s, fmt)))
             for name, schema in RAW_SCHEMAS.items()
         }
         with self.store.audit_batch():
@@ -118,8 +122,8 @@ class Warehouse:
         """Rebuild the six silver tables from bronze with one load time for all."""
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
-        bronze = {name: self.table("bronze", name, bronze_run) for name in RAW_SCHEMAS}
-        silver = build_silver(bronze, as_of, load_time())
+        bronze = self.tables("bronze", RAW_SCHEMAS, bronze_run)
+        silver = build_silver(bronze, as_of, run_load_time(run_id))
         with self.store.audit_batch():
             loads = self._write_all(run_id, "silver", {name: (lambda n=name: silver[n]) for name in SILVER_SOURCES},
                                     source, finished)
@@ -139,7 +143,7 @@ class Warehouse:
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
         if silver is None:
-            silver = {name: self.table("silver", name, silver_run) for name in SILVER_SOURCES}
+            silver = self.tables("silver", SILVER_SOURCES, silver_run)
         dimensions = {
             "dim_customers": lambda: dim_customers(
                 silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).frame,
@@ -159,11 +163,19 @@ class Warehouse:
                 run_id: str | None = None) -> tuple[str, list[TableLoad]]:
         """Bronze, then silver, then gold, committed together at the end.
 
-        Without ``run_id`` an unfinished run of the same source, date and
-        library version is resumed; otherwise a new run starts.
+        If the last run over the same files, date and library version was
+        stopped, the new one copies the tables it finished and keeps its load
+        time.  Every refresh writes to a run of its own, so two at a time do
+        not touch each other's tables; a changed extract starts from scratch.
         """
-        source = f"{source_dir}|{as_of.isoformat()}|{fmt}|{__version__}"
-        run_id = run_id or self.store.unfinished_run(source) or new_run_id()
+        files = files_state(self.spark, *(extract_path(source_dir, name, fmt) for name in RAW_SCHEMAS))
+        state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "changed_at").cast("decimal(38,0)"))).first()
+        source = f"{source_dir}|{as_of.isoformat()}|{fmt}|{__version__}|{state[0]}|{state[1]}"
+        if run_id is None:
+            stopped = self.store.unfinished_run(source)
+            run_id = new_run_id(stopped)
+            if stopped:
+                self._continued[run_id] = stopped, self.store.finished_tables(stopped)
         loads = self.load_bronze(source_dir, fmt, run_id, commit=False, source=source)
         loads += self.load_silver(as_of, run_id, bronze_run=run_id, commit=False, source=source)
         loads += self.build_star_schema(run_id=run_id, silver_run=run_id, commit=False, source=source)
@@ -175,9 +187,9 @@ class Warehouse:
         """Write the customer and product reports as named tables."""
         finished = self._finished(run_id, run_id is not None)
         run_id = run_id or new_run_id()
-        f = fact if fact is not None else self.table("gold", "fact_sales")
-        c = customers if customers is not None else self.table("gold", "dim_customers")
-        p = products if products is not None else self.table("gold", "dim_products")
+        given = {"fact_sales": fact, "dim_customers": customers, "dim_products": products}
+        stored = self.tables("gold", [name for name, df in given.items() if df is None]) if any(df is None for df in given.values()) else {}
+        f, c, p = (stored[name] if df is None else df for name, df in given.items())
         builds = {
             "report_customers": lambda: report_customers(f, c, as_of),
             "report_products": lambda: report_products(f, p, as_of),

@@ -110,7 +110,7 @@ def preview_validity(raw_products: DataFrame) -> DataFrame:
     start = F.to_date("prd_start_dt")
     return raw_products.select(
         F.col("prd_id").cast("long").alias("prd_id"), "prd_key", start.alias("prd_start_dt"),
-        rebuilt_end("prd_key", start).alias("prd_end_dt"),
+        rebuilt_end("prd_key", start, "prd_start_dt", "prd_id").alias("prd_end_dt"),
     )
 
 

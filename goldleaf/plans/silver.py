@@ -76,7 +76,7 @@ def silver_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) ->
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_product_line("prd_line").alias("prd_line"),
         start.alias("prd_start_dt"),
-        rebuilt_end("prd_key", start).alias("prd_end_dt"),
+        rebuilt_end("prd_key", start, "prd_start_dt", "prd_id").alias("prd_end_dt"),
     ), loaded_at)
 
 

@@ -76,35 +76,18 @@ def to_bronze(df: DataFrame) -> DataFrame:
     ])
 
 
-# Extracts whose rows each carry heavy per-row work before any shuffle.
-LINE_LEVEL_EXTRACTS = ("crm_sales_details",)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores when it arrives in fewer splits.
-
-    A Parquet file of one row group is read by one task, and everything up
-    to the first shuffle then runs in that task alone.  Rows are spread by a
-    hash of their position in the input, which reads no column (so the scan
-    still prunes columns) and needs no sort.  Large inputs have many splits
-    already and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.monotonically_increasing_id())
+def files_state(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``changed_at`` of the files under some paths, without reading them."""
+    return spark.read.format("binaryFile").load(list(paths)).select(
+        "path", "length", F.col("modificationTime").alias("changed_at"))
 
 
 def read_bronze(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None,
-                fmt: str = "parquet", validate: bool = False) -> dict[str, DataFrame]:
-    """Bronze rows of the named extracts (all six by default), read on the fly.
-
-    The order-line extract is spread over the cluster's cores when it comes
-    in fewer splits than there are cores.
-    """
+                fmt: str = "parquet", validate: bool = True) -> dict[str, DataFrame]:
+    """Bronze rows of the named extracts (all six by default), read on the fly."""
     wanted = list(names) if names is not None else list(RAW_SCHEMAS)
     tables = {}
     for name in wanted:
         raw = read_extract(spark, extract_path(source_dir, name, fmt), RAW_SCHEMAS[name], fmt, validate)
-        tables[name] = to_bronze(spread(raw) if name in LINE_LEVEL_EXTRACTS else raw)
+        tables[name] = to_bronze(raw)
     return tables

@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldleaf.settings import load_time
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("layer", T.StringType(), False),
@@ -66,8 +68,36 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def new_run_id() -> str:
-    return dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+_RUN_TIME = "%Y%m%dT%H%M%S"
+
+
+def utc_now() -> dt.datetime:
+    """The time that logs are ordered by; it never goes back with the clocks."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def new_run_id(continues: str | None = None) -> str:
+    """A run of its own; one that continues a stopped run keeps that run's load time."""
+    started = continues.split("-")[0] if continues else load_time().strftime(_RUN_TIME)
+    return f"{started}-{uuid.uuid4().hex}"
+
+
+def run_load_time(run_id: str) -> dt.datetime:
+    """The one load time of a run, stamped on all its tables."""
+    try:
+        return dt.datetime.strptime(run_id.split("-")[0], _RUN_TIME)
+    except ValueError:  # a run id chosen by the caller
+        return load_time()
 
 
 class LayerStore:
@@ -89,10 +119,7 @@ class LayerStore:
     # ------------------------------------------------------------ logs
 
     def _read_log(self, log: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._log_path(log))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_if_present(self.spark, self._log_path(log), schema)
 
     def _append_log(self, log: str, rows: list[tuple], schema: T.StructType) -> None:
         # One file per append, so each append becomes visible at once.
@@ -106,13 +133,13 @@ class LayerStore:
         return {(r["layer"], r["table_name"]): r["rows_written"] for r in rows}
 
     def unfinished_run(self, source: str) -> str | None:
-        """The newest run for ``source`` that wrote tables but was never committed."""
+        """The newest run for ``source``, if it wrote tables but was never committed."""
         progress = self._read_log("audit", AUDIT_SCHEMA).where(
             (F.col("source") == source) & (F.col("status") == "OK"))
-        committed = self._read_log("commits", COMMIT_SCHEMA).select("run_id").distinct()
-        open_runs = progress.join(committed, "run_id", "left_anti").groupBy("run_id").agg(
-            F.max("logged_at").alias("last")).orderBy(F.col("last").desc()).limit(1).collect()
-        return open_runs[0]["run_id"] if open_runs else None
+        committed = self._read_log("commits", COMMIT_SCHEMA).select("run_id", F.lit(True).alias("done")).distinct()
+        newest = progress.groupBy("run_id").agg(F.max("logged_at").alias("last")).join(committed, "run_id", "left").orderBy(
+            F.col("last").desc()).limit(1).collect()
+        return newest[0]["run_id"] if newest and not newest[0]["done"] else None
 
     def committed_run(self, layer: str) -> str | None:
         """The run whose tables readers of ``layer`` see."""
@@ -122,7 +149,7 @@ class LayerStore:
 
     def commit(self, run_id: str, layers: Iterable[str]) -> None:
         """Publish ``layers`` of ``run_id`` together."""
-        now = dt.datetime.now()
+        now = utc_now()
         self._append_log("commits", [(run_id, layer, now) for layer in layers], COMMIT_SCHEMA)
 
     @contextmanager
@@ -170,16 +197,17 @@ class LayerStore:
         try:
             observation = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
             df = build().observe(observation, F.count(F.lit(1)).alias("rows"))
-            writer = df.withColumns(partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+            # Rows of one folder go to one task, or to several if there are many: few files, none of them huge.
+            writer = (df.withColumns(partition_by).hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+                      if partition_by else df.write)
             writer.mode("overwrite").parquet(self.table_path(run_id, layer, name))
             rows = int(observation.get["rows"])
         except Exception as exc:
             seconds = time.monotonic() - started
-            self._audit_row((run_id, layer, name, None, seconds, "FAILED", str(exc)[:2000], source,
-                             dt.datetime.now()))
+            self._audit_row((run_id, layer, name, None, seconds, "FAILED", str(exc), source, utc_now()))
             raise
         seconds = time.monotonic() - started
-        self._audit_row((run_id, layer, name, rows, seconds, "OK", None, source, dt.datetime.now()))
+        self._audit_row((run_id, layer, name, rows, seconds, "OK", None, source, utc_now()))
         return TableLoad(layer, name, rows, seconds)
 
     def read_table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:

@@ -10,13 +10,13 @@ nor repeats a line.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.plans.silver import silver_sales
-from goldleaf.sources.extracts import to_bronze
+from goldleaf.sources.extracts import files_state, to_bronze
 from goldleaf.sources.schemas import CRM_SALES_DETAILS
+from goldleaf.sources.store import read_if_present
 
 # Files taken into one micro-batch.
 FILES_PER_BATCH = 16
@@ -28,9 +28,31 @@ COMPACT_AFTER_BATCHES = 16
 PARTIAL_SCHEMA = "order_year int, order_month int, sls_cust_id bigint, sales bigint, quantity bigint"
 
 
+# Age at which Spark may skip a file, counted back from the newest one: beyond
+# any feed's history, since late files often carry old modification times.
+OLDEST_FILE = "36500d"
+
+
+def check_files(spark: SparkSession, path: str, log_dir: str) -> None:
+    """Refuse a feed in which a file known from an earlier run has changed.
+
+    A stream takes each file name once, so the new contents would be passed
+    over in silence.  Files seen for the first time are added to ``log_dir``.
+    """
+    files = files_state(spark, path)
+    known = read_if_present(spark, log_dir, files.schema)
+    before = known.select("path", F.struct("length", "changed_at").alias("before"))
+    changed = files.join(before, "path").where(F.struct("length", "changed_at") != F.col("before")).select("path").limit(3).collect()
+    if changed:
+        names = ", ".join(row["path"] for row in changed)
+        raise ValueError(f"already processed and changed since: {names}; deliver corrected lines under a new name")
+    files.join(known, "path", "left_anti").select(*files.columns).coalesce(1).write.mode("append").parquet(log_dir)
+
+
 def feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The raw order-line feed as a stream of bronze rows."""
     raw = (spark.readStream.schema(CRM_SALES_DETAILS)
+           .option("maxFileAge", OLDEST_FILE)
            .option("maxFilesPerTrigger", files_per_batch)
            .parquet(path))
     return to_bronze(raw)
@@ -48,6 +70,7 @@ def run_silver_sales_stream(spark: SparkSession, feed_path: str, output_dir: str
     The Parquet sink records each micro-batch in its own log, so a batch
     that is retried after a failure is written once.  Returns the table.
     """
+    check_files(spark, feed_path, f"{checkpoint_dir}-files")
     query = (
         cleaned_lines(feed(spark, feed_path, files_per_batch))
         .writeStream.format("parquet")
@@ -94,24 +117,16 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
 GRAIN = ["order_year", "order_month", "sls_cust_id", "sales", "quantity"]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, int]:
-    """Rows of the newest snapshot and the last batch it covers (-1 without one)."""
-    snapshots = _read_or_empty(spark, f"{state_dir}/snapshots", PARTIAL_SCHEMA + ", upto bigint")
-    latest = snapshots.agg(F.max("upto")).first()[0]
+    """Rows of the newest finished snapshot and the last batch it covers (-1 without one)."""
+    latest = read_if_present(spark, f"{state_dir}/snapshot_log", "upto bigint").agg(F.max("upto")).first()[0]
     if latest is None:
         return None, -1
-    return snapshots.where(F.col("upto") == latest).select(*GRAIN), int(latest)
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_dir}/snapshots/upto={latest}").select(*GRAIN), int(latest)
 
 
 def _partials_after(spark: SparkSession, state_dir: str, upto: int) -> DataFrame:
-    partials = _read_or_empty(spark, f"{state_dir}/partials", PARTIAL_SCHEMA + ", batch_id bigint")
+    partials = read_if_present(spark, f"{state_dir}/partials", PARTIAL_SCHEMA + ", batch_id bigint")
     return partials.where(F.col("batch_id") > upto)
 
 
@@ -130,8 +145,9 @@ def compact_partials(spark: SparkSession, state_dir: str, min_batches: int = COM
     """Fold partials into a new snapshot once ``min_batches`` of them are uncompacted.
 
     The snapshot keeps the (month, customer) grain, so distinct buyers stay
-    exact.  It is written under the last batch it covers and replaces no
-    earlier snapshot, so a repeated or interrupted compaction is harmless.
+    exact.  It is written under the last batch it covers and counts only
+    once it is recorded, after the write has finished, so a repeated or
+    interrupted compaction is harmless.
     Returns that batch number, or None when there was not enough to fold.
     """
     snapshot, upto = _latest_snapshot(spark, state_dir)
@@ -146,6 +162,7 @@ def compact_partials(spark: SparkSession, state_dir: str, min_batches: int = COM
     folded = rows.groupBy("order_year", "order_month", "sls_cust_id").agg(
         F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
     folded.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={last}")
+    spark.createDataFrame([(last,)], "upto bigint").coalesce(1).write.mode("append").parquet(f"{state_dir}/snapshot_log")
     return last
 
 
@@ -160,6 +177,8 @@ def run_monthly_sales_stream(spark: SparkSession, feed_path: str, state_dir: str
     late lines simply gain another partial.  Once ``compact_after`` batches
     are uncompacted they are folded into a snapshot.
     """
+    check_files(spark, feed_path, f"{checkpoint_dir}-files")
+
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         monthly_partials(batch).write.mode("overwrite").parquet(f"{state_dir}/partials/batch_id={batch_id}")
 

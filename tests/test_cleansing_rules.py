@@ -138,7 +138,7 @@ def test_completed_months_and_years(spark):
         (dt.date(2021, 2, 28), dt.date(2020, 2, 29)),
         (None, dt.date(2020, 1, 1)),
     ]
-    assert _values(spark, "a date, b date", rows, completed_months("a", "b")) == [0, 11, 12, 0, -11, None]
+    assert _values(spark, "a date, b date", rows, completed_months("a", "b")) == [0, 11, 12, 0, -12, None]
     years = [(dt.date(1990, 6, 16), dt.date(2020, 6, 15)), (dt.date(1990, 6, 15), dt.date(2020, 6, 15))]
     assert _values(spark, "a date, b date", years, completed_years("a", "b")) == [29, 30]
 
@@ -179,8 +179,8 @@ def test_percentages_round_halves_away_from_zero(spark):
 
 
 def test_mean_rounding_is_stable_at_halves(spark):
-    rows = [(0.25,), (0.35,), (1.05,), (2.4499999,), (None,)]
-    assert _values(spark, "m double", rows, mean_rounded("m", 1)) == [0.3, 0.4, 1.1, 2.4, None]
+    rows = [(0.25,), (0.35,), (1.05,), (2.04999999996,), (None,)]
+    assert _values(spark, "m double", rows, mean_rounded("m", 1)) == [0.3, 0.4, 1.1, 2.0, None]
 
 
 def test_bronze_trims_only_trailing_spaces(spark):

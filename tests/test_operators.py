@@ -74,21 +74,13 @@ def test_keep_latest_prefers_null_dates_and_breaks_ties(spark):
 
 def test_rebuilt_validity(spark):
     rows = [
-        ("K1", dt.date(2019, 3, 1)), ("K1", dt.date(2020, 3, 1)),
-        ("K2", dt.date(2018, 1, 1)), ("K2", dt.date(2018, 1, 1)), ("K2", dt.date(2019, 1, 1)),
-        ("K3", dt.date(2020, 1, 1)),
-    ]
-    df = spark.createDataFrame(rows, "k string, start date")
-    got = sorted((r.k, r.start, r.end) for r in df.select("k", "start", rebuilt_end("k", F.col("start")).alias("end"))
-                 .collect())
-    assert got == [
-        ("K1", dt.date(2019, 3, 1), dt.date(2020, 2, 29)),
-        ("K1", dt.date(2020, 3, 1), None),
-        ("K2", dt.date(2018, 1, 1), None),
-        ("K2", dt.date(2018, 1, 1), None),
-        ("K2", dt.date(2019, 1, 1), None),
-        ("K3", dt.date(2020, 1, 1), None),
+        ("K1", 1, dt.date(2019, 3, 1)), ("K1", 2, dt.date(2020, 3, 1)),
+        ("K2", 4, dt.date(2018, 1, 1)), ("K2", 3, dt.date(2018, 1, 1)), ("K2", 5, dt.date(2019, 1, 1)),
+        ("K3", 6, dt.date(2020, 1, 1)),
     ]
+    df = spark.createDataFrame(rows, "k string, id int, start date")
+    got = {r.id: r.end for r in df.select("id", rebuilt_end("k", F.col("start"), "start", "id").alias("end")).collect()}
+    assert got == {1: dt.date(2020, 2, 29), 2: None, 3: dt.date(2017, 12, 31), 4: dt.date(2018, 12, 31), 5: None, 6: None}
 
 
 def test_rank_keeps_ties(spark):

@@ -13,8 +13,6 @@ from goldleaf.functions import completed_months, int_div, parse_int_date, percen
 
 
 def months_by_hand(a: dt.date, b: dt.date) -> int:
-    if b < a:
-        return -months_by_hand(b, a)
     months = (b.year - a.year) * 12 + b.month - a.month
     return months - 1 if b.day < a.day else months
 
