@@ -126,9 +126,9 @@ def fit_quality(labelled: DataFrame, *, text_column: str = "text", label_column:
     labelled texts the model gives every text 0.5.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
-    sums = rows.mapInArrow(_add_neighbours, "entry int, amount long").groupBy("entry").agg(F.sum("amount").alias("amount")).toPandas()
+    sums = rows.mapInArrow(_add_neighbours, "entry int, amount long").groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
     vectors = np.zeros(SIZE << BITS, np.float32)
-    vectors[sums.entry] = sums.amount
+    vectors[sums["entry"].to_numpy()] = sums["amount"].to_numpy()
     vectors = vectors.reshape(1 << BITS, SIZE)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -138,7 +138,7 @@ def fit_quality(labelled: DataFrame, *, text_column: str = "text", label_column:
                 yield pa.record_batch({"label": batch["label"].slice(texts.first, len(texts)),
                                        "pooled": pa.array([row.tobytes() for row in _pool(texts, vectors)], pa.binary())})
 
-    sample = rows.mapInArrow(pool, "label int, pooled binary").toPandas().sort_values(["pooled", "label"])
+    sample = rows.mapInArrow(pool, "label int, pooled binary").toArrow().to_pandas().sort_values(["pooled", "label"])
     if sample.empty:
         flat = np.zeros(2 * SIZE)
         return QualityModel(vectors, flat, flat + 1, np.zeros((2 * SIZE, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
