@@ -79,11 +79,15 @@ def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _pool(texts: tb.Texts, vectors: np.ndarray) -> np.ndarray:
+    """Mean and spread of each text's word vectors; an empty text has zeros."""
     words, bounds = _words(texts)
-    own, count = vectors[words], np.maximum(np.diff(bounds), 1)[:, None]
-    mean = tb.text_sums(own, bounds) / count
-    spread = np.sqrt(np.maximum(tb.text_sums(own * own, bounds) / count - mean * mean, 0))
-    return np.hstack([mean, spread]).astype(np.float32)
+    out = np.zeros((len(texts), 2 * SIZE), np.float32)
+    for k in np.flatnonzero(np.diff(bounds)):
+        own = vectors[words[bounds[k]:bounds[k + 1]]]
+        share = np.full(len(own), 1 / len(own), np.float32)
+        mean = share @ own
+        out[k] = np.append(mean, np.sqrt(np.maximum(share @ (own * own) - mean * mean, 0)))
+    return out
 
 
 def _train(pooled: np.ndarray, label: np.ndarray, vectors: np.ndarray, units: int, steps: int) -> QualityModel:
