@@ -20,7 +20,7 @@ from goldleaf.llm import textbytes as tb
 
 BITS = 18
 # A word counts whole and by its first bytes, which stand for its stem.
-STEMS = (4, 7, 1 << 30)
+STEMS = (4, 5, 6, 7, 8, 1 << 30)
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,14 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": pa.array(at, pa.int32()), "unlabelled": counts[0, at], "toxic": counts[1, at]})
 
 
-def _positive_unlabelled_fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float,
+def _positive_unlabelled_fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float, cost: float,
                              steps: int) -> tuple[np.ndarray, float]:
-    """Linear weights that minimise the non-negative risk with logistic loss (Adam)."""
+    """Linear weights that minimise the non-negative risk with logistic loss (Adam).
+
+    A word can only speak for toxicity, and each weight has a cost, so the
+    many words that a long clean text shares with toxic ones by chance weigh
+    nothing.
+    """
     weights, bias = np.zeros(toxic.shape[1], np.float32), -1.0
     first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
@@ -71,15 +76,15 @@ def _positive_unlabelled_fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: f
             pull, push = as_clean - prior * (1 - called_toxic) / len(toxic), from_others
         else:  # the corrected risk fell below zero: step back
             pull, push = -as_clean, -from_others
-        gradient = np.append(toxic.T @ pull + unlabelled.T @ push + decay * weights, pull.sum() + push.sum())
+        gradient = np.append(toxic.T @ pull + unlabelled.T @ push + decay * weights + cost, pull.sum() + push.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         change = 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-        weights, bias = (weights - change[:-1]).astype(np.float32), bias - change[-1]
+        weights, bias = np.maximum(weights - change[:-1], 0).astype(np.float32), bias - change[-1]
     return weights, float(bias)
 
 
 def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, *, text_column: str = "text",
-                 features: int = 768, decay: float = 5e-4, steps: int = 250) -> ToxicityModel:
+                 features: int = 512, decay: float = 2e-4, cost: float = 5e-5, steps: int = 250) -> ToxicityModel:
     """Fit on the texts of ``toxic`` (all confirmed) and ``unlabelled``.
 
     Both must be bounded samples: one row of ``features`` flags per text is
@@ -119,7 +124,7 @@ def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, *, text_
     others = matrix[~is_toxic] if (~is_toxic).any() else np.zeros((1, len(chosen)), np.float32)
     # A fixed order, whatever order the rows arrived in.
     ordered = [m[np.lexsort(m.T[:64])] for m in (matrix[is_toxic], others)]
-    found, bias = _positive_unlabelled_fit(*ordered, prior, decay, steps)
+    found, bias = _positive_unlabelled_fit(*ordered, prior, decay, cost, steps)
     weights = np.zeros(1 << BITS, np.float32)
     weights[chosen] = found
     return ToxicityModel(weights, bias)
