@@ -2,7 +2,8 @@
 
 Word vectors come from random indexing: every word has a fixed sparse random
 vector, and a word's meaning is the sum of its neighbours' random vectors.  A
-document is the mean and spread of its words' vectors; a two-layer network
+document is the mean and spread of its words' vectors and how much each word
+is like the next, which shows text that repeats itself; a two-layer network
 turns that into a probability, and a temperature fitted on texts kept out of
 training makes the probability honest.
 """
@@ -23,6 +24,7 @@ BITS = 15
 SIZE = 64
 _ENTRIES = 4  # non-zero entries of a word's random vector
 _REACH = 2    # neighbours on each side
+_POOLED = 2 * SIZE + 2
 
 
 @dataclass(frozen=True)
@@ -79,18 +81,23 @@ def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _pool(texts: tb.Texts, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of each text's word vectors; an empty text has zeros."""
+    """Mean and spread of each text's word vectors, the mean cosine between
+    neighbours and the share that are alike; an empty text has zeros."""
     words, bounds = _words(texts)
-    out = np.zeros((len(texts), 2 * SIZE), np.float32)
+    out = np.zeros((len(texts), _POOLED), np.float32)
     for k in np.flatnonzero(np.diff(bounds)):
         own = vectors[words[bounds[k]:bounds[k + 1]]]
         share = np.full(len(own), 1 / len(own), np.float32)
         mean = share @ own
-        out[k] = np.append(mean, np.sqrt(np.maximum(share @ (own * own) - mean * mean, 0)))
+        out[k, :SIZE] = mean
+        out[k, SIZE:2 * SIZE] = np.sqrt(np.maximum(share @ (own * own) - mean * mean, 0))
+        if len(own) > 1:
+            likeness = np.einsum("ij,ij->i", own[1:], own[:-1])
+            out[k, 2 * SIZE:] = likeness.mean(), (likeness > 0.99).mean()
     return out
 
 
-def _train(pooled: np.ndarray, label: np.ndarray, vectors: np.ndarray, units: int, steps: int) -> QualityModel:
+def _train(pooled: np.ndarray, label: np.ndarray, vectors: np.ndarray, units: int, steps: int, decay: float) -> QualityModel:
     rng = np.random.default_rng(11)
     order = rng.permutation(len(label))
     kept_out, used = order[:len(order) // 5], order[len(order) // 5:]
@@ -106,7 +113,7 @@ def _train(pooled: np.ndarray, label: np.ndarray, vectors: np.ndarray, units: in
         active = np.tanh(scaled[batch] @ parts[0] + parts[1])
         error = (_sigmoid(active @ parts[2] + parts[3][0]) - y[batch]) / len(batch)
         back = error[:, None] * parts[2] * (1 - active ** 2)
-        gradients = [scaled[batch].T @ back + 1e-4 * parts[0], back.sum(axis=0), active.T @ error + 1e-4 * parts[2],
+        gradients = [scaled[batch].T @ back + decay * parts[0], back.sum(axis=0), active.T @ error + decay * parts[2],
                      np.array([error.sum()])]
         for k, g in enumerate(gradients):
             first[k], second[k] = 0.9 * first[k] + 0.1 * g, 0.999 * second[k] + 0.001 * g * g
@@ -122,7 +129,7 @@ def _train(pooled: np.ndarray, label: np.ndarray, vectors: np.ndarray, units: in
 
 
 def fit_quality(labelled: DataFrame, *, text_column: str = "text", label_column: str = "label", units: int = 32,
-                steps: int = 3000) -> QualityModel:
+                steps: int = 1500, decay: float = 1e-4) -> QualityModel:
     """Fit on a bounded sample of labelled texts (1: good, 0: poor).
 
     Word vectors are summed by Spark over the sample's texts; the driver gets
@@ -134,7 +141,13 @@ def fit_quality(labelled: DataFrame, *, text_column: str = "text", label_column:
     vectors = np.zeros(SIZE << BITS, np.float32)
     vectors[sums["entry"].to_numpy()] = sums["amount"].to_numpy()
     vectors = vectors.reshape(1 << BITS, SIZE)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    places, signs = _random_vectors()  # a word's own vector stands in for neighbours it never had
+    np.add.at(vectors, (np.arange(1 << BITS)[:, None], places), signs)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
+    known = np.unique(sums["entry"].to_numpy() // SIZE)
+    if len(known):  # without the direction that all words share, different words differ
+        vectors -= vectors[known].mean(axis=0)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,10 +157,10 @@ def fit_quality(labelled: DataFrame, *, text_column: str = "text", label_column:
 
     sample = rows.mapInArrow(pool, "label int, pooled binary").toArrow().to_pandas().sort_values(["pooled", "label"])
     if sample.empty:
-        flat = np.zeros(2 * SIZE)
-        return QualityModel(vectors, flat, flat + 1, np.zeros((2 * SIZE, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
+        flat = np.zeros(_POOLED)
+        return QualityModel(vectors, flat, flat + 1, np.zeros((_POOLED, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
     pooled = np.frombuffer(b"".join(sample.pooled), np.float32).reshape(len(sample), -1)
-    return _train(pooled, sample.label.to_numpy(), vectors, units, steps)
+    return _train(pooled, sample.label.to_numpy(), vectors, units, steps, decay)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, *, text_column: str = "text",
