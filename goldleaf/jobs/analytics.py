@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.jobs.inputs import customer_dimension, product_dimension, star
+from goldleaf.jobs.inputs import bronze, customer_dimension, product_dimension, sales_lines, star
 from goldleaf.plans import analytics as a
 from goldleaf.plans import reports as r
+from goldleaf.plans import silver as silver_plans
 from goldleaf.settings import as_date
 
 
@@ -24,7 +25,7 @@ def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date and the months between."""
-    return a.order_date_range(star(spark, source_dir).fact_sales)
+    return a.order_date_range(sales_lines(spark, source_dir))
 
 
 def customer_age_range(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -34,27 +35,27 @@ def customer_age_range(spark: SparkSession, source_dir: str, as_of: dt.date | st
 
 def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum of all sales amounts."""
-    return a.total_sales(star(spark, source_dir).fact_sales)
+    return a.total_sales(sales_lines(spark, source_dir))
 
 
 def total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold."""
-    return a.total_quantity(star(spark, source_dir).fact_sales)
+    return a.total_quantity(sales_lines(spark, source_dir))
 
 
 def average_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unweighted mean unit price."""
-    return a.average_price(star(spark, source_dir).fact_sales)
+    return a.average_price(sales_lines(spark, source_dir))
 
 
 def order_line_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with an order number."""
-    return a.order_line_count(star(spark, source_dir).fact_sales)
+    return a.order_line_count(sales_lines(spark, source_dir))
 
 
 def order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct orders."""
-    return a.order_count(star(spark, source_dir).fact_sales)
+    return a.order_count(sales_lines(spark, source_dir))
 
 
 def product_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def sales_by_month_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cumulative_sales(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
-    return a.cumulative_sales(star(spark, source_dir).fact_sales, grain)
+    return a.cumulative_sales(sales_lines(spark, source_dir), grain)
 
 
 def product_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,9 +208,45 @@ def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_fulfilment_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of days from order to shipping per order year."""
-    return a.order_fulfilment_days(star(spark, source_dir).fact_sales)
+    return a.order_fulfilment_days(sales_lines(spark, source_dir))
 
 
 def due_date_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines shipped after their due date, per order year."""
-    return a.due_date_adherence(star(spark, source_dir).fact_sales)
+    return a.due_date_adherence(sales_lines(spark, source_dir))
+
+
+def country_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's yearly sales against its mean and previous year."""
+    s = star(spark, source_dir)
+    return a.country_year_over_year(s.fact_sales, s.dim_customers)
+
+
+def customer_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's yearly sales against their mean and previous year."""
+    s = star(spark, source_dir)
+    return a.customer_year_over_year(s.fact_sales, s.dim_customers)
+
+
+def revenue_vs_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue change per category, split into order count and order size."""
+    s = star(spark, source_dir)
+    return a.revenue_vs_order_volume(s.fact_sales, s.dim_products)
+
+
+def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly gross margin per category at the costs valid on the order dates."""
+    return a.margin_by_category(
+        silver_plans.silver_sales(bronze(spark, source_dir, "crm_sales_details")),
+        silver_plans.silver_products(bronze(spark, source_dir, "crm_prd_info")),
+        silver_plans.silver_categories(bronze(spark, source_dir, "erp_px_cat_g1v2")))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift over chance."""
+    return a.products_bought_together(bronze(spark, source_dir, "crm_sales_details"))
+
+
+def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per year between raw, cleaned and star-schema sales."""
+    return a.reconcile_sales(bronze(spark, source_dir, "crm_sales_details"), star(spark, source_dir).fact_sales)

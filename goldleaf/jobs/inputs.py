@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans import silver as silver_plans
-from goldleaf.plans.star import StarSchema, build_star, dim_customers, dim_products
+from goldleaf.plans.star import StarSchema, build_star, dim_customers, dim_products, linked_sales
 from goldleaf.settings import as_date
 from goldleaf.sources.extracts import read_bronze
 
@@ -29,6 +29,11 @@ def star(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = Non
     return build_star(silver(spark, source_dir, as_of), as_written)
 
 
+def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact without surrogate keys, for jobs that only measure sales."""
+    return linked_sales(silver(spark, source_dir))
+
+
 def customer_dimension(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                        as_written: bool = False) -> DataFrame:
     """Only the customer dimension, for jobs that need no facts."""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.jobs.inputs import bronze, silver, star
+from goldleaf.jobs.inputs import bronze, customer_dimension, product_dimension, silver, star
 from goldleaf.plans import silver as plans
 from goldleaf.plans.star import customer_join
 from goldleaf.settings import as_date, load_time
@@ -45,12 +45,12 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                   as_written: bool = False) -> DataFrame:
     """Customer dimension with surrogate keys."""
-    return star(spark, source_dir, as_of, as_written).dim_customers
+    return customer_dimension(spark, source_dir, as_of, as_written)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with surrogate keys."""
-    return star(spark, source_dir).dim_products
+    return product_dimension(spark, source_dir)
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

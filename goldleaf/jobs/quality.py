@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.jobs.inputs import bronze, silver, star
+from goldleaf.jobs.inputs import bronze, customer_dimension, product_dimension, silver, star
 from goldleaf.plans import quality as q
 from goldleaf.plans import silver as silver_plans
 from goldleaf.settings import as_date, load_time
@@ -87,11 +87,11 @@ def domain_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.check_customer_key(star(spark, source_dir).dim_customers)
+    return q.check_customer_key(customer_dimension(spark, source_dir))
 
 
 def check_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.check_product_key(star(spark, source_dir).dim_products)
+    return q.check_product_key(product_dimension(spark, source_dir))
 
 
 def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from goldleaf.functions import (
     vs_previous,
 )
 from goldleaf.operators import rank_at_most, top_k
+from goldleaf.plans.silver import silver_sales_columns
 
 
 def _asc(*cols: str) -> list[Column]:
@@ -278,34 +279,41 @@ def cumulative_sales(f: DataFrame, grain: str = "year") -> DataFrame:
     ).orderBy("order_date")
 
 
-def _year_over_year(f: DataFrame, p: DataFrame, attribute: str) -> DataFrame:
-    """Yearly sales per product attribute against its own mean and its previous year with sales."""
-    per_product_year = dated(f).groupBy("product_key", F.year("order_date").alias("order_year")).agg(
-        F.sum("sales_amount").alias("s"))
-    yearly = _with_product(per_product_year, p, attribute).groupBy("order_year", attribute).agg(
-        _sum_long("s").alias("current_sales"))
-    by_group = Window.partitionBy(attribute)
+def _against_own_years(yearly: DataFrame, key: str, *attributes: str) -> DataFrame:
+    """``current_sales`` per year and ``key`` against the key's own mean and its previous year with sales."""
+    by_group = Window.partitionBy(key)
     by_group_year = by_group.orderBy("order_year")
     compared = yearly.select(
-        "order_year", attribute, "current_sales",
+        "order_year", key, *attributes, "current_sales",
         F.avg("current_sales").over(by_group).cast("double").alias("avg_sales"),
         F.lag("current_sales").over(by_group_year).alias("py_sales"),
     )
     diff_avg = F.col("current_sales") - F.col("avg_sales")
     diff_py = F.col("current_sales") - F.col("py_sales")
     return compared.select(
-        F.col("order_year").cast("int"), attribute, "current_sales", "avg_sales",
+        F.col("order_year").cast("int"), key, *attributes, "current_sales", "avg_sales",
         diff_avg.cast("double").alias("diff_avg"),
         vs_average(diff_avg).alias("avg_change"),
         "py_sales",
         diff_py.cast("long").alias("diff_py"),
         vs_previous(diff_py).alias("py_change"),
-    ).orderBy(*_asc(attribute), "order_year")
+    ).orderBy(*_asc(key), "order_year")
+
+
+def _yearly_per_key(f: DataFrame, key: str) -> DataFrame:
+    """Dated sales summed per surrogate key and year, before any dimension is joined."""
+    return dated(f).groupBy(key, F.year("order_date").alias("order_year")).agg(_sum_long("sales_amount").alias("s"))
+
+
+def _year_over_year(per_key: DataFrame, attribute: str) -> DataFrame:
+    """Yearly sales per dimension attribute against its own mean and its previous year with sales."""
+    yearly = per_key.groupBy("order_year", attribute).agg(_sum_long("s").alias("current_sales"))
+    return _against_own_years(yearly, attribute)
 
 
 def product_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
     """Each product name's yearly sales against its own mean and its previous year with sales."""
-    return _year_over_year(f, p, "product_name")
+    return _year_over_year(_with_product(_yearly_per_key(f, "product_key"), p, "product_name"), "product_name")
 
 
 def product_month_over_month(f: DataFrame, p: DataFrame) -> DataFrame:
@@ -330,7 +338,48 @@ def product_month_over_month(f: DataFrame, p: DataFrame) -> DataFrame:
 
 def category_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
     """Each category's yearly sales against its own mean and its previous year with sales."""
-    return _year_over_year(f, p, "category")
+    return _year_over_year(_with_product(_yearly_per_key(f, "product_key"), p, "category"), "category")
+
+
+def country_year_over_year(f: DataFrame, c: DataFrame) -> DataFrame:
+    """Each customer country's yearly sales against its own mean and its previous year with sales."""
+    return _year_over_year(_with_customer(_yearly_per_key(f, "customer_key"), c, "country"), "country")
+
+
+def customer_year_over_year(f: DataFrame, c: DataFrame) -> DataFrame:
+    """Each customer's yearly sales against their own mean and their previous year with sales.
+
+    Sales without a customer are one group with neither key nor number.
+    """
+    yearly = _yearly_per_key(f, "customer_key").withColumnRenamed("s", "current_sales")
+    return _against_own_years(_with_customer(yearly, c, "customer_number"), "customer_key", "customer_number")
+
+
+def revenue_vs_order_volume(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Each category's yearly revenue change, split into order count and order size.
+
+    The volume effect values the change in orders at last year's revenue per
+    order; the value effect is the change in revenue per order over this
+    year's orders.  Together they are the whole change.  The fact is reduced
+    to one row per product, year and order before it meets the products.
+    """
+    per_order = dated(f).groupBy("product_key", F.year("order_date").alias("order_year"), "order_number").agg(
+        F.sum("sales_amount").alias("s"))
+    yearly = _with_product(per_order, p, "category").groupBy("order_year", "category").agg(
+        F.coalesce(_sum_long("s"), F.lit(0)).cast("long").alias("total_sales"),
+        F.count_distinct("order_number").alias("total_orders"),
+    ).withColumn("sales_per_order", F.col("total_sales") / F.nullif("total_orders", F.lit(0)))
+    earlier = Window.partitionBy("category").orderBy("order_year")
+
+    def change(column: str) -> Column:
+        return F.col(column) - F.lag(column).over(earlier)
+
+    return yearly.select(
+        F.col("order_year").cast("int"), "category", "total_sales", "total_orders", "sales_per_order",
+        change("total_sales").alias("sales_change"),
+        (change("total_orders") * F.lag("sales_per_order").over(earlier)).alias("volume_effect"),
+        (change("sales_per_order") * F.col("total_orders")).alias("value_effect"),
+    ).orderBy(*_asc("category"), "order_year")
 
 
 # ---------------------------------------------------------------- segments and shares
@@ -456,3 +505,78 @@ def due_date_adherence(f: DataFrame) -> DataFrame:
         "order_year", "lines", "shipped_late", (F.col("shipped_late") / F.col("lines")).alias("late_share"),
         "avg_days_late", "max_days_late",
     ).orderBy("order_year")
+
+
+# ---------------------------------------------------------------- margins, baskets and reconciliation
+
+def margin_by_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Yearly gross margin per category, at the unit cost valid on each order date.
+
+    Takes silver tables, because the cost of a superseded product version
+    is not in the product dimension.  Lines are summed per product and day
+    first, so a product sold very often is a few rows when it meets its
+    versions.  Lines without a version count in ``total_sales`` only.
+    """
+    amount = F.col("sls_sales")
+    per_day = sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.sum(amount).alias("s"), F.sum(F.when(amount.isNotNull(), F.col("sls_quantity"))).alias("q"))
+    names = categories.select(F.col("id").alias("cat_id"), F.col("cat").alias("category"))
+    versions = products.select("prd_key", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt").join(names, "cat_id", "left")
+    valid = ((F.col("sls_prd_key") == F.col("prd_key")) & (F.col("prd_start_dt") <= F.col("sls_order_dt"))
+             & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("sls_order_dt"))))
+    matched = F.col("prd_key").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    return per_day.join(versions, valid, "left").groupBy(
+        F.year("sls_order_dt").cast("int").alias("order_year"), "category",
+    ).agg(
+        total(F.col("s")).alias("total_sales"),
+        total(F.when(matched, F.col("s"))).alias("costed_sales"),
+        total(F.col("q") * F.col("prd_cost")).alias("total_cost"),
+    ).withColumn("gross_margin", F.col("costed_sales") - F.col("total_cost")).orderBy("order_year", *_asc("category"))
+
+
+def products_bought_together(raw_sales: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance.
+
+    Repeated lines are removed before orders meet themselves, so only
+    different products of one order form pairs.  A lift of 1 is chance.
+    """
+    baskets = raw_sales.select(F.col("sls_ord_num").alias("o"), F.col("sls_prd_key").alias("p")).where("o is not null").distinct()
+    orders = baskets.agg(F.count_distinct("o")).scalar()
+    per_product = baskets.where("p is not null").groupBy("p").agg(F.count("*").alias("n"))
+    pairs = (baskets.withColumnRenamed("p", "product_a").join(baskets.withColumnRenamed("p", "product_b"), "o")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    counted = (pairs.join(per_product.select(F.col("p").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+               .join(per_product.select(F.col("p").alias("product_b"), F.col("n").alias("orders_b")), "product_b"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * orders / by_chance).alias("lift"))
+
+
+def reconcile_sales(raw_sales: DataFrame, f: DataFrame) -> DataFrame:
+    """Lines and revenue per order year as received, as cleaned and in the star schema.
+
+    Raw and cleaned amounts come from one scan; only yearly sums are brought
+    together.  Lines without a usable order date are the NULL year.
+    """
+    lines = raw_sales.select(F.col("sls_sales").alias("__raw"), *silver_sales_columns())
+    cleaned = lines.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
+        F.count("*").alias("bronze_lines"), F.count("*").alias("silver_lines"),
+        F.sum("__raw").alias("bronze_amount"), F.sum("sls_sales").alias("silver_amount"))
+    gold = f.groupBy(F.year("order_date").alias("order_year")).agg(
+        F.count("*").alias("gold_lines"), F.sum("sales_amount").alias("gold_amount"),
+        F.count_if(F.col("product_key").isNull()).alias("lines_without_product"),
+        F.count_if(F.col("customer_key").isNull()).alias("lines_without_customer"))
+    names = ("bronze_lines", "silver_lines", "gold_lines", "bronze_amount", "silver_amount", "gold_amount",
+             "lines_without_product", "lines_without_customer")
+    sums = cleaned.unionByName(gold, allowMissingColumns=True).groupBy("order_year").agg(
+        *(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names))
+    return sums.select(
+        F.col("order_year").cast("int"), *names[:6],
+        (F.col("silver_amount") - F.col("bronze_amount")).alias("repair_change"),
+        (F.col("gold_amount") - F.col("silver_amount")).alias("join_change"), *names[6:],
+    ).orderBy(*_asc("order_year"))

@@ -143,6 +143,22 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> Dat
     )
 
 
+def linked_sales(silver: dict[str, DataFrame]) -> DataFrame:
+    """The sales fact without its keys, for measures that use none.
+
+    A line still repeats once per matching dimension row, but the dimensions
+    are neither sorted nor numbered: their natural keys are enough.
+    """
+    products = silver["silver_products"].where(F.col("prd_end_dt").isNull()).join(
+        silver["silver_categories"].select(F.col("id").alias("cat_id")), "cat_id", "left").select(
+        F.lit(0).alias("product_key"), F.col("prd_key").alias("product_number"))
+    customers = customer_join(
+        silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]).select(
+        F.lit(0).alias("customer_key"), F.col("cst_id").alias("customer_id"))
+    fact = fact_sales(silver["silver_sales"], Numbered(products, products.count()), Numbered(customers, customers.count()))
+    return fact.drop("product_key", "customer_key")
+
+
 @dataclass(frozen=True)
 class StarSchema:
     """The three gold tables of one build, whose keys agree."""

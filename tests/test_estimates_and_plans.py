@@ -69,3 +69,12 @@ def test_dimensions_are_not_gathered_into_one_task(spark):
 def test_small_lookups_are_broadcast(spark):
     plan = plan_of(layers.fact_sales(spark, table_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_plain_measures_number_no_dimension(spark, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("a dimension was numbered")
+
+    monkeypatch.setattr("goldleaf.plans.star.dense_key", refuse)
+    for measure in (analytics.total_sales, analytics.order_count, analytics.cumulative_sales):
+        assert measure(spark, table_dir("sf0.001")).count() > 0
