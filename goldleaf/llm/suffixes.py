@@ -1,10 +1,10 @@
 """Repeated passages by a sparse suffix array.
 
-Only suffixes that start at minimisers are kept: places whose short run of
-words has the least hash among its neighbours.  The choice depends on the
-words alone, so copies of a passage keep the same suffixes.  These are sorted
-over the whole corpus, neighbours that begin with the same words are a match,
-and a match is extended to both sides as far as the words agree.
+Only suffixes that start at minimisers are kept: the place of least hash
+among the first short runs of words of a window.  The choice depends on the
+window's words alone, so copies of a window keep the same suffix.  The
+suffixes are sorted over the whole corpus, and where several begin with the
+same words, all windows that chose them are compared.
 """
 
 from __future__ import annotations
@@ -21,124 +21,142 @@ from goldleaf.llm import textbytes as tb
 _GRAM = 4     # words hashed to choose minimisers
 _SPREAD = 24  # runs of words of which the least is kept
 _BLOCK = 8    # words per symbol of the sorted order
-_BLOCKS = 3   # symbols that neighbours must share
+_BLOCKS = 3   # symbols that suffixes must share for their windows to be compared
 _PREFIX = _BLOCK * _BLOCKS
 # A passage this long holds a minimiser followed by a whole prefix.
 SHORTEST = _SPREAD + _PREFIX + _GRAM - 2
 
-_SUFFIXES = "part int, first long, second long, third long, id long, at int, before binary, after binary"
+_SUFFIXES = "part int, first long, second long, third long, id long, at int, windows binary"
 
 
-def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each run of ``size`` values."""
-    out, width = values, 1
+def _least_places(values: np.ndarray, size: int) -> np.ndarray:
+    """Place of the least value (the first of equals) in each run of ``size`` values."""
+    def pick(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.where(values[other] < values[one], other, one)
+
+    out, width = np.arange(len(values)), 1
     while width * 2 <= size:
         out, width = pick(out[:-width], out[width:]), width * 2
     return pick(out[:len(values) - size + 1], out[size - width:]) if width < size else out
 
 
-def minimisers(words: tb.Words) -> np.ndarray:
-    """Words at which a kept suffix starts."""
-    n, reach = len(words.hashes), _SPREAD + _GRAM - 1
-    if n < reach:
-        return np.zeros(0, np.int64)
-    starts = np.arange(n - _GRAM + 1)
-    grams = tb.span_hashes(words.hashes, starts, starts + _GRAM)
-    least = _sliding(grams, _SPREAD, np.minimum)
-    text_of = words.text_of
-    least[text_of[:n - reach + 1] != text_of[reach - 1:]] = 0  # not within one text
-    edge = np.zeros(_SPREAD - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), _SPREAD, np.maximum) == grams)
-
-
-def _context(words: tb.Words, at: np.ndarray, low: np.ndarray, high: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """16-bit hashes of the words around each place; 0 lies outside its text."""
-    place = at[:, None] + offsets
-    inside = (place >= low[:, None]) & (place < high[:, None])
-    codes = (words.hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-    found = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0).astype(np.uint16)
-    width = 2 * len(offsets)
-    return pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer((np.arange(len(at) + 1) * width).astype(np.int32)),
-                                                        pa.py_buffer(found.tobytes())])
-
-
-def _suffixes(parts: int):
+def _suffixes(parts: int, min_words: int):
+    """Kept suffixes, each with the first of the windows that chose it and the hashes of all of them."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for texts in tb.chunks(batch["text"]):
                 words = tb.split_words(texts)
-                at = minimisers(words)
-                text_of = words.text_of[at]
-                low, high = words.bounds[text_of], words.bounds[text_of + 1]
-                whole = at + _PREFIX <= high
-                at, text_of, low, high = at[whole], text_of[whole], low[whole], high[whole]
+                first, hashes = tb.windows(words, min_words)
+                if not len(first):
+                    continue
+                starts = np.arange(len(words.hashes) - _GRAM + 1)
+                chosen = _least_places(tb.span_hashes(words.hashes, starts, starts + _GRAM), _SPREAD)[first]
+                heads = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+                at, start = chosen[heads], first[heads]
+                text_of = words.text_of[start]
                 symbols = [tb.span_hashes(words.hashes, at + k, at + k + _BLOCK) for k in range(0, _PREFIX, _BLOCK)]
                 # Parts follow the order of the first symbol, so together they are one sorted array.
                 part = (symbols[0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                bounds = (np.append(heads, len(first)) * 8).astype(np.int32)
+                windows = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(hashes)])
                 yield pa.record_batch([
                     pa.array(part.astype(np.int32)), *[pa.array(s.view(np.int64)) for s in symbols],
-                    pa.array(ids[texts.first + text_of]), pa.array((at - low).astype(np.int32)),
-                    _context(words, at, low, high, np.arange(-1, -_SPREAD - 1, -1)),
-                    _context(words, at, low, high, np.arange(_PREFIX, _PREFIX + _SPREAD))],
+                    pa.array(ids[texts.first + text_of]), pa.array((start - words.bounds[text_of]).astype(np.int32)), windows],
                     names=[f.split()[0] for f in _SUFFIXES.split(", ")])
     return collect
 
 
-def _common(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Words on which two contexts agree, from the match outwards."""
-    one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(len(c), _SPREAD) for c in (left, right))
-    differ = np.hstack([(one != other) | (one == 0), np.ones((len(one), 1), bool)])
-    return differ.argmax(axis=1)
+def _windows_of(rows: pa.Table) -> pa.RecordBatch:
+    """One row per window; ``step`` has the bit of its place among its suffix's windows."""
+    packed = rows["windows"].to_pylist()
+    counts = np.array([len(p) // 8 for p in packed], np.int64)
+    steps = tb.runs(np.zeros(len(counts), np.int64), counts)
+    return pa.record_batch({"window": np.frombuffer(b"".join(packed), np.int64), "id": np.repeat(rows["id"].to_numpy(), counts),
+                            "at": np.repeat(rows["at"].to_numpy(), counts), "step": (1 << steps).astype(np.int32)})
 
 
-def _match_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both sides of every match between neighbours of the sorted suffixes."""
-    last: pa.RecordBatch | None = None
+def _shared_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of the sorted suffixes that begin like the one before or after them."""
+    last, follows = None, False  # the last suffix waits for the next one
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([last, batch] if last is not None else [batch]).combine_chunks()
-        last = batch.slice(batch.num_rows - 1)
+        rows = pa.Table.from_batches([last, batch] if last is not None else [batch])
         symbols = [rows[c].to_numpy() for c in ("first", "second", "third")]
-        same = np.flatnonzero(np.logical_and.reduce([s[1:] == s[:-1] for s in symbols]))
-        if not len(same):
+        same = np.logical_and.reduce([s[1:] == s[:-1] for s in symbols])
+        shared = np.flatnonzero(np.append(follows, same)[:-1] | same)
+        if len(shared):
+            yield _windows_of(rows.take(pa.array(shared)))
+        last, follows = batch.slice(batch.num_rows - 1), bool(same[-1]) if len(same) else False
+    if follows:
+        yield _windows_of(pa.Table.from_batches([last]))
+
+
+def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of each window that stands at several, from rows sorted by window and id."""
+    head, known = None, False  # first row of the last window, and whether it was given out
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        one, other = rows.take(pa.array(same)), rows.take(pa.array(same + 1))
-        left = _common(*(r["before"].combine_chunks() for r in (one, other)))
-        right = _common(*(r["after"].combine_chunks() for r in (one, other)))
-        for own, partner in ((one, other), (other, one)):
-            at = own["at"].to_numpy().astype(np.int64)
-            yield pa.record_batch({"id": own["id"].combine_chunks(), "low": at - left, "high": at + _PREFIX + right,
-                                   "other_id": partner["id"].combine_chunks()})
+        rows = pa.Table.from_batches([head, batch] if head is not None else [batch])
+        window, ids = rows["window"].to_numpy(), rows["id"].to_numpy()
+        heads = np.flatnonzero(np.append(True, window[1:] != window[:-1]))
+        sizes = np.diff(heads, append=len(window))
+        other = np.repeat(heads, sizes)
+        other[heads[sizes > 1]] += 1
+        repeated = np.repeat(sizes > 1, sizes)
+        repeated[0] &= not known
+        at = np.flatnonzero(repeated)
+        yield pa.record_batch({"id": ids[at], "at": rows["at"].to_numpy()[at], "step": rows["step"].to_numpy()[at],
+                               "other_id": ids[other[at]]})
+        head, known = rows.take(pa.array(heads[-1:])).combine_chunks().to_batches()[0], bool(sizes[-1] > 1)
+
+
+def _stretches(min_words: int):
+    """Words covered by each run of neighbouring windows of a suffix."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch["steps"].to_numpy()[:, None] >> np.arange(_SPREAD) & 1
+            edges = np.diff(steps, axis=1, prepend=0, append=0)
+            (row, begin), end = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
+            at = batch["at"].to_numpy().astype(np.int64)[row]
+            yield pa.record_batch({"id": batch["id"].to_numpy()[row], "low": at + begin, "high": at + end - 1 + min_words,
+                                   "other_id": batch["other_id"].to_numpy()[row]})
+    return join
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 50, *, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that occur more than once.
 
-    One row per passage and document: ``id``, ``first_word`` (from 0),
-    ``n_words`` and ``other_id``, the smallest id it was matched with, which
-    is the document's own for a passage repeated within it.  Every repeat of
-    ``min_words`` words is found, as long as that is no less than
-    ``SHORTEST``.  Words are separated by white space and compared exactly as
-    written, by hash.  Rows without an id or text have no passages.
+    A passage is a longest stretch of a document in which every run of
+    ``min_words`` words also stands elsewhere; all of them are found, as long
+    as ``min_words`` is no less than ``SHORTEST``.  One row per passage:
+    ``id``, ``first_word`` (from 0), ``n_words`` and ``other_id``, the
+    smallest id that such a run was matched with, which is the document's own
+    for one repeated within it.  Words are separated by white space and
+    compared exactly as written, by hash.  Rows without an id or text have no
+    passages.
     """
     if min_words < SHORTEST:
         raise ValueError(f"passages under {SHORTEST} words may hold no kept suffix")
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    suffixes = rows.where("id is not null and text is not null").mapInArrow(_suffixes(parts), _SUFFIXES)
+    suffixes = rows.where("id is not null and text is not null").mapInArrow(_suffixes(parts, min_words), _SUFFIXES)
+    # Equal windows chose equal suffixes, so they are in one part and need no second exchange.
     matches = (suffixes.repartitionById(parts, F.col("part"))
-               .sortWithinPartitions("first", "second", "third", "id", "at")
-               .mapInArrow(_match_neighbours, "id long, low long, high long, other_id long"))
-    # Matches of one passage overlap by half a prefix or more; passages that merely touch stay apart.
+               .sortWithinPartitions("first", "second", "third")
+               .mapInArrow(_shared_suffixes, "window long, id long, at int, step int")
+               .sortWithinPartitions("window", "id")
+               .mapInArrow(_repeated_windows, "id long, at int, step int, other_id long"))
+    stretches = (matches.groupBy("id", "at", "other_id").agg(F.bit_or("step").alias("steps"))
+                 .mapInArrow(_stretches(min_words), "id long, low long, high long, other_id long"))
+    # Windows that start at neighbouring words belong to one passage.
     order = Window.partitionBy("id").orderBy("low", "high")
     reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(reached - F.col("low") < _PREFIX // 2, F.lit(True)).cast("int")
+    begins = F.coalesce(F.col("low") > reached - min_words + 1, F.lit(True)).cast("int")
     passage = F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return (matches.groupBy("id", "low", "high").agg(F.min("other_id").alias("other_id"))
-            .withColumn("begins", begins).withColumn("passage", passage)
+    return (stretches.withColumn("begins", begins).withColumn("passage", passage)
             .groupBy("id", "passage").agg(F.min("low").alias("first_word"), F.max("high").alias("last"), F.min("other_id").alias("other_id"))
-            .select("id", "first_word", (F.col("last") - F.col("first_word")).alias("n_words"), "other_id")
-            .where(F.col("n_words") >= min_words))
+            .select("id", "first_word", (F.col("last") - F.col("first_word")).alias("n_words"), "other_id"))
