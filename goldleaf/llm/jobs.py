@@ -36,11 +36,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quality score of every document, learned from two thirds of the labels."""
+    """Quality score of every document, learned from all texts and two thirds of the labels."""
     documents = table(spark, source_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
     labels = table(spark, source_dir, "labels").where(~held_out)
-    model = quality.fit_quality(labelled_texts(documents, labels, "quality", MOST_LABELLED))
+    model = quality.fit_quality(labelled_texts(documents, labels, "quality", MOST_LABELLED), documents)
     return (quality.score_quality(documents, model, output="score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 

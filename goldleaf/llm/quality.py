@@ -128,16 +128,18 @@ def _train(pooled: np.ndarray, label: np.ndarray, vectors: np.ndarray, units: in
                         float(temperatures[int(np.argmin(losses))]))
 
 
-def fit_quality(labelled: DataFrame, *, text_column: str = "text", label_column: str = "label", units: int = 32,
+def fit_quality(labelled: DataFrame, texts: DataFrame | None = None, *, text_column: str = "text", label_column: str = "label", units: int = 32,
                 steps: int = 1500, decay: float = 1e-4) -> QualityModel:
     """Fit on a bounded sample of labelled texts (1: good, 0: poor).
 
-    Word vectors are summed by Spark over the sample's texts; the driver gets
-    those vectors (a fixed size) and one pooled vector per text.  Without
-    labelled texts the model gives every text 0.5.
+    Word vectors need no labels: Spark sums them over all of ``texts`` (by
+    default, the sample's own).  The driver gets those vectors (a fixed size)
+    and one pooled vector per labelled text.  Without labelled texts the
+    model gives every text 0.5.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
-    sums = rows.mapInArrow(_add_neighbours, "entry int, amount long").groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
+    read = rows if texts is None else texts.select(F.col(text_column).alias("text"))
+    sums = read.mapInArrow(_add_neighbours, "entry int, amount long").groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
     vectors = np.zeros(SIZE << BITS, np.float32)
     vectors[sums["entry"].to_numpy()] = sums["amount"].to_numpy()
     vectors = vectors.reshape(1 << BITS, SIZE)

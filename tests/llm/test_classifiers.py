@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from goldleaf.llm import textbytes as tb
 from goldleaf.llm.language import codewords, fit_languages, identify_languages
-from goldleaf.llm.quality import fit_quality, score_quality
+from goldleaf.llm.quality import _words, fit_quality, score_quality
 from goldleaf.llm.samples import labelled_texts, pick
 from goldleaf.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.made_up import documents, odd_texts, sentence
@@ -70,6 +72,14 @@ def test_quality_of_unseen_texts(spark):
     assert {r["quality"] for r in score_quality(unseen, unlearned).collect()} == {0.5}
 
 
+def test_word_vectors_are_learned_from_texts_without_labels(spark):
+    labelled = spark.createDataFrame([("plain words", 1), ("other signs", 0)], "text string, label int")
+    unlabelled = documents(spark, ["north wind blows", "south wind blows"] * 20)
+    words, _ = _words(next(tb.chunks(pa.array(["north south"]))))
+    alone, learned = (fit_quality(labelled, texts, steps=1).vectors[words] for texts in (None, unlabelled))
+    assert alone[0] @ alone[1] < 0.7 < 0.9 < learned[0] @ learned[1]
+
+
 def test_toxicity_from_positive_and_unlabelled_texts(spark):
     # "vile" words are made up for the test and stand for insults.
     rng = random.Random(3)
