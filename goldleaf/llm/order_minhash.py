@@ -115,11 +115,17 @@ def compare_fingerprints(documents: DataFrame, *, id_column: str = "doc_id", tex
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     ids = rows.select("id")
-    least = ids.agg(F.min("id")).first()[0]
-    if least is None:
-        return spark.createDataFrame([], RESULT)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted({least, *(int(b) for b in ids.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))})
+    cuts = np.unique(ids.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))
+
+    def between(column: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, column.to_numpy().astype(np.float64), "right"), pa.int32())
+
+    # Quantiles are rounded to doubles; a range has to begin with an id that exists.
+    least = ids.groupBy(F.arrow_udf(between, "int")("id").alias("range")).agg(F.min("id").alias("least")).collect()
+    bounds = sorted(r["least"] for r in least)
+    if not bounds:
+        return spark.createDataFrame([], RESULT)
 
     def place(column: pa.Array) -> pa.Array:
         """Range of each id, and the range that it closes: -1 if it begins none."""
