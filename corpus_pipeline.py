@@ -28,13 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near copies.
+    """One row of each group of near copies: that of smallest id, or any if none has an id.
 
-    Rows without an id, and rows that repeat the id that stays, are kept.
+    Every row gets a key of its own, so an id that is repeated or missing
+    neither saves a copy nor removes another text.
     """
-    groups = simhash.simhash_groups(docs)
-    copies = groups.where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key")), "keyed")
+    groups = simhash.simhash_groups(keyed, id_column="key", text_column="doc.text").select(F.col("id").alias("key"), "component")
+    rows = keyed.select("key", F.col("doc.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = groups.join(rows, "key").groupBy("component").agg(first.alias("first")).select("first.key")
+    copies = stored(rows.select("key").join(kept, "key", "left_anti"), "copies")
+    return keyed.join(copies, "key", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from goldleaf.llm.components import stored
 from tests.conftest import table_dir
-from tests.llm.made_up import documents, odd_texts
+from tests.llm.made_up import documents, odd_texts, sentence
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary")
 
@@ -27,6 +28,15 @@ def test_each_stage_takes_effect(spark):
     assert docs.where(~F.col("intact")).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(1)
+    one, other, third = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, other), (None, third), (None, third)]
+    left = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), "")
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(1, one), (2, other), (None, third)}
+    assert left.count() == 3
+
+
 def test_odd_rows_pass_every_stage(spark):
     folder = table_dir("sf0.001")
     docs = documents(spark, odd_texts() + [(None, "no id")]).withColumn("n_chars", F.length("text").cast("long"))
