@@ -43,10 +43,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without windows of 20 words that occur earlier; those with nothing left go."""
-    left = substrings.remove_repeated_windows(docs, 20, tidy=False)
-    left = left.where("n_removed = 0 or n_removed < n_words").withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*docs.columns)
+    """Documents without windows of 20 words that occur earlier; those with nothing left go.
+
+    Rows without an id, or with one that several rows have, come after all others.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = stored(repeated.select("doc_id", F.lit(True).alias("again")), "repeated")
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    rows = docs.select(others.alias("doc"), "doc_id", "text").join(repeated, "doc_id", "left")
+    placed = rows.select("doc", "text", F.when(F.col("again").isNull(), F.col("doc_id")).alias("place"))
+    left = substrings.remove_repeated_windows(placed, 20, tidy=False, id_column="place")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return (left.where("n_removed = 0 or n_removed < n_words")
+            .select(*[(new[c] if c in new else F.col("doc").getField(c)).alias(c) for c in docs.columns]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

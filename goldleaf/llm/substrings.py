@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.llm import textbytes as tb
+from goldleaf.llm.components import stored
 
 # Bytes of text per part of documents and of hashes.
 PART_BYTES = 8 << 20
@@ -223,6 +224,20 @@ def _join_words(texts: tb.Texts, words: tb.Words, kept: np.ndarray) -> tuple[pa.
     return text.cast(pa.binary()).cast(pa.string()), pa.array(total), pa.array(total - counts)
 
 
+def _numbered(rows: DataFrame, first: int) -> DataFrame:
+    """The rows with ids counted on from ``first``, written once so that they keep them."""
+    rows = stored(rows.withColumn("id", F.monotonically_increasing_id()), "numbered")
+    sizes = {r["task"]: r["count"] for r in rows.groupBy(F.shiftright("id", 33).alias("task")).count().collect()}
+    counts = np.array([sizes.get(task, 0) for task in range(max(sizes) + 1)], np.int64)
+    shift = first + np.cumsum(counts) - counts - (np.arange(len(counts)) << 33)
+
+    def count_on(ids: pa.Array) -> pa.Array:
+        ids = ids.to_numpy()
+        return pa.array(ids + shift[ids >> 33])
+
+    return rows.withColumn("id", F.arrow_udf(count_on, "long")("id"))
+
+
 def remove_repeated_windows(documents: DataFrame, window: int = 20, *, tidy: bool = True, id_column: str = "doc_id",
                             text_column: str = "text") -> DataFrame:
     """The documents with repeated windows cut from their texts, ``n_words`` and ``n_removed``.
@@ -236,16 +251,19 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, *, tidy: boo
     Ids must be integers and are meant to be unique: equal rows count as one
     document and keep their words, and places repeated in one of several
     texts with the same id are removed from all of them.  Rows without an id
-    have no place in the order and are left out.
+    come after all others, each as a document of its own.
 
     Equal 64-bit hashes of whole windows count as equal words.
     """
     text = F.col(text_column).alias("text")
-    size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    job = _Job(window, -(-size // PART_BYTES) + 1)
+    own_id = F.col(id_column).cast("long")
+    size, last, unnamed = documents.agg(F.sum(F.octet_length(text_column)), F.max(own_id), F.count_if(own_id.isNull())).first()
+    job = _Job(window, -(-(size or 0) // PART_BYTES) + 1)
     others = [c for c in documents.columns if c != text_column]
-    rows = documents.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), text, F.struct(*others).alias("row"))
+    all_rows = documents.select(own_id.alias("id"), text, F.struct(*others).alias("row"))
+    rows = all_rows.where("id is not null")
+    if unnamed:
+        rows = rows.unionAll(_numbered(all_rows.where("id is null"), 0 if last is None else last + 1))
     dealt = rows.withColumn("part", F.pmod("id", F.lit(job.parts)).cast("int"))
     blocks = rows.select("id", "text").mapInArrow(job.probe_blocks, _PACKED)
     hits = blocks.groupBy("part").applyInArrow(lambda found: job.find_blocks(found), _PACKED)

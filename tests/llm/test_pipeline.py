@@ -37,6 +37,14 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert left.count() == 3
 
 
+def test_texts_without_an_id_of_their_own_are_cut_and_kept(spark):
+    rng = random.Random(2)
+    one, other, third = (sentence(rng, 60) for _ in range(3))
+    rows = documents(spark, [(1, one), (2, f"{one} end"), (2, other), (None, third), (None, f"{one} tail")])
+    left = corpus_pipeline.cut_repeated_passages(spark, rows, "")
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(1, one), (2, "end"), (2, other), (None, third), (None, "tail")}
+
+
 def test_odd_rows_pass_every_stage(spark):
     folder = table_dir("sf0.001")
     docs = documents(spark, odd_texts() + [(None, "no id")]).withColumn("n_chars", F.length("text").cast("long"))
