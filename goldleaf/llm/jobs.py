@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm import bitslices, language, mixing, order_minhash, quality, simhash, substrings, suffixes, toxicity
+from goldleaf.llm import bitslices, language, mixing, order_minhash, paths, periods, quality, simhash, substrings, suffixes, toxicity
 from goldleaf.llm.bpe import ByteBpe
 from goldleaf.llm.samples import fold, labelled_texts, pick
 
@@ -77,6 +77,13 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.col("component").alias("component_id"))
 
 
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of alike documents that each belongs to, and the one of each group to keep."""
+    found = paths.similar_texts(table(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by exact inner product."""
     return bitslices.top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
@@ -101,6 +108,25 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return suffixes.repeated_passages(table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document: its repeated runs, the one with most repeats, and a digest of the text without repeats.
+
+    Among equal repeats, the run that starts first counts, then the one of
+    shorter period.  A document without runs has NULLs there.
+    """
+    found = periods.periodic_runs(documents.select("doc_id", "text"))
+    best = F.array_max(F.transform("runs", lambda run: F.struct(
+        (run.length / run.period).alias("repeats"), (-run.start).alias("before"), (-run.period).alias("shorter"), run.alias("run")))).run
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        run.start.cast("string"), F.lit(","), run.length.cast("string"), F.lit(","), run.period.cast("string"), F.lit("\n"))), "")
+    return (found.select("doc_id", "text", "runs", best.alias("best"))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"),
+                    F.col("best.length").alias("length"), F.col("best.period").alias("period"),
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"),
+                    F.sha2(periods.collapse_runs(F.col("text"), F.col("runs")), 256).alias("collapsed_sha256")))
+
+
 def without_repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's words, those removed as repeats of earlier text, and a digest of the rest."""
     left = substrings.remove_repeated_windows(table(spark, source_dir, "documents"), 20)

@@ -200,7 +200,7 @@ class _Job:
             here = np.arange(len(words.starts))
             # Windows stay within a document, so one that starts up to a window before covers this word.
             kept = starts[here + 1] == starts[np.maximum(here + 1 - self.window, words.bounds[words.text_of])]
-            parts.append(_join_words(texts, words, kept))
+            parts.append(tb.join_words(texts, words, kept))
         columns = [pa.concat_arrays(c) for c in zip(*parts)] or [pa.array([], k) for k in (pa.string(), pa.int64(), pa.int64())]
         text, total, removed = columns
         if not tidy:
@@ -208,22 +208,6 @@ class _Job:
         return pa.table([documents["row"], text, total, removed], names=["row", "text", "n_words", "n_removed"])
 
 
-def _join_words(texts: tb.Texts, words: tb.Words, kept: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """The kept words of each text joined by one space, all its words, and those removed."""
-    total = np.diff(words.bounds)
-    chosen = np.flatnonzero(kept)
-    counts = np.diff(np.searchsorted(chosen, words.bounds))
-    lengths = (words.ends - words.starts)[chosen]
-    gaps = np.ones(len(chosen), np.int64)
-    gaps[(np.cumsum(counts) - 1)[counts > 0]] = 0  # no space after a text's last word
-    ends = np.cumsum(lengths + gaps)
-    out = np.full(ends[-1] if len(ends) else 0, ord(" "), np.uint8)
-    out[tb.runs(ends - lengths - gaps, lengths)] = texts.data[tb.runs(words.starts[chosen], lengths)]
-    offsets = np.append(0, ends)[np.append(0, np.cumsum(counts))]
-    text = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
-    return text.cast(pa.binary()).cast(pa.string()), pa.array(total), pa.array(total - counts)
-
-
 def _numbered(rows: DataFrame, first: int) -> DataFrame:
     """The rows with ids counted on from ``first``, written once so that they keep them."""
     rows = stored(rows.withColumn("id", F.monotonically_increasing_id()), "numbered")

@@ -8,6 +8,7 @@ Python work per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; a longer single text is handled alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -101,6 +102,17 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps Python workers for later stages, and what they hold on to
+    would be missing there.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
+        trim(0)
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
     """A batch's texts in runs of at most ``limit`` bytes; NULL counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -116,6 +128,8 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         yield Texts(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], at)
         at = to
+    if len(data) > limit:
+        give_back_memory()
 
 
 def lower_ascii(texts: Texts) -> Texts:
@@ -185,3 +199,19 @@ def text_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def bucket(values: np.ndarray, bits: int) -> np.ndarray:
     """Hash 64-bit values into ``2 ** bits`` buckets."""
     return (mix(values) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def join_words(texts: Texts, words: Words, kept: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """The kept words of each text joined by one space, all its words, and those removed."""
+    total = np.diff(words.bounds)
+    chosen = np.flatnonzero(kept)
+    counts = np.diff(np.searchsorted(chosen, words.bounds))
+    lengths = (words.ends - words.starts)[chosen]
+    gaps = np.ones(len(chosen), np.int64)
+    gaps[(np.cumsum(counts) - 1)[counts > 0]] = 0  # no space after a text's last word
+    ends = np.cumsum(lengths + gaps)
+    out = np.full(ends[-1] if len(ends) else 0, ord(" "), np.uint8)
+    out[runs(ends - lengths - gaps, lengths)] = texts.data[runs(words.starts[chosen], lengths)]
+    offsets = np.append(0, ends)[np.append(0, np.cumsum(counts))]
+    text = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
+    return text.cast(pa.binary()).cast(pa.string()), pa.array(total), pa.array(total - counts)
