@@ -69,23 +69,19 @@ def vocabulary(documents: DataFrame, *, text_column: str = "text", shortest: int
             .where(F.length("word") >= shortest).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest))
 
 
-def _rotation_keys(word: Column) -> Column:
-    """The keys under which near words meet.
+def _keyed(words: DataFrame) -> DataFrame:
+    """Every word under the keys where it meets near words.
 
     ``whole`` keys are full rotations; the others leave out one letter.  A
     letter left out of a run of equal ones gives the same word each time, so
     only the first of the run may meet whole rotations (``first``).
     """
-    def around(at: Column, skipped: int) -> Column:
-        return F.concat(word.substr(at + skipped, F.length(word)), F.lit(_END), word.substr(F.lit(1), at - 1))
-
-    letters = F.sequence(F.lit(1), F.length(word))
-    whole = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.struct(
-        around(at, 0).alias("key"), F.lit(True).alias("whole"), F.lit(False).alias("first")))
-    without = F.transform(letters, lambda at: F.struct(
-        around(at, 1).alias("key"), F.lit(False).alias("whole"),
-        ((at == 1) | (word.substr(at, F.lit(1)) != word.substr(at - 1, F.lit(1)))).alias("first")))
-    return F.concat(whole, without)
+    word, at, length = F.col("word"), F.col("at"), F.length("word")
+    turns = words.select("word", "n", F.explode(F.sequence(-length, length + 1)).alias("turn")).where("turn != 0")
+    turns = turns.select("word", "n", F.abs("turn").alias("at"), (F.col("turn") > 0).alias("whole"))
+    key = F.concat(word.substr(at + F.when(F.col("whole"), 0).otherwise(1), length), F.lit(_END), word.substr(F.lit(1), at - 1))
+    first = ~F.col("whole") & ((at == 1) | (word.substr(at, F.lit(1)) != word.substr(at - 1, F.lit(1))))
+    return turns.select("word", "n", key.alias("key"), "whole", first.alias("first"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -96,9 +92,8 @@ def near_words(words: DataFrame) -> DataFrame:
     are as small as the alphabet whatever the size of the corpus.  Ties go to
     the word that is smaller in code-point order.
     """
-    keyed = words.select("word", "n", F.explode(_rotation_keys(F.col("word"))).alias("at")).select("word", "n", "at.*")
     member = F.struct("word", "n", "whole", "first")
-    groups = keyed.groupBy("key").agg(F.collect_list(member).alias("members")).where("size(members) > 1")
+    groups = _keyed(words).groupBy("key").agg(F.collect_list(member).alias("members")).where("size(members) > 1")
     own = F.col("own")
     near = F.filter("members", lambda other: (other.word != own.word) & (
         (~other.whole & ~own.whole) | (other.whole & own.first) | (own.whole & other.first)))
