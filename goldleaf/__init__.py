@@ -17,4 +17,4 @@ Layout:
 * ``goldleaf.jobs`` - runnable entry points taking ``(spark, source_dir)``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.4.0"

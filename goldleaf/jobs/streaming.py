@@ -36,4 +36,4 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, units and distinct buyers kept current as lines stream in."""
     home = _home(spark, source_dir, "monthly_sales")
-    return run_monthly_sales_stream(spark, feed_path(source_dir), f"{home}/state", f"{home}/checkpoint")
+    return run_monthly_sales_stream(spark, feed_path(source_dir), f"{home}/months", f"{home}/checkpoint")

@@ -70,6 +70,7 @@ def lookup_join(
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
     keys: tuple[str, str] | None = None,
     salt_buckets: int = SALT_BUCKETS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``lookup``, broadcasting the lookup only when its
     exact row count is known and small enough.
@@ -82,20 +83,21 @@ def lookup_join(
     lookup rows are repeated once per salt, and the
     sort-merge join runs on key and salt.  A hot key's rows are then spread
     over ``salt_buckets`` tasks, the large side is read once, and every
-    row still meets exactly the lookup rows of its key.
+    row still meets exactly the lookup rows of its key.  Rows without a key
+    match nothing and are spread over all tasks.  ``counted`` holds the rows
+    that hot keys are looked for in, if those of ``left`` are costly to make.
     """
     if lookup_rows is not None and estimated_bytes(lookup, lookup_rows) <= limit_bytes:
         return left.join(F.broadcast(lookup), on, how)
     if keys is None or not isinstance(on, Column):
         return left.join(lookup, on, how)
     left_key, lookup_key = keys
-    hot = hot_keys(left, left_key)
-    if not hot:
-        return left.join(lookup, on, how)
+    hot = hot_keys(left if counted is None else counted, left_key)
     left_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
     lookup_hot = F.coalesce(F.col(lookup_key).isin(hot), F.lit(False))
     row_hash = F.xxhash64(F.col(left_key), F.monotonically_increasing_id())
-    salted_left = left.withColumn("__lsalt", F.when(left_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(0))
+    salted_left = left.withColumn("__lsalt", F.when(F.col(left_key).isNull(), row_hash)
+                                  .when(left_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(0))
     every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
     salted_lookup = lookup.withColumn(
         "__rsalt", F.explode(F.when(lookup_hot, every_salt).otherwise(F.array(F.lit(0).cast("long")))))

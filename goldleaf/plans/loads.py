@@ -83,6 +83,9 @@ class Warehouse:
     def table(self, layer: str, name: str, run_id: str | None = None, with_partitions: bool = False) -> DataFrame:
         """A published table (or one staged by ``run_id``).
 
+        All tables of a layer come from the run that was published when the
+        first of them was read; ``see_latest`` moves on to a newer one.
+
         The fact comes with its declared columns; ``with_partitions`` adds
         its ``order_year`` partition column, on which filters prune folders.
         """
@@ -92,10 +95,13 @@ class Warehouse:
         return df
 
     def tables(self, layer: str, names: Iterable[str], run_id: str | None = None) -> dict[str, DataFrame]:
-        """Several tables of one run, even if another is published meanwhile."""
-        run_id = run_id or self.store.committed_run(layer)
+        """Several tables of one run."""
         return {name: self.table(layer, name, run_id) for name in names}
 
+    def see_latest(self) -> None:
+        """Read the newest published tables from now on."""
+        self.store.see_latest()
+
     # ------------------------------------------------------------ layers
 
     def load_bronze(self, source_dir: str, fmt: str = "parquet", run_id: str | None = None,

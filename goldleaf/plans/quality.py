@@ -141,20 +141,25 @@ def check_orphans(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
 
     The fact first meets only the key columns of each dimension, carrying a
     match flag; each dimension is broadcast when its counted size allows,
-    and otherwise hot keys are salted.  The (normally few) orphans are then
-    given the attributes of whichever dimension they do match.
+    and otherwise hot keys are salted and facts without a key spread over all
+    tasks.  The orphans are then given the attributes of whichever dimension
+    they do match, in the same way.
     """
+    customers, products = c.count(), p.count()
     customer_keys = c.select(F.col("customer_key").alias("__ck"), F.lit(True).alias("__has_c"))
     product_keys = p.select(F.col("product_key").alias("__pk"), F.lit(True).alias("__has_p"))
     flagged = lookup_join(f, customer_keys, F.col("customer_key") == F.col("__ck"), "left",
-                          lookup_rows=c.count(), keys=("customer_key", "__ck"))
+                          lookup_rows=customers, keys=("customer_key", "__ck"), counted=f)
     flagged = lookup_join(flagged, product_keys, F.col("product_key") == F.col("__pk"), "left",
-                          lookup_rows=p.count(), keys=("product_key", "__pk"))
+                          lookup_rows=products, keys=("product_key", "__pk"), counted=f)
     orphans = flagged.where(F.col("__has_c").isNull() | F.col("__has_p").isNull()).select(*f.columns)
     fact_cols = list(f.columns)
     customer_cols = [x for x in c.columns if x != "customer_key"]
     product_cols = [x for x in p.columns if x != "product_key"]
-    enriched = orphans.join(c, "customer_key", "left").join(p, "product_key", "left")
+    enriched = lookup_join(orphans, c.withColumnRenamed("customer_key", "__ck"), F.col("customer_key") == F.col("__ck"), "left",
+                           lookup_rows=customers, keys=("customer_key", "__ck"), counted=f)
+    enriched = lookup_join(enriched, p.withColumnRenamed("product_key", "__pk"), F.col("product_key") == F.col("__pk"), "left",
+                           lookup_rows=products, keys=("product_key", "__pk"), counted=f)
     return enriched.select(*fact_cols, *customer_cols, *product_cols)
 
 

@@ -48,26 +48,6 @@ def _per_order(total: str, orders: str, zero_when: str) -> Column:
     return F.when(F.col(zero_when) == 0, F.lit(0).cast("long")).otherwise(int_div(total, orders))
 
 
-def _per_order_item(f: DataFrame) -> DataFrame:
-    """Dated sales summed per customer, product and order.
-
-    Spark copies the rows of an aggregate once for each distinct count in
-    it; after this step there are fewer and narrower rows to copy.
-    """
-    unit_price = F.when(
-        F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") != 0),
-        F.col("sales_amount").cast("decimal(20,0)") / F.col("quantity").cast("decimal(20,0)"),
-    )
-    return dated(f).groupBy("customer_key", "product_key", "order_number").agg(
-        F.sum("sales_amount").alias("sales"),
-        F.sum("quantity").alias("quantity"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-        F.sum(unit_price).alias("unit_prices"),
-        F.count(unit_price).alias("priced_lines"),
-    )
-
-
 # Width of the source system's fixed-width text columns.
 SOURCE_TEXT_WIDTH = 50
 
@@ -80,13 +60,13 @@ def report_customers(f: DataFrame, c: DataFrame, as_of: dt.date, as_written: boo
     missing comma published the distinct product count under the name
     ``lifespan`` (monthly spend still divides by the true lifespan).
     """
-    per_customer = _per_order_item(f).groupBy("customer_key").agg(
+    per_customer = dated(f).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales").cast("long").alias("total_sales"),
+        F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.count_distinct("product_key").alias("total_products"),
-        F.min("first_date").alias("first_order_date"),
-        F.max("last_date").alias("last_order_date"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     people = c.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
     joined = per_customer.join(people, "customer_key", "left")
@@ -122,14 +102,15 @@ def report_customers(f: DataFrame, c: DataFrame, as_of: dt.date, as_written: boo
 
 def report_products(f: DataFrame, p: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per sold product key from dated sales."""
-    per_product = _per_order_item(f).groupBy("product_key").agg(
-        F.min("first_date").alias("first_sale_date"),
-        F.max("last_date").alias("last_sale_date"),
+    unit_price = F.col("sales_amount").cast("decimal(20,0)") / F.nullif("quantity", F.lit(0)).cast("decimal(20,0)")
+    per_product = dated(f).groupBy("product_key").agg(
+        F.min("order_date").alias("first_sale_date"),
+        F.max("order_date").alias("last_sale_date"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("sales").cast("long").alias("total_sales"),
+        F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        (F.sum("unit_prices") / F.nullif(F.sum("priced_lines"), F.lit(0)).cast("decimal(20,0)")).alias("mean_unit_price"),
+        (F.sum(unit_price) / F.nullif(F.count(unit_price), F.lit(0)).cast("decimal(20,0)")).alias("mean_unit_price"),
     )
     attrs = p.select("product_key", "product_name", "category", "subcategory", "cost")
     joined = per_product.join(attrs, "product_key", "left")

@@ -120,16 +120,15 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> Dat
     Lines without a match keep a NULL key; a product number filed under two
     categories, or a customer repeated by the dimension join, repeats the
     line once per matching dimension row.  Each dimension is broadcast only
-    when its exact row count shows it is small; otherwise lines of hot
-    products or customers are split off and joined to a broadcast of just
-    their dimension rows, so no single task receives a hot key's lines.
+    when its exact row count shows it is small; otherwise the lines of hot
+    products or customers are salted, so no single task receives them all.
     """
     product_keys = products.frame.select("product_key", F.col("product_number").alias("__pn"))
     customer_keys = customers.frame.select("customer_key", F.col("customer_id").alias("__cid"))
     with_product = lookup_join(sales, product_keys, F.col("sls_prd_key") == F.col("__pn"), "left",
-                               lookup_rows=products.rows, keys=("sls_prd_key", "__pn"))
+                               lookup_rows=products.rows, keys=("sls_prd_key", "__pn"), counted=sales)
     with_both = lookup_join(with_product, customer_keys, F.col("sls_cust_id") == F.col("__cid"), "left",
-                            lookup_rows=customers.rows, keys=("sls_cust_id", "__cid"))
+                            lookup_rows=customers.rows, keys=("sls_cust_id", "__cid"), counted=sales)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -107,6 +107,7 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: list[tuple] | None = None
+        self._seen: dict[str, str] = {}
 
     # ------------------------------------------------------------ paths
 
@@ -147,10 +148,28 @@ class LayerStore:
             F.col("committed_at").desc(), F.col("run_id").desc()).limit(1).collect()
         return latest[0]["run_id"] if latest else None
 
+    def seen_run(self, layer: str) -> str:
+        """The run this store reads ``layer`` from: the one committed when it first did so.
+
+        Tables read one after another therefore belong together, whatever is
+        published meanwhile.
+        """
+        if layer not in self._seen:
+            run = self.committed_run(layer)
+            if run is None:
+                raise LookupError(f"no committed {layer} layer under {self.root}")
+            self._seen[layer] = run
+        return self._seen[layer]
+
+    def see_latest(self) -> None:
+        """Read the newest committed runs from now on."""
+        self._seen.clear()
+
     def commit(self, run_id: str, layers: Iterable[str]) -> None:
-        """Publish ``layers`` of ``run_id`` together."""
+        """Publish ``layers`` of ``run_id`` together; this store reads the newest runs from now on."""
         now = utc_now()
         self._append_log("commits", [(run_id, layer, now) for layer in layers], COMMIT_SCHEMA)
+        self.see_latest()
 
     @contextmanager
     def audit_batch(self) -> Iterator[None]:
@@ -211,8 +230,5 @@ class LayerStore:
         return TableLoad(layer, name, rows, seconds)
 
     def read_table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
-        """A table as readers see it: from ``run_id``, else from the committed run."""
-        run = run_id or self.committed_run(layer)
-        if run is None:
-            raise LookupError(f"no committed {layer} layer under {self.root}")
-        return self.spark.read.parquet(self.table_path(run, layer, name))
+        """A table of ``run_id``, else of the run that this store sees."""
+        return self.spark.read.parquet(self.table_path(run_id or self.seen_run(layer), layer, name))

@@ -10,6 +10,9 @@ nor repeats a line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +24,7 @@ from goldleaf.sources.store import read_if_present
 # Files taken into one micro-batch.
 FILES_PER_BATCH = 16
 
-# Uncompacted micro-batch partials tolerated before they are folded into a
-# snapshot, so reading the current months never lists an ever-growing set.
-COMPACT_AFTER_BATCHES = 16
-
-PARTIAL_SCHEMA = "order_year int, order_month int, sls_cust_id bigint, sales bigint, quantity bigint"
+MONTHS_SCHEMA = "order_year int, order_month int, total_sales bigint, total_customers bigint, total_quantity bigint"
 
 
 # Age at which Spark may skip a file, counted back from the newest one: beyond
@@ -33,11 +32,13 @@ PARTIAL_SCHEMA = "order_year int, order_month int, sls_cust_id bigint, sales big
 OLDEST_FILE = "36500d"
 
 
-def check_files(spark: SparkSession, path: str, log_dir: str) -> None:
-    """Refuse a feed in which a file known from an earlier run has changed.
+@contextmanager
+def noted_files(spark: SparkSession, path: str, log_dir: str) -> Iterator[None]:
+    """Refuse a feed in which a file that an earlier run processed has changed.
 
     A stream takes each file name once, so the new contents would be passed
-    over in silence.  Files seen for the first time are added to ``log_dir``.
+    over in silence.  New files are added to ``log_dir`` once the block has
+    processed them: a file that stopped the stream can be corrected in place.
     """
     files = files_state(spark, path)
     known = read_if_present(spark, log_dir, files.schema)
@@ -46,7 +47,10 @@ def check_files(spark: SparkSession, path: str, log_dir: str) -> None:
     if changed:
         names = ", ".join(row["path"] for row in changed)
         raise ValueError(f"already processed and changed since: {names}; deliver corrected lines under a new name")
-    files.join(known, "path", "left_anti").select(*files.columns).coalesce(1).write.mode("append").parquet(log_dir)
+    new = files.join(known, "path", "left_anti").select(*files.columns).collect()
+    yield
+    if new:
+        spark.createDataFrame(new, files.schema).coalesce(1).write.mode("append").parquet(log_dir)
 
 
 def feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -70,125 +74,58 @@ def run_silver_sales_stream(spark: SparkSession, feed_path: str, output_dir: str
     The Parquet sink records each micro-batch in its own log, so a batch
     that is retried after a failure is written once.  Returns the table.
     """
-    check_files(spark, feed_path, f"{checkpoint_dir}-files")
-    query = (
-        cleaned_lines(feed(spark, feed_path, files_per_batch))
-        .writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with noted_files(spark, feed_path, f"{checkpoint_dir}-files"):
+        query = (
+            cleaned_lines(feed(spark, feed_path, files_per_batch))
+            .writeStream.format("parquet")
+            .option("path", output_dir)
+            .option("checkpointLocation", checkpoint_dir)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     # The sink's own log names the committed files, so a half-written
     # batch is never read.
     return spark.read.parquet(output_dir)
 
 
-def monthly_partials(lines: DataFrame) -> DataFrame:
-    """Per micro-batch: sales, units and line counts per month and customer.
-
-    Keeping the customer in the grain makes the later distinct count exact
-    while each batch's partial stays small.
-    """
+def sales_per_buyer(lines: DataFrame) -> DataFrame:
+    """Sales and units per month and customer, which keeps the number of buyers exact."""
     dated = lines.where(F.col("sls_order_dt").isNotNull())
     return dated.groupBy(
         F.year("sls_order_dt").cast("int").alias("order_year"),
         F.month("sls_order_dt").cast("int").alias("order_month"),
         "sls_cust_id",
-    ).agg(
-        F.sum("sls_sales").alias("sales"),
-        F.sum("sls_quantity").alias("quantity"),
-    )
-
-
-def monthly_from_partials(partials: DataFrame) -> DataFrame:
-    """Monthly totals from all partials written so far (late lines included)."""
-    per_customer = partials.groupBy("order_year", "order_month", "sls_cust_id").agg(
-        F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
-    return per_customer.groupBy("order_year", "order_month").agg(
-        F.sum("sales").cast("long").alias("total_sales"),
-        F.count("sls_cust_id").alias("total_customers"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-    ).orderBy("order_year", "order_month")
-
-
-GRAIN = ["order_year", "order_month", "sls_cust_id", "sales", "quantity"]
-
+    ).agg(F.sum("sls_sales").alias("sales"), F.sum("sls_quantity").alias("quantity"))
 
-def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, int]:
-    """Rows of the newest finished snapshot and the last batch it covers (-1 without one)."""
-    latest = read_if_present(spark, f"{state_dir}/snapshot_log", "upto bigint").agg(F.max("upto")).first()[0]
-    if latest is None:
-        return None, -1
-    return spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_dir}/snapshots/upto={latest}").select(*GRAIN), int(latest)
 
-
-def _partials_after(spark: SparkSession, state_dir: str, upto: int) -> DataFrame:
-    partials = read_if_present(spark, f"{state_dir}/partials", PARTIAL_SCHEMA + ", batch_id bigint")
-    return partials.where(F.col("batch_id") > upto)
-
-
-def current_partials(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest snapshot plus the partials of later batches.
-
-    Partials and snapshots are partitioned by batch number, so the filter
-    on it skips the folders already folded into the snapshot.
-    """
-    snapshot, upto = _latest_snapshot(spark, state_dir)
-    newer = _partials_after(spark, state_dir, upto).select(*GRAIN)
-    return newer if snapshot is None else snapshot.unionByName(newer)
-
-
-def compact_partials(spark: SparkSession, state_dir: str, min_batches: int = COMPACT_AFTER_BATCHES) -> int | None:
-    """Fold partials into a new snapshot once ``min_batches`` of them are uncompacted.
-
-    The snapshot keeps the (month, customer) grain, so distinct buyers stay
-    exact.  It is written under the last batch it covers and counts only
-    once it is recorded, after the write has finished, so a repeated or
-    interrupted compaction is harmless.
-    Returns that batch number, or None when there was not enough to fold.
-    """
-    snapshot, upto = _latest_snapshot(spark, state_dir)
-    newer = _partials_after(spark, state_dir, upto)
-    pending = newer.agg(F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("last")).first()
-    if pending["n"] < max(1, min_batches):
-        return None
-    last = int(pending["last"])
-    rows = newer.where(F.col("batch_id") <= last).select(*GRAIN)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
-    folded = rows.groupBy("order_year", "order_month", "sls_cust_id").agg(
-        F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
-    folded.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={last}")
-    spark.createDataFrame([(last,)], "upto bigint").coalesce(1).write.mode("append").parquet(f"{state_dir}/snapshot_log")
-    return last
-
-
-def run_monthly_sales_stream(spark: SparkSession, feed_path: str, state_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = FILES_PER_BATCH,
-                             compact_after: int = COMPACT_AFTER_BATCHES) -> DataFrame:
+def run_monthly_sales_stream(spark: SparkSession, feed_path: str, output_dir: str, checkpoint_dir: str,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep monthly sales up to date as lines arrive; returns the current months.
 
-    Each micro-batch writes its partial aggregate to a folder named by its
-    batch id, replacing whatever an earlier attempt of the same batch left,
-    so replays after a failure never count a line twice.  Months reached by
-    late lines simply gain another partial.  Once ``compact_after`` batches
-    are uncompacted they are folded into a snapshot.
+    Spark's streaming state holds the sums per month and customer, so late
+    lines reach their own month and no line counts twice after a failure.
+    Each micro-batch writes all months to a folder named by its number, and
+    the newest one counts.
     """
-    check_files(spark, feed_path, f"{checkpoint_dir}-files")
-
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        monthly_partials(batch).write.mode("overwrite").parquet(f"{state_dir}/partials/batch_id={batch_id}")
-
-    query = (
-        cleaned_lines(feed(spark, feed_path, files_per_batch))
-        .writeStream.foreachBatch(write_partials)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    compact_partials(spark, state_dir, compact_after)
-    return monthly_from_partials(current_partials(spark, state_dir))
+    def write_months(sums: DataFrame, batch_id: int) -> None:
+        months = sums.groupBy("order_year", "order_month").agg(
+            F.sum("sales").cast("long").alias("total_sales"),
+            F.count("sls_cust_id").alias("total_customers"),
+            F.sum("quantity").cast("long").alias("total_quantity"))
+        months.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    with noted_files(spark, feed_path, f"{checkpoint_dir}-files"):
+        query = (
+            sales_per_buyer(cleaned_lines(feed(spark, feed_path, files_per_batch)))
+            .writeStream.foreachBatch(write_months)
+            .option("checkpointLocation", checkpoint_dir)
+            .outputMode("complete")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    months = read_if_present(spark, output_dir, MONTHS_SCHEMA + ", batch_id bigint")
+    newest = months.agg(F.max("batch_id")).first()[0]
+    return months.where(F.col("batch_id") == newest).drop("batch_id").orderBy("order_year", "order_month")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +13,7 @@ from goldleaf.plans import reports
 from goldleaf.plans.loads import Warehouse
 from goldleaf.sources.schemas import RAW_SCHEMAS
 from goldleaf.sources.store import LayerStore
-from goldleaf.streaming.sales_feed import compact_partials, run_monthly_sales_stream, run_silver_sales_stream
+from goldleaf.streaming.sales_feed import run_silver_sales_stream
 from tests.conftest import table_dir
 
 AS_OF = dt.date(2025, 1, 1)
@@ -39,18 +38,23 @@ def test_late_files_with_old_times_are_counted(spark, tmp_path):
         run_silver_sales_stream(spark, *places)
 
 
-def test_unfinished_snapshots_are_ignored(spark, tmp_path):
-    (tmp_path / "feed").mkdir()
-    state = str(tmp_path / "state")
-    places = str(tmp_path / "feed"), state, str(tmp_path / "checkpoint")
-    write_lines(tmp_path / "feed", "a.parquet", 0, 200)
-    write_lines(tmp_path / "feed", "b.parquet", 200, 200)
-    expected = run_monthly_sales_stream(spark, *places, files_per_batch=1).collect()
-    # A snapshot whose write was stopped: files lie there, but it was never recorded.
-    shutil.copytree(f"{state}/partials/batch_id=0", f"{state}/snapshots/upto=1")
-    assert run_monthly_sales_stream(spark, *places).collect() == expected
-    assert compact_partials(spark, state, 1) == 1
-    assert run_monthly_sales_stream(spark, *places).collect() == expected
+def test_readers_keep_to_one_run_until_told_otherwise(spark, tmp_path):
+    small, large = tmp_path / "small", tmp_path / "large"
+    for folder, customers in ((small, 10), (large, 200)):
+        folder.mkdir()
+        for name in RAW_SCHEMAS:
+            table = pq.read_table(f"{table_dir('sf0.001')}/{name}.parquet")
+            pq.write_table(table.slice(0, customers) if name == "crm_cust_info" else table, folder / f"{name}.parquet")
+    writer, reader = (Warehouse(spark, str(tmp_path / "warehouse")) for _ in range(2))
+    writer.refresh(str(small), AS_OF)
+    fact = reader.table("gold", "fact_sales")
+    writer.refresh(str(large), AS_OF)
+    customers = reader.table("gold", "dim_customers")
+    assert customers.count() <= 20
+    linked = fact.where("customer_key is not null")
+    assert linked.join(customers, "customer_key", "left_anti").count() == 0
+    reader.see_latest()
+    assert reader.table("gold", "dim_customers").count() > 100
 
 
 def test_changed_extracts_start_anew_and_resumed_runs_keep_their_time(spark, tmp_path, monkeypatch):
