@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.jobs.inputs import bronze, customer_dimension, product_dimension, sales_lines, star
 from goldleaf.plans import analytics as a
+from goldleaf.plans import estimates, history
 from goldleaf.plans import reports as r
 from goldleaf.plans import silver as silver_plans
-from goldleaf.settings import as_date
+from goldleaf.settings import as_date, scratch_path
 
 
 def countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,3 +251,31 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and revenue per year between raw, cleaned and star-schema sales."""
     return a.reconcile_sales(bronze(spark, source_dir, "crm_sales_details"), star(spark, source_dir).fact_sales)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units, orders and buyers per year, country and category, with all subtotals."""
+    s = star(spark, source_dir)
+    return a.sales_cube(s.fact_sales, s.dim_customers, s.dim_products)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer's record with the days it was valid."""
+    return history.customer_history(bronze(spark, source_dir, "crm_cust_info"))
+
+
+def order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of order values per month and year."""
+    return estimates.order_value_percentiles(silver_plans.silver_sales(bronze(spark, source_dir, "crm_sales_details")))
+
+
+def buyers_in_any_period(spark: SparkSession, source_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Estimated buyers from any month to any later one, from daily summaries.
+
+    The summaries are written to ``summary_dir``, by default a new folder
+    under ``spark.checkpoint.dir``.
+    """
+    path = summary_dir or scratch_path(spark, "goldleaf", "daily_buyers")
+    lines = silver_plans.silver_sales(bronze(spark, source_dir, "crm_sales_details"))
+    estimates.daily_buyers(lines).write.mode("overwrite").parquet(path)
+    return estimates.buyers_in_any_period(spark.read.parquet(path))

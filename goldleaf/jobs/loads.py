@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.jobs.inputs import silver, star
+from goldleaf.plans.increments import apply_delivery
 from goldleaf.plans.loads import Warehouse
-from goldleaf.settings import as_date, stable_path
+from goldleaf.plans.silver import build_silver
+from goldleaf.settings import as_date, scratch_path, stable_path
+from goldleaf.sources.extracts import read_bronze
 from goldleaf.sources.store import TableLoad
 
 
@@ -83,3 +86,23 @@ def publish_reports(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     loads = default_warehouse(spark, source_dir, warehouse_dir).publish_reports(
         as_date(as_of), s.fact_sales, s.dim_customers, s.dim_products)
     return _report(spark, loads, "rows_written")
+
+
+def refresh_increment(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2024-01-01",
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Load what was known before ``cutoff``, then merge the rest; rows per gold table before and after.
+
+    The warehouse lies in ``warehouse_dir``, by default in a new folder under
+    ``spark.checkpoint.dir``.
+    """
+    cutoff = as_date(cutoff)
+    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "goldleaf", "increments"))
+    raw = read_bronze(spark, source_dir)
+    customers, lines = raw["crm_cust_info"], raw["crm_sales_details"]
+    reference = build_silver(raw, as_date(None))
+    early_customers = F.coalesce(F.col("cst_create_date") < F.lit(cutoff), F.lit(False))
+    early_lines = F.coalesce(F.col("sls_order_dt") < int(cutoff.strftime("%Y%m%d")), F.lit(False))
+    before = apply_delivery(warehouse, customers.where(early_customers), lines.where(early_lines), reference)
+    after = apply_delivery(warehouse, customers.where(~early_customers), lines.where(~early_lines), reference)
+    return spark.createDataFrame([(name, before[name], after[name]) for name in before],
+                                 "table_name string, rows_before bigint, rows_after bigint")

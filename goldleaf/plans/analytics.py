@@ -24,7 +24,7 @@ from goldleaf.functions import (
     vs_average,
     vs_previous,
 )
-from goldleaf.operators import rank_at_most, top_k
+from goldleaf.operators import lookup_join, rank_at_most, top_k
 from goldleaf.plans.silver import silver_sales_columns
 
 
@@ -580,3 +580,23 @@ def reconcile_sales(raw_sales: DataFrame, f: DataFrame) -> DataFrame:
         (F.col("silver_amount") - F.col("bronze_amount")).alias("repair_change"),
         (F.col("gold_amount") - F.col("silver_amount")).alias("join_change"), *names[6:],
     ).orderBy(*_asc("order_year"))
+
+
+def sales_cube(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
+    """Sales, units, orders and buyers for every combination of year, country and category.
+
+    All eight levels of subtotals come from one aggregate.  Where a level
+    leaves a column out, its ``all_`` flag is true; a NULL without the flag is
+    a value of its own (undated sales, unknown customers or products).
+    """
+    levels = {"order_year": "all_years", "country": "all_countries", "category": "all_categories"}
+    countries = c.select(F.col("customer_key").alias("__ck"), "country")
+    categories = p.select(F.col("product_key").alias("__pk"), "category")
+    lines = lookup_join(f, countries, F.col("customer_key") == F.col("__ck"), lookup_rows=c.count(), keys=("customer_key", "__ck"), counted=f)
+    lines = lookup_join(lines, categories, F.col("product_key") == F.col("__pk"), lookup_rows=p.count(), keys=("product_key", "__pk"), counted=f)
+    return lines.withColumn("order_year", F.year("order_date")).cube(*levels).agg(
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in levels.items()],
+        F.sum("sales_amount").cast("long").alias("total_sales"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"))

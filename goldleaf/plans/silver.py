@@ -51,10 +51,9 @@ def latest_customers(bronze: DataFrame, drop_null_keys: bool = True) -> DataFram
     return keep_latest(bronze, ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAK, drop_null_keys=drop_null_keys)
 
 
-def silver_customers(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """One clean row per customer id: newest record, trimmed names, decoded codes."""
-    latest = latest_customers(bronze)
-    return _stamp(latest.select(
+def cleaned_customers(records: DataFrame) -> DataFrame:
+    """Bronze customer records with trimmed names and decoded codes."""
+    return records.select(
         F.col("cst_id").cast("long").alias("cst_id"),
         "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),
@@ -62,7 +61,12 @@ def silver_customers(bronze: DataFrame, loaded_at: dt.datetime | None = None) ->
         decode_marital("cst_marital_status").alias("cst_marital_status"),
         decode_crm_gender("cst_gndr").alias("cst_gndr"),
         "cst_create_date",
-    ), loaded_at)
+    )
+
+
+def silver_customers(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """One clean row per customer id: newest record, trimmed names, decoded codes."""
+    return _stamp(cleaned_customers(latest_customers(bronze)), loaded_at)
 
 
 def silver_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
