@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from goldleaf.llm import bitslices, language, mixing, order_minhash, paths, periods, quality, simhash, substrings, suffixes, toxicity
 from goldleaf.llm.bpe import ByteBpe
-from goldleaf.llm.samples import fold, labelled_texts, pick
+from goldleaf.llm.samples import fold, labelled_texts
 
-# Most labelled texts per label, and unlabelled texts, that a classifier is fitted on.
+# Most labelled texts per label that a classifier is fitted on.
 MOST_LABELLED = 6000
-MOST_UNLABELLED = 12000
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,14 +45,12 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Toxicity model from four fifths of the labels and as many documents."""
-    learned = fold(F.col("doc_id"), 5) != 0
+    """Toxicity model from the labels and all texts of four fifths of the documents."""
+    learned = F.coalesce(fold(F.col("doc_id"), 5) != 0, F.lit(False))
     labels = labels.where(learned).where("toxic in (0, 1)")
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labelled_texts(documents, labels.where("toxic = 1"), "toxic", MOST_LABELLED)
-    texts = documents.select(F.col("doc_id").alias("id"), "text").where(fold(F.col("id"), 5) != 0)
-    unlabelled = texts.join(F.broadcast(pick(texts.select("id"), "id", MOST_UNLABELLED)), "id", "left_semi")
-    return toxicity.fit_toxicity(confirmed, unlabelled, share)
+    return toxicity.fit_toxicity(confirmed, documents.where(learned).select("text"), share)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
