@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm.textbytes import runs
+from goldleaf.llm.textbytes import give_back_memory, runs
 
 # Split pattern that the public byte-level rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -267,6 +267,7 @@ def _process_state(ranks) -> tuple[Encoder, Vocabulary]:
     key = hash(ranks.value)
     if key not in _STATE:
         _STATE.clear()
+        give_back_memory()  # what earlier stages left in this process
         vocabulary = parse_vocabulary(*ranks.value)
         _STATE[key] = Encoder(vocabulary), vocabulary
     return _STATE[key]

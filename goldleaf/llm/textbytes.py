@@ -52,6 +52,9 @@ class _PowerTable:
     """Powers of the base and its inverse, grown on demand."""
 
     def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
     def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +111,7 @@ def give_back_memory() -> None:
     Spark keeps Python workers for later stages, and what they hold on to
     would be missing there.
     """
+    _POWERS.forget()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
         trim(0)
