@@ -29,7 +29,7 @@ _NONE = np.int32(2**31 - 1)  # rank of a pair that never merges
 _EMPTY = np.uint64(2**64 - 1)
 _WIDTHS = (2, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
 _TEXTS_AT_ONCE = 256
-_MOST_PIECES = 400_000  # distinct pieces a task remembers before starting anew
+_MOST_PIECES = 300_000  # distinct pieces a task remembers before starting anew
 
 
 class PairTable:
@@ -242,6 +242,7 @@ class ByteBpe:
                 ids, counts = encoder(column[at:at + _TEXTS_AT_ONCE].to_pylist())
                 parts.append(ids)
                 lengths.append(counts)
+            give_back_memory()
             return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(lengths)), pa.int32()),
                                             pa.array(np.concatenate(parts) if parts else [], pa.int32()))
 
@@ -254,6 +255,7 @@ class ByteBpe:
         def decode(column: pa.Array) -> pa.Array:
             vocabulary = _process_state(ranks)[1]
             parts = [_decode(column[at:at + _TEXTS_AT_ONCE], vocabulary) for at in range(0, len(column), _TEXTS_AT_ONCE)]
+            give_back_memory()
             return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
         return F.arrow_udf(decode, "binary")(ids)

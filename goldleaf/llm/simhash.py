@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.llm.components import connected_components, local_roots, stored
-from goldleaf.llm.textbytes import mix
+from goldleaf.llm.textbytes import give_back_memory, mix
 
 MOST_BITS = 2  # the keys below hold for this distance
 _LENGTH = 23
@@ -185,7 +185,9 @@ def simhash_groups(documents: DataFrame, *, id_column: str = "doc_id", text_colu
     with an id and the same fingerprint, else NULL.
     """
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([text_fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
+        found = pa.array(np.array([text_fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
+        give_back_memory()
+        return found
 
     rows = stored(documents.select(F.col(id_column).cast("long").alias("id"),
                                    F.arrow_udf(fingerprint, "long")(F.col(text_column)).alias("fingerprint")), "fingerprints")
