@@ -12,8 +12,15 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def pick(rows: DataFrame, id_column: str, most: int) -> DataFrame:
-    """At most ``most`` rows, those whose ids hash lowest: the same on every run."""
-    return rows.orderBy(F.xxhash64(id_column), id_column).limit(most)
+    """At most ``most`` rows, those whose ids hash lowest: the same on every run.
+
+    ``rows`` has each id once.  Counted first, so that only ids whose hash
+    lies in the lowest share, about twice as many as needed, are sorted.
+    """
+    place = F.xxhash64(id_column)
+    share = (2 * most + 200) / max(1, rows.count())
+    low = rows.where(place < int((2 * share - 1) * 2**63)) if share < 1 else rows
+    return low.orderBy(place, id_column).limit(most)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: int, *,

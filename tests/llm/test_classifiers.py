@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from goldleaf.llm import textbytes as tb
 from goldleaf.llm.language import codewords, fit_languages, identify_languages
@@ -105,3 +106,10 @@ def test_labelled_texts_are_bounded_and_free_of_contradictions(spark):
     assert sorted(r["label"] for r in found) == [0] * 5 + [1] * 5
     assert "t1" not in {r["text"] for r in labelled_texts(texts, labels, "quality", 50).collect()}
     assert pick(texts, "doc_id", 7).collect() == pick(texts.repartition(5), "doc_id", 7).collect()
+
+
+def test_sample_of_many_rows_is_the_head_of_the_whole_order(spark):
+    rows = spark.range(20_000)
+    whole = rows.orderBy(F.xxhash64("id"), "id").limit(3).collect()
+    assert pick(rows, "id", 3).collect() == whole
+    assert pick(rows.where("id < 0"), "id", 3).collect() == []
