@@ -67,9 +67,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
     """Token ids of every document, and whether they decode to its text."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), bpe.encode(text).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (bpe.decode(F.col("ids")) == F.encode("text", "UTF-8")).alias("intact"))
+    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), bpe.round_trip(text).alias("tokens"))
+    return encoded.select("doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").alias("n_tokens"),
+                          (F.col("tokens.decoded") == F.encode("text", "UTF-8")).alias("intact"))
 
 
 STAGES = [

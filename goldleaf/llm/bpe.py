@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -237,14 +238,8 @@ class ByteBpe:
         ranks = self._ranks
 
         def encode(column: pa.Array) -> pa.Array:
-            encoder, parts, lengths = _process_state(ranks)[0], [], [np.zeros(1, np.int64)]
-            for at in range(0, len(column), _TEXTS_AT_ONCE):
-                ids, counts = encoder(column[at:at + _TEXTS_AT_ONCE].to_pylist())
-                parts.append(ids)
-                lengths.append(counts)
-            give_back_memory()
-            return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(lengths)), pa.int32()),
-                                            pa.array(np.concatenate(parts) if parts else [], pa.int32()))
+            encoder = _process_state(ranks)[0]
+            return _in_parts(column, lambda part: _encode(part, encoder), pa.list_(pa.int32()))
 
         return F.arrow_udf(encode, "array<int>")(text)
 
@@ -254,12 +249,43 @@ class ByteBpe:
 
         def decode(column: pa.Array) -> pa.Array:
             vocabulary = _process_state(ranks)[1]
-            parts = [_decode(column[at:at + _TEXTS_AT_ONCE], vocabulary) for at in range(0, len(column), _TEXTS_AT_ONCE)]
-            give_back_memory()
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+            return _in_parts(column, lambda part: _decode(part, vocabulary), pa.binary())
 
         return F.arrow_udf(decode, "binary")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Token ids (``ids``) of each whole text and the bytes that these decode to (``decoded``).
+
+        Equal to ``encode`` followed by ``decode``, but each task needs one
+        Python process with one vocabulary, and the ids travel once.
+        """
+        ranks = self._ranks
+
+        def both(column: pa.Array) -> pa.Array:
+            encoder, vocabulary = _process_state(ranks)
+
+            def convert(part: pa.Array) -> pa.Array:
+                ids = _encode(part, encoder)
+                return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], names=["ids", "decoded"])
+
+            return _in_parts(column, convert, pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.binary()}))
+
+        return F.arrow_udf(both, "ids array<int>, decoded binary")(text)
+
+
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    ids, counts = encoder(texts.to_pylist())
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _in_parts(column: pa.Array, convert: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+    """Convert a batch a few texts at a time and free what that took."""
+    parts = [convert(column[at:at + _TEXTS_AT_ONCE]) for at in range(0, len(column), _TEXTS_AT_ONCE)]
+    out = pa.concat_arrays(parts) if parts else pa.array([], kind)
+    del parts
+    give_back_memory()
+    return out
+
 
 _STATE: dict[int, tuple[Encoder, Vocabulary]] = {}
 

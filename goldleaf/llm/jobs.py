@@ -93,11 +93,11 @@ def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None
     the environment variable TOKENIZER_DIR names.
     """
     bpe = ByteBpe(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = F.col("ids")
-    encoded = table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    ids = F.col("tokens.ids")
+    encoded = table(spark, source_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("tokens"))
     return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"))
+                          F.sha2(F.col("tokens.decoded"), 256).alias("decoded_sha256"))
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,10 +28,12 @@ def test_ids_equal_the_public_encoder_and_decode_back(spark):
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.tokens, special_tokens={})
     bpe = ByteBpe(spark, RANK_FILE)
     rows = (documents(spark, texts).withColumn("ids", bpe.encode(F.col("text")))
-            .withColumn("back", bpe.decode(F.col("ids"))).orderBy("doc_id").collect())
+            .withColumn("back", bpe.decode(F.col("ids"))).withColumn("both", bpe.round_trip(F.col("text")))
+            .orderBy("doc_id").collect())
     for text, row in zip(texts, rows):
         assert row["ids"] == plain.encode_ordinary(text or "")
         assert bytes(row["back"]) == (text or "").encode()
+        assert (row["both"]["ids"], row["both"]["decoded"]) == (row["ids"], row["back"])
     nothing = spark.createDataFrame([(None,), ([],)], "ids array<int>").select(bpe.decode(F.col("ids")).alias("b")).collect()
     assert [r["b"] for r in nothing] == [None, b""]
 
