@@ -11,6 +11,7 @@ from goldleaf.plans import analytics as a
 from goldleaf.plans import estimates, history
 from goldleaf.plans import reports as r
 from goldleaf.plans import silver as silver_plans
+from goldleaf.plans.baskets import frequent_baskets as frequent_sets
 from goldleaf.settings import as_date, scratch_path
 
 
@@ -248,6 +249,11 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.products_bought_together(bronze(spark, source_dir, "crm_sales_details"))
 
 
+def frequent_baskets(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    """Sets of three or more products that at least ``min_orders`` orders share."""
+    return frequent_sets(bronze(spark, source_dir, "crm_sales_details"), min_orders)
+
+
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and revenue per year between raw, cleaned and star-schema sales."""
     return a.reconcile_sales(bronze(spark, source_dir, "crm_sales_details"), star(spark, source_dir).fact_sales)

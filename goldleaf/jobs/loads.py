@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from goldleaf.jobs.inputs import silver, star
 from goldleaf.plans.increments import apply_delivery
 from goldleaf.plans.loads import Warehouse
-from goldleaf.plans.silver import build_silver
+from goldleaf.plans.quarantine import quarantine_sales as set_aside
+from goldleaf.plans.silver import build_silver, silver_customers, silver_products
 from goldleaf.settings import as_date, scratch_path, stable_path
 from goldleaf.sources.extracts import read_bronze
 from goldleaf.sources.store import TableLoad
@@ -106,3 +107,15 @@ def refresh_increment(spark: SparkSession, source_dir: str, cutoff: dt.date | st
     after = apply_delivery(warehouse, customers.where(~early_customers), lines.where(~early_lines), reference)
     return spark.createDataFrame([(name, before[name], after[name]) for name in before],
                                  "table_name string, rows_before bigint, rows_after bigint")
+
+
+def quarantine_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Order lines that stay unusable after cleansing, with every reason.
+
+    They are written to ``quarantine`` and all others, cleansed, to
+    ``accepted`` in ``output_dir``, by default a new folder under
+    ``spark.checkpoint.dir``.
+    """
+    raw = read_bronze(spark, source_dir, ["crm_sales_details", "crm_prd_info", "crm_cust_info"])
+    return set_aside(raw["crm_sales_details"], silver_products(raw["crm_prd_info"]), silver_customers(raw["crm_cust_info"]),
+                     output_dir or scratch_path(spark, "goldleaf", "quarantine"))

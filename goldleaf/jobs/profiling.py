@@ -13,6 +13,7 @@ from goldleaf.plans import estimates as e
 from goldleaf.plans import profiling as pr
 from goldleaf.plans import quality as q
 from goldleaf.plans import silver as silver_plans
+from goldleaf.plans.matching import match_unlinked_customers as match_numbers
 from goldleaf.plans.star import customer_join
 from goldleaf.settings import as_date
 from goldleaf.sources.extracts import extract_path, read_bronze, read_extract, to_bronze
@@ -140,3 +141,11 @@ def profile_sources(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     untrimmed = pr.count_untrimmed(cust, prd).groupBy().agg(F.sum("untrimmed").cast("long").alias("result_rows"))
     return counted.select(F.col("check_name").alias("profile"), "result_rows").unionByName(
         untrimmed.select(F.lit("count_untrimmed").alias("profile"), "result_rows"))
+
+
+def match_unlinked_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """ERP customer numbers without a CRM customer, and whom each most likely means."""
+    raw = read_bronze(spark, source_dir, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    return match_numbers(silver_plans.silver_customers(raw["crm_cust_info"]), {
+        "erp_cust_az12": silver_plans.silver_demographics(raw["erp_cust_az12"], as_date(as_of)),
+        "erp_loc_a101": silver_plans.silver_locations(raw["erp_loc_a101"])})

@@ -1,4 +1,4 @@
-"""Streaming jobs over the order-line feed of a source folder.
+"""Streaming jobs over the order lines and events of a source folder.
 
 Output and checkpoint folders live under the cluster's shared
 ``spark.checkpoint.dir``, one set per source folder and library version,
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goldleaf import __version__
 from goldleaf.settings import stable_path
 from goldleaf.streaming.sales_feed import run_monthly_sales_stream, run_silver_sales_stream
+from goldleaf.streaming.sessions import run_sessions_stream
 
 
 def feed_path(source_dir: str) -> str:
@@ -37,3 +38,9 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, units and distinct buyers kept current as lines stream in."""
     home = _home(spark, source_dir, "monthly_sales")
     return run_monthly_sales_stream(spark, feed_path(source_dir), f"{home}/months", f"{home}/checkpoint")
+
+
+def event_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each user, kept current as events stream in."""
+    home = _home(spark, source_dir, f"event_sessions_{gap_minutes}")
+    return run_sessions_stream(spark, f"{source_dir.rstrip('/')}/events.parquet*", f"{home}/visits", f"{home}/checkpoint", gap_minutes)
