@@ -13,18 +13,21 @@ occurrence is found exactly, and overlapping repeats join to maximal ones.
 A corpus has as many rolling blocks as words, so they travel packed: one row
 holds many of them, and block hashes are dealt over parts of bounded size.
 What one task sees twice is settled there, which keeps the copies of a very
-frequent passage from meeting in one part.
+frequent passage from meeting in one part.  A large corpus has many parts,
+and a few texts hold little for each: there, rows travel in two steps, by
+groups of parts and then by part, so they stay well filled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +37,14 @@ from goldleaf.llm.components import stored
 # Bytes of text per part of documents and of hashes.
 PART_BYTES = 8 << 20
 
+# With more parts than this, rows go to groups of parts first.
+FEW_PARTS = 1024
+
+# Packed bytes that are dealt on from a group to its parts at once.
+_GROUP_BYTES = 8 << 20
+
+_PRIME, _FACTOR = (1 << 31) - 1, 1103515245
+
 _PACKED = "part int, settled boolean, places binary, keys binary"
 
 
@@ -98,18 +109,50 @@ class _Job:
 
     def __init__(self, window: int, parts: int) -> None:
         self.window, self.block, self.parts = window, window // 2, parts
+        self.group = 1 if parts <= FEW_PARTS else math.isqrt(parts)  # parts that share the first step
 
     def _by_hash(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(32)).astype(np.int64) % self.parts
 
     def _by_id(self, ids: np.ndarray) -> np.ndarray:
-        return ids % self.parts
+        """Part of each document; ids with a common step spread evenly too."""
+        return ids % _PRIME * _FACTOR % _PRIME % self.parts
+
+    def part_of(self, column: str) -> Column:
+        """``_by_id`` of a column."""
+        return F.pmod(F.pmod(F.pmod(column, F.lit(_PRIME)) * F.lit(_FACTOR).cast("long"), F.lit(_PRIME)), F.lit(self.parts)).cast("int")
+
+    def by_part(self, rows: DataFrame, kind: type | None = None) -> GroupedData:
+        """Packed rows grouped by part; ``kind`` is that of their keys, and None for places that go to documents."""
+        if self.group > 1:
+            rows = rows.repartition("part").sortWithinPartitions("part").mapInArrow(self._deal_on(kind), _PACKED)
+        return rows.groupBy("part")
+
+    def _deal_on(self, kind: type | None):
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                group = batch["part"].to_numpy()
+                filled = np.cumsum(pc.add(pc.binary_length(batch["places"]), pc.binary_length(batch["keys"])).to_numpy()) // _GROUP_BYTES
+                cuts = np.flatnonzero((group[1:] != group[:-1]) | (filled[1:] != filled[:-1])) + 1
+                for low, high in zip([0, *cuts], [*cuts, len(group)]):
+                    if high > low:
+                        yield from self._to_parts(int(group[low]), batch.slice(low, high - low), kind).to_batches()
+        return deal
+
+    def _to_parts(self, group: int, rows: pa.RecordBatch, kind: type | None) -> pa.Table:
+        (ids, at), (open_ids, open_at, keys) = _read_places(rows, np.uint64)
+        order, open_order = np.lexsort((at, ids)), np.lexsort((open_at, open_ids))
+        ids, at, keys = ids[order], at[order], keys[open_order]
+        # Settled places only pass through the parts of hashes, so any part of the group will do.
+        part = self._by_id(ids) if kind is None else np.minimum(group * self.group + self._by_id(ids) % self.group, self.parts - 1)
+        return _table([*_deal(part, ids, at, None, True),
+                       *_deal(self._by_hash(keys), open_ids[open_order], open_at[open_order], keys.astype(kind or np.uint64), False)])
 
     def _to_documents(self, places: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
         """Places sent back to the parts that hold their documents."""
         ids, at = map(np.concatenate, zip(*places))
         order = np.lexsort((at, ids))
-        return _table(list(_deal(self._by_id(ids[order]), ids[order], at[order], None, True)))
+        return _table(list(_deal(self._by_id(ids[order]) // self.group, ids[order], at[order], None, True)))
 
     def probe_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every rolling block of every document, once per run of texts."""
@@ -129,8 +172,9 @@ class _Job:
                 aligned = np.flatnonzero(at[order] % self.block == 0)[::-1]
                 standing[group[aligned]] = aligned
                 sent, known = np.sort(order[standing]), np.sort(order[several])
-                rows = [*_deal(self._by_hash(hashes[sent]), ids[sent], at[sent], hashes[sent].astype(np.uint32), False),
-                        *_deal(self._by_hash(hashes[known]), ids[known], at[known], None, True)]
+                keys = hashes[sent] if self.group > 1 else hashes[sent].astype(np.uint32)
+                rows = [*_deal(self._by_hash(hashes[sent]) // self.group, ids[sent], at[sent], keys, False),
+                        *_deal(self._by_hash(hashes[known]) // self.group, ids[known], at[known], None, True)]
                 yield from _table(rows).to_batches()
 
     def find_blocks(self, rows: pa.Table) -> pa.Table:
@@ -170,7 +214,7 @@ class _Job:
             by_key, heads = _least_first(hashes, own, place)
             for chosen, keys, settled in ((by_key[heads], hashes, False), (self._later(by_key, heads, own, place), None, True)):
                 chosen = chosen[np.lexsort((place[chosen], own[chosen]))]
-                rows += _deal(self._by_hash(hashes[chosen]), own[chosen], place[chosen],
+                rows += _deal(self._by_hash(hashes[chosen]) // self.group, own[chosen], place[chosen],
                               None if keys is None else keys[chosen], settled)
         return _table(rows)
 
@@ -248,15 +292,15 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, *, tidy: boo
     rows = all_rows.where("id is not null")
     if unnamed:
         rows = rows.unionAll(_numbered(all_rows.where("id is null"), 0 if last is None else last + 1))
-    dealt = rows.withColumn("part", F.pmod("id", F.lit(job.parts)).cast("int"))
+    dealt = rows.withColumn("part", job.part_of("id"))
     blocks = rows.select("id", "text").mapInArrow(job.probe_blocks, _PACKED)
-    hits = blocks.groupBy("part").applyInArrow(lambda found: job.find_blocks(found), _PACKED)
-    windows = dealt.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(
+    hits = job.by_part(blocks, np.uint32).applyInArrow(lambda found: job.find_blocks(found), _PACKED)
+    windows = dealt.groupBy("part").cogroup(job.by_part(hits)).applyInArrow(
         lambda texts, places: job.compare_windows(texts, places), _PACKED)
-    repeats = windows.groupBy("part").applyInArrow(lambda found: job.find_windows(found), _PACKED)
+    repeats = job.by_part(windows, np.uint64).applyInArrow(lambda found: job.find_windows(found), _PACKED)
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    left = dealt.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
+    left = dealt.groupBy("part").cogroup(job.by_part(repeats)).applyInArrow(
         lambda texts, places: job.remove(texts, places, tidy), schema)
     kept = [F.col("text").alias(c) if c == text_column else F.col("row").getField(c).alias(c)
             for c in documents.columns if c not in ("n_words", "n_removed")]
