@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 _ROW_BITS = 5
 _MULTIPLES = 8  # query components are quantised to -8 .. 8
 _QUERIES_AT_ONCE = 128
+_BLOCK_VALUES = 1 << 23  # most components of the rows in one block
 
 
 def _add(total: list[np.ndarray], addend: list[np.ndarray]) -> list[np.ndarray]:
@@ -128,7 +129,7 @@ def top_rows(index: BitSlices, ids: np.ndarray, queries: np.ndarray, query_ids:
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 5, *, id_column: str = "vec_id", vector_column: str = "embedding",
-          scale: int = 256, block_rows: int = 8192, block_queries: int = 32768) -> DataFrame:
+          scale: int = 256, index_rows: int = 8192, block_queries: int = 32768) -> DataFrame:
     """The ``k`` rows of highest inner product for each row that satisfies ``is_query``.
 
     Components become ``floor(scale * x)``, and products are summed exactly
@@ -138,15 +139,18 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, *, id_column: str = "vec_id"
     no part; vectors are only compared with those of their own length.
 
     Rows lie in blocks and queries meet each block once; a block gives back
-    ``k`` rows per query, so no task sees all vectors.
+    ``k`` rows per query, so no task sees all vectors.  Blocks grow with the
+    table up to a fixed size, which keeps copies of the queries few, and are
+    searched by one index of ``index_rows`` rows after another.
     """
     value = F.col(vector_column)
     rows = (vectors.where(F.col(id_column).isNotNull() & value.isNotNull())
             .where(F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
             .select(F.col(id_column).cast("long").alias("id"), is_query.alias("asks"),
                     F.transform(value, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")))
-    total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, groups = max(1, -(-total // block_rows)), max(1, -(-asking // block_queries))
+    total, asking, longest = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v"))).first()
+    indexes = max(1, min(total // (64 * index_rows), _BLOCK_VALUES // (index_rows * max(1, longest or 1))))
+    blocks, groups = max(1, -(-total // (indexes * index_rows))), max(1, -(-asking // block_queries))
     place = F.xxhash64("id")
     indexed = rows.select("id", "v", F.size("v").alias("length"), F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
                           F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
@@ -159,11 +163,16 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, *, id_column: str = "vec_id"
         if left.num_rows and right.num_rows:
             ids, matrix = _matrix(left)
             query_ids, asked = _matrix(right)
-            out = list(top_rows(BitSlices(matrix), ids, asked, query_ids, k))
+            for at in range(0, len(ids), index_rows):
+                own = slice(at, at + index_rows)
+                out += top_rows(BitSlices(matrix[own]), ids[own], asked, query_ids, k)
         counts = [len(found) for _, found, _ in out]
-        joined = [np.concatenate([o[c] for o in out]) if out else np.zeros(0, np.int64) for c in (1, 2)]
-        return pa.table({"query_id": np.repeat(np.array([o[0] for o in out], np.int64), counts),
-                         "vec_id": joined[0], "score": joined[1]})
+        found, scores = [np.concatenate([o[c] for o in out]) if out else np.zeros(0, np.int64) for c in (1, 2)]
+        asker = np.repeat(np.array([o[0] for o in out], np.int64), counts)
+        order = np.lexsort((found, -scores, asker))
+        place = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
+        best = order[place < k]
+        return pa.table({"query_id": asker[best], "vec_id": found[best], "score": scores[best]})
 
     keys = ("length", "block", "part")
     found = indexed.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")

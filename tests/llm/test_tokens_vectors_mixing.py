@@ -46,7 +46,8 @@ def test_merges_take_the_lowest_rank_from_the_left():
     assert ids.tolist() == [259, 256, 258, 97, 257, 98] and counts.tolist() == [2, 2, 0, 0, 2]
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("index_rows", [100, 3])
+def test_top_k_equals_brute_force(spark, index_rows):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.2, (700, 16))
     vectors[5], vectors[6], vectors[7] = vectors[4], vectors[4], 40 * vectors[7]
@@ -54,7 +55,7 @@ def test_top_k_equals_brute_force(spark):
     odd = [(900, None), (901, [None] * 16), (950, [float("nan")] * 16), (951, [float("inf")] * 16), (None, [1.0] * 16), (1000, [1.0, 2.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").withColumn("score", F.lit("x"))
     found: dict[int, list] = {}
-    for r in top_k(table, F.col("vec_id") % 50 == 0, 5, block_rows=100, block_queries=4).orderBy("query_id", "rank").collect():
+    for r in top_k(table, F.col("vec_id") % 50 == 0, 5, index_rows=index_rows, block_queries=4).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     whole = np.floor(256 * vectors).astype(np.int64)
     expected = {}
