@@ -60,12 +60,21 @@ def _grams(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
     return tb.bucket(grams, BITS), np.searchsorted(at, texts.offsets)
 
 
+def _mean_odds(texts: tb.Texts, classifiers: np.ndarray) -> np.ndarray:
+    """Each text's mean log odds per bit; long texts are added up piece by piece."""
+    total, count = 0.0, 0
+    for piece in tb.pieces(texts, GRAM):
+        grams, bounds = _grams(piece)
+        total, count = total + tb.text_sums(classifiers[grams], bounds), count + np.diff(bounds)
+    return total / np.maximum(count, 1)[:, None]
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         codes = batch["language"].dictionary_encode()
         names, index = codes.dictionary.to_pylist(), codes.indices.to_numpy()
-        for texts in tb.chunks(batch["text"]):
+        for texts in (piece for run in tb.chunks(batch["text"]) for piece in tb.pieces(run, GRAM)):
             grams, bounds = _grams(texts)
             language = np.repeat(index[texts.first:texts.first + len(texts)], np.diff(bounds))
             found = np.bincount((language.astype(np.int64) << BITS) + grams, minlength=len(names) << BITS)
@@ -118,9 +127,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, text_colum
     def decode(text: pa.Array) -> pa.Array:
         names, scores, unclear = [], [], []
         for texts in tb.chunks(text):
-            grams, bounds = _grams(texts)
-            count = np.maximum(np.diff(bounds), 1)[:, None]
-            margins = tb.text_sums(classifiers[grams], bounds) / count / scale
+            margins = _mean_odds(texts, classifiers) / scale
             losses = (np.logaddexp(0, -2 * margins[:, None, :] * codes) * trust).sum(axis=2)
             order = np.sort(losses, axis=1)
             nearest = np.exp(-8 * (losses - order[:, :1]))

@@ -25,6 +25,7 @@ SIZE = 64
 _ENTRIES = 4  # non-zero entries of a word's random vector
 _REACH = 2    # neighbours on each side
 _POOLED = 2 * SIZE + 2
+_AT_ONCE = 1 << 16  # words of a text whose vectors are in memory together
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,12 @@ def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words, bounds = _words(texts)
             text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
             for away in range(1, _REACH + 1):
-                near = np.flatnonzero(text_of[:-away] == text_of[away:])
-                left, right = words[near], words[near + away]
-                for word, neighbour in ((left, right), (right, left)):
-                    total += np.bincount((word[:, None] * SIZE + places[neighbour]).ravel(),
-                                         signs[neighbour].ravel(), minlength=SIZE << BITS)
+                pairs = np.flatnonzero(text_of[:-away] == text_of[away:])
+                for near in np.array_split(pairs, -(-len(pairs) // (32 * _AT_ONCE)) or 1):
+                    left, right = words[near], words[near + away]
+                    for word, neighbour in ((left, right), (right, left)):
+                        total += np.bincount((word[:, None] * SIZE + places[neighbour]).ravel(),
+                                             signs[neighbour].ravel(), minlength=SIZE << BITS)
     at = np.flatnonzero(total)
     yield pa.record_batch({"entry": pa.array(at, pa.int32()), "amount": total[at].astype(np.int64)})
 
@@ -86,14 +88,21 @@ def _pool(texts: tb.Texts, vectors: np.ndarray) -> np.ndarray:
     words, bounds = _words(texts)
     out = np.zeros((len(texts), _POOLED), np.float32)
     for k in np.flatnonzero(np.diff(bounds)):
-        own = vectors[words[bounds[k]:bounds[k + 1]]]
-        share = np.full(len(own), 1 / len(own), np.float32)
-        mean = share @ own
+        count = bounds[k + 1] - bounds[k]
+        mean, square, likeness, alike = np.zeros(SIZE, np.float32), np.zeros(SIZE, np.float32), 0.0, 0
+        for at in range(bounds[k], bounds[k + 1], _AT_ONCE):
+            # One word more, so that the last one also meets its neighbour.
+            own = vectors[words[at:min(at + _AT_ONCE + 1, bounds[k + 1])]]
+            near = np.einsum("ij,ij->i", own[1:], own[:-1])
+            likeness, alike = likeness + near.sum(), alike + (near > 0.99).sum()
+            own = own[:_AT_ONCE]
+            share = np.full(len(own), 1 / count, np.float32)
+            mean += share @ own
+            square += share @ (own * own)
         out[k, :SIZE] = mean
-        out[k, SIZE:2 * SIZE] = np.sqrt(np.maximum(share @ (own * own) - mean * mean, 0))
-        if len(own) > 1:
-            likeness = np.einsum("ij,ij->i", own[1:], own[:-1])
-            out[k, 2 * SIZE:] = likeness.mean(), (likeness > 0.99).mean()
+        out[k, SIZE:2 * SIZE] = np.sqrt(np.maximum(square - mean * mean, 0))
+        if count > 1:
+            out[k, 2 * SIZE:] = likeness / (count - 1), alike / (count - 1)
     return out
 
 

@@ -79,6 +79,16 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts] + lengths)
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of ascending spans, in stretches, so that a very long text needs little memory."""
+    if len(data) <= 2 * CHUNK_BYTES:
+        return span_hashes(data, starts, ends)
+    cuts = [*distinct(np.searchsorted(starts, np.arange(0, len(data), CHUNK_BYTES))), len(starts)]
+    return np.concatenate([np.zeros(0, np.uint64)] + [
+        span_hashes(data[starts[low]:ends[high - 1]], starts[low:high] - starts[low], ends[low:high] - starts[low])
+        for low, high in zip(cuts[:-1], cuts[1:]) if high > low])
+
+
 @dataclass
 class Texts:
     """Some texts as one byte array; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -136,6 +146,17 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
         give_back_memory()
 
 
+def pieces(texts: Texts, size: int) -> Iterator[Texts]:
+    """The texts as they are, but a very long one piece by piece; each run of
+    ``size`` bytes is in exactly one piece."""
+    if len(texts) > 1 or len(texts.data) <= 2 * CHUNK_BYTES:
+        yield texts
+        return
+    for at in range(0, len(texts.data) - size + 1, CHUNK_BYTES):
+        data = texts.data[at:at + CHUNK_BYTES + size - 1]
+        yield Texts(data, np.array([0, len(data)]), texts.first)
+
+
 def lower_ascii(texts: Texts) -> Texts:
     return Texts(_LOWER[texts.data], texts.offsets, texts.first)
 
@@ -153,7 +174,7 @@ def split_words(texts: Texts, classes: np.ndarray = BY_SPACE) -> Words:
     begins[inner] = own[inner] > 0
     stops[inner - 1] = own[inner - 1] > 0
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(starts, ends, np.searchsorted(starts, texts.offsets), span_hashes(texts.data, starts, ends))
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets), _word_hashes(texts.data, starts, ends))
 
 
 def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

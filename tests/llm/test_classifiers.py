@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from goldleaf.llm import language, quality
 from goldleaf.llm import textbytes as tb
 from goldleaf.llm.language import codewords, fit_languages, identify_languages
 from goldleaf.llm.quality import _words, fit_quality, score_quality
@@ -24,6 +25,19 @@ def spoken(rng: random.Random, language: str, words: int) -> str:
     return " ".join("".join(rng.choices(SYLLABLES[language], k=3)) for _ in range(words))
 
 
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    rng = random.Random(4)
+    text = pa.array([" ".join(spoken(rng, name, 300) for name in SYLLABLES) + " " + "x" * 900])
+    whole = next(tb.chunks(text))
+    table, vectors = np.random.default_rng(1).normal(size=(1 << language.BITS, 3)), np.random.default_rng(2).normal(size=(1 << quality.BITS, quality.SIZE))
+    before = language._mean_odds(whole, table), quality._pool(whole, vectors.astype(np.float32)), tb.split_words(whole).hashes
+    monkeypatch.setattr(tb, "CHUNK_BYTES", 250)
+    monkeypatch.setattr(quality, "_AT_ONCE", 7)
+    assert len(list(tb.pieces(whole, 3))) > 10
+    after = language._mean_odds(whole, table), quality._pool(whole, vectors.astype(np.float32)), tb.split_words(whole).hashes
+    assert np.allclose(before[0], after[0]) and np.allclose(before[1], after[1], atol=1e-4) and (before[2] == after[2]).all()
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(1)
     known = None
