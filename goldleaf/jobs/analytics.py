@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.jobs.inputs import bronze, customer_dimension, product_dimension, sales_lines, star
 from goldleaf.plans import analytics as a
-from goldleaf.plans import estimates, history
+from goldleaf.plans import estimates, forecasts, history
 from goldleaf.plans import reports as r
 from goldleaf.plans import silver as silver_plans
 from goldleaf.plans.baskets import frequent_baskets as frequent_sets
@@ -285,3 +285,14 @@ def buyers_in_any_period(spark: SparkSession, source_dir: str, summary_dir: str
     lines = silver_plans.silver_sales(bronze(spark, source_dir, "crm_sales_details"))
     estimates.daily_buyers(lines).write.mode("overwrite").parquet(path)
     return estimates.buyers_in_any_period(spark.read.parquet(path))
+
+
+def forecast_category_sales(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2024-01-01") -> DataFrame:
+    """Monthly sales per category in the year from ``cutoff`` on, forecast and actual."""
+    s = star(spark, source_dir)
+    return forecasts.forecast_category_sales(s.fact_sales, s.dim_products, as_date(cutoff))
+
+
+def predict_next_buyers(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2024-10-01") -> DataFrame:
+    """How likely each earlier buyer is to order in the three months from ``cutoff`` on."""
+    return forecasts.predict_next_buyers(silver_plans.silver_sales(bronze(spark, source_dir, "crm_sales_details")), as_date(cutoff))

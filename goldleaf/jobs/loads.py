@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.jobs.inputs import silver, star
+from goldleaf.plans.history import build_history
 from goldleaf.plans.increments import apply_delivery
 from goldleaf.plans.loads import Warehouse
 from goldleaf.plans.quarantine import quarantine_sales as set_aside
@@ -109,6 +110,12 @@ def refresh_increment(spark: SparkSession, source_dir: str, cutoff: dt.date | st
                                  "table_name string, rows_before bigint, rows_after bigint")
 
 
+def build_history_schema(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Order lines with the product version and customer record of their time, written beside both."""
+    raw = read_bronze(spark, source_dir, ["crm_sales_details", "crm_prd_info", "crm_cust_info", "erp_px_cat_g1v2"])
+    return build_history(default_warehouse(spark, source_dir, warehouse_dir), raw)
+
+
 def quarantine_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Order lines that stay unusable after cleansing, with every reason.
 
