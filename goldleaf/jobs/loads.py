@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.jobs.inputs import silver, star
+from goldleaf.plans.dashboard import publish_dashboard as write_dashboard
 from goldleaf.plans.history import build_history
 from goldleaf.plans.increments import apply_delivery
 from goldleaf.plans.loads import Warehouse
@@ -90,6 +91,12 @@ def publish_reports(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     return _report(spark, loads, "rows_written")
 
 
+def publish_dashboard(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Write every figure of the sales dashboards, all from one run, and return them."""
+    return write_dashboard(default_warehouse(spark, source_dir, warehouse_dir), silver(spark, source_dir, as_of))
+
+
 def refresh_increment(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2024-01-01",
                       warehouse_dir: str | None = None) -> DataFrame:
     """Load what was known before ``cutoff``, then merge the rest; rows per gold table before and after.
