@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,19 @@ from goldleaf.settings import scratch_path
 SMALLEST_SET = 3
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "goldleaf", "baskets")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _grown(held: DataFrame) -> DataFrame:
+    """Each order's set with one more product; ``rest`` keeps the products that sort behind it."""
+    return held.select("products", "rest", F.posexplode("rest").alias("at", "product")).select(
+        F.concat("products", F.array("product")).alias("products"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
+
+
 def frequent_baskets(raw_sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Sets of three or more products that at least ``min_orders`` orders hold completely.
 
@@ -18,22 +30,21 @@ def frequent_baskets(raw_sales: DataFrame, min_orders: int = 5) -> DataFrame:
     all of them, whatever else they hold.  Lines without an order or product
     are left out, and a product counts once per order.
 
-    Orders of fewer than three products cannot hold a set and go first; the
-    rest are stored, since the search reads them twice.  It then grows sets
-    from frequent products only, in one prefix tree per group of products.
+    Orders of fewer than three products cannot hold a set and go first.  Sets
+    then grow by one product per round, from pairs on.  Only sets that are
+    frequent grow further, since a larger set is never in more orders.
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
-    spark = raw_sales.sparkSession
     lines = raw_sales.select("sls_ord_num", "sls_prd_key").where("sls_ord_num is not null and sls_prd_key is not null")
-    orders = lines.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items")).where(F.size("items") >= SMALLEST_SET)
-    path = scratch_path(spark, "goldleaf", "baskets")
-    orders.select("items").write.parquet(path)
-    baskets = spark.read.schema("items array<string>").parquet(path)
-    held = baskets.count()
-    if held < min_orders:
-        return spark.createDataFrame([], "products array<string>, orders_together bigint")
-    # The share lies half an order below the bound, so rounding cannot move it.
-    sets = FPGrowth(minSupport=(min_orders - 0.5) / held).fit(baskets).freqItemsets
-    return sets.where(F.size("items") >= SMALLEST_SET).select(
-        F.array_sort("items").alias("products"), F.col("freq").alias("orders_together"))
+    orders = lines.groupBy("sls_ord_num").agg(F.sort_array(F.collect_set("sls_prd_key")).alias("rest")).where(F.size("rest") >= SMALLEST_SET)
+    held = _stored(_grown(orders.select(F.array().cast("array<string>").alias("products"), "rest")))
+    found, size = None, 1
+    while found is None or held.limit(1).count():
+        size += 1
+        sets = _grown(held)
+        frequent = _stored(sets.groupBy("products").agg(F.count("*").alias("orders_together")).where(F.col("orders_together") >= min_orders))
+        if size >= SMALLEST_SET:
+            found = frequent if found is None else found.unionAll(frequent)
+        held = _stored(sets.where(F.size("rest") > 0).join(frequent, "products", "left_semi"))
+    return found

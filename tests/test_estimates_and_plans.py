@@ -78,3 +78,8 @@ def test_plain_measures_number_no_dimension(spark, monkeypatch):
     monkeypatch.setattr("goldleaf.plans.star.dense_key", refuse)
     for measure in (analytics.total_sales, analytics.order_count, analytics.cumulative_sales):
         assert measure(spark, table_dir("sf0.001")).count() > 0
+
+
+def test_basket_search_stays_in_tables(spark):
+    plan = plan_of(analytics.frequent_baskets(spark, table_dir("sf0.001"), min_orders=1))
+    assert "parquet" in plan and "ExistingRDD" not in plan
