@@ -261,8 +261,7 @@ def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, units, orders and buyers per year, country and category, with all subtotals."""
-    s = star(spark, source_dir)
-    return a.sales_cube(s.fact_sales, s.dim_customers, s.dim_products)
+    return a.sales_cube(star(spark, source_dir).fact_with(["category"], ["country"]))
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

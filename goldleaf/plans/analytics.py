@@ -11,6 +11,7 @@ partial aggregation before each shuffle keeps hot keys cheap.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from goldleaf.functions import (
 )
 from goldleaf.operators import lookup_join, rank_at_most, top_k
 from goldleaf.plans.silver import silver_sales_columns
+from goldleaf.settings import scratch_path
 
 
 def _asc(*cols: str) -> list[Column]:
@@ -582,21 +584,48 @@ def reconcile_sales(raw_sales: DataFrame, f: DataFrame) -> DataFrame:
     ).orderBy(*_asc("order_year"))
 
 
-def sales_cube(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
+def _cube_counts(lines: DataFrame, levels: dict[str, str], id_column: str, name: str) -> DataFrame:
+    """Distinct ids at every level of subtotals.
+
+    The few different places where an id occurs are gathered first, so an id
+    is shuffled once and not once per level.  Ids with the same places count
+    together.
+    """
+    def cells(kept: tuple[str, ...]) -> Column:
+        return F.array_distinct(F.transform("places", lambda place: F.struct(
+            *[(place[c] if c in kept else F.lit(None).cast(lines.schema[c].dataType)).alias(c) for c in levels],
+            *[F.lit(c not in kept).alias(flag) for c, flag in levels.items()])))
+
+    subsets = [kept for size in range(len(levels) + 1) for kept in itertools.combinations(levels, size)]
+    places = lines.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.sort_array(F.collect_set(F.struct(*levels))).alias("places"))
+    alike = places.groupBy("places").agg(F.count("*").alias(name))
+    return (alike.select(F.explode(F.flatten(F.array(*map(cells, subsets)))).alias("cell"), name)
+            .groupBy("cell").agg(F.sum(name).alias(name)).select("cell.*", name))
+
+
+def sales_cube(f: DataFrame) -> DataFrame:
     """Sales, units, orders and buyers for every combination of year, country and category.
 
-    All eight levels of subtotals come from one aggregate.  Where a level
-    leaves a column out, its ``all_`` flag is true; a NULL without the flag is
-    a value of its own (undated sales, unknown customers or products).
+    Where a level of subtotals leaves a column out, its ``all_`` flag is true;
+    a NULL without the flag is a value of its own (undated sales, unknown
+    customers or products).
+
+    ``f`` holds the fact with the ``country`` and ``category`` of its lines.
+    They are stored, since sums, orders and buyers each read them.  Subtotals
+    of sums are added up from the finest ones.
     """
     levels = {"order_year": "all_years", "country": "all_countries", "category": "all_categories"}
-    countries = c.select(F.col("customer_key").alias("__ck"), "country")
-    categories = p.select(F.col("product_key").alias("__pk"), "category")
-    lines = lookup_join(f, countries, F.col("customer_key") == F.col("__ck"), lookup_rows=c.count(), keys=("customer_key", "__ck"), counted=f)
-    lines = lookup_join(lines, categories, F.col("product_key") == F.col("__pk"), lookup_rows=p.count(), keys=("product_key", "__pk"), counted=f)
-    return lines.withColumn("order_year", F.year("order_date")).cube(*levels).agg(
-        *[(F.grouping(column) == 1).alias(flag) for column, flag in levels.items()],
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"))
+    lines = f.select(F.year("order_date").alias("order_year"), "country", "category", "order_number", "customer_key", "sales_amount", "quantity")
+    path = scratch_path(f.sparkSession, "goldleaf", "cube")
+    lines.write.parquet(path)
+    lines = f.sparkSession.read.schema(lines.schema).parquet(path)
+
+    measures = ("total_sales", "total_quantity")
+    finest = lines.groupBy(*levels).agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    sums = finest.cube(*levels).agg(*[(F.grouping(column) == 1).alias(flag) for column, flag in levels.items()],
+                                    *[F.sum(m).cast("long").alias(m) for m in measures])
+    cells = (sums.unionByName(_cube_counts(lines, levels, "order_number", "total_orders"), allowMissingColumns=True)
+             .unionByName(_cube_counts(lines, levels, "customer_key", "total_customers"), allowMissingColumns=True))
+    return cells.groupBy(*levels, *levels.values()).agg(
+        *[F.sum(m).alias(m) for m in measures],
+        *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("total_orders", "total_customers")])

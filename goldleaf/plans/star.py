@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -113,7 +114,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
     return Numbered(numbered.frame.select(*PRODUCT_COLUMNS), numbered.rows)
 
 
-def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> DataFrame:
+def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
+               product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
     """Every cleansed order line with the surrogate keys of its product and customer.
 
     A line takes the *current* version of its product whatever its date.
@@ -122,9 +124,11 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> Dat
     line once per matching dimension row.  Each dimension is broadcast only
     when its exact row count shows it is small; otherwise the lines of hot
     products or customers are salted, so no single task receives them all.
+    Dimension columns that are asked for come along with the keys, so that
+    lines need not meet the dimensions a second time.
     """
-    product_keys = products.frame.select("product_key", F.col("product_number").alias("__pn"))
-    customer_keys = customers.frame.select("customer_key", F.col("customer_id").alias("__cid"))
+    product_keys = products.frame.select("product_key", F.col("product_number").alias("__pn"), *product_columns)
+    customer_keys = customers.frame.select("customer_key", F.col("customer_id").alias("__cid"), *customer_columns)
     with_product = lookup_join(sales, product_keys, F.col("sls_prd_key") == F.col("__pn"), "left",
                                lookup_rows=products.rows, keys=("sls_prd_key", "__pn"), counted=sales)
     with_both = lookup_join(with_product, customer_keys, F.col("sls_cust_id") == F.col("__cid"), "left",
@@ -139,6 +143,7 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> Dat
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *product_columns, *customer_columns,
     )
 
 
@@ -165,6 +170,7 @@ class StarSchema:
     customers: Numbered
     products: Numbered
     fact: DataFrame
+    lines: DataFrame  # the cleansed order lines that the fact links
 
     @property
     def dim_customers(self) -> DataFrame:
@@ -178,6 +184,10 @@ class StarSchema:
     def fact_sales(self) -> DataFrame:
         return self.fact
 
+    def fact_with(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
+        """The fact with some columns of its products and customers."""
+        return fact_sales(self.lines, self.products, self.customers, product_columns, customer_columns)
+
 
 def build_star(silver: dict[str, DataFrame], as_written: bool = False) -> StarSchema:
     """Both dimensions and the fact from the silver tables."""
@@ -185,4 +195,4 @@ def build_star(silver: dict[str, DataFrame], as_written: bool = False) -> StarSc
                               as_written)
     products = dim_products(silver["silver_products"], silver["silver_categories"])
     fact = fact_sales(silver["silver_sales"], products, customers)
-    return StarSchema(customers, products, fact)
+    return StarSchema(customers, products, fact, silver["silver_sales"])

@@ -83,3 +83,8 @@ def test_plain_measures_number_no_dimension(spark, monkeypatch):
 def test_basket_search_stays_in_tables(spark):
     plan = plan_of(analytics.frequent_baskets(spark, table_dir("sf0.001"), min_orders=1))
     assert "parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_cube_lines_are_not_copied_per_level(spark):
+    plan = plan_of(analytics.sales_cube(spark, table_dir("sf0.001")))
+    assert "Expand" in plan and "order_number" not in "".join(line for line in plan.splitlines() if "Expand" in line)
