@@ -10,7 +10,9 @@ but certain that each pair that is alike enough meets in one of them.
 Tokens only suggest links: each is confirmed on the full sets.  The trees are
 compared in rounds.  What earlier rounds have joined needs no further
 comparison, so each round looks only for partners that are still apart, and
-the copies of one text never become all their pairs.
+the copies of one text never become all their pairs.  The rounds begin with
+the likeliest few partners of each set; a last one compares all others that
+are still apart.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from goldleaf.llm.components import connected_components, stored
 
 TOKENS = 128
 TREES = 12
-PARTNERS = (2, 8, 8, 8)  # that a set gets in a node in each round; a round has a quarter of the trees
+PARTNERS = (2, 8, 8, 8)  # that a set gets first in a node in each round; a round has a quarter of the trees
 FIRST_LEVELS = 2  # every tree branches so often before nodes are counted
 MOST_LEVELS = 4  # a pair at the limit of 0.8 stays together in more than half of the trees
 MOST_IN_NODE = 256
+MOST_HELD = 1 << 20  # partners that are passed on at once
 BLOCK_BYTES = 16 << 20  # of full sets that are held at once
 
 _FACTORS = np.random.default_rng(12).integers(0, 1 << 63, TOKENS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,8 +167,10 @@ def _alike(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     return agreed
 
 
-def _partners(members: DataFrame, most: int, similarity: float, shared: bool = False) -> DataFrame:
-    """The members that may have partners in other components, with up to ``most`` of these.
+def _partners(members: DataFrame, most: int | None, similarity: float, shared: bool = False) -> DataFrame:
+    """The members that may have partners in other components, with up to ``most`` of these (None: all).
+
+    ``more`` tells that a member has others besides.
 
     Of two components, only the members of the one that is smaller in a node
     look for partners, the likeliest first.  Of equally likely ones, each node
@@ -177,10 +182,14 @@ def _partners(members: DataFrame, most: int, similarity: float, shared: bool = F
     spread = (TOKENS * agree * (1 - agree)) ** 0.5
     least, certain = int(TOKENS * agree - 3.5 * spread), int(TOKENS * agree + spread)
 
-    def compare(path: np.ndarray, node: np.ndarray, component: np.ndarray, sketch: pa.Array) -> pa.RecordBatch:
+    def compare(path: np.ndarray, node: np.ndarray, component: np.ndarray, sketch: pa.Array) -> Iterator[pa.RecordBatch]:
+        def batch() -> pa.RecordBatch:
+            return pa.record_batch({"path": path[rows], "node": node[rows], "sketch": sketch.take(pa.array(rows, pa.int64())),
+                                    "partners": pa.array(partners, pa.list_(pa.int64())), "more": pa.array(more, pa.bool_())})
+
         bounds = np.append(np.flatnonzero(np.append(True, path[1:] != path[:-1])), len(path))
         several = np.flatnonzero(np.diff(bounds) > 1)
-        rows, partners = [], []
+        rows, partners, more = [], [], []
         sketches = _rows_of(sketch, np.uint64)
         for low, high in zip(bounds[several].tolist(), bounds[several + 1].tolist()):
             _, own, sizes = np.unique(component[low:high], return_inverse=True, return_counts=True)
@@ -197,8 +206,11 @@ def _partners(members: DataFrame, most: int, similarity: float, shared: bool = F
                     doubt = (certain - np.minimum(agreed[k, found], certain).astype(np.int64)) // 4
                     order = others if shared else tb.mix((others ^ node[at_k] ^ path[at_k]).view(np.uint64))
                     partners.append(others[np.lexsort((order, doubt))[:most]])
-        return pa.record_batch({"path": path[rows], "node": node[rows], "sketch": sketch.take(pa.array(rows, pa.int64())),
-                                "partners": pa.array(partners, pa.list_(pa.int64()))})
+                    more.append(len(partners[-1]) < len(others))
+                if sum(map(len, partners)) > MOST_HELD:
+                    yield batch()
+                    rows, partners, more = [], [], []
+        yield batch()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Nodes from rows sorted by path; a node may span batches."""
@@ -209,19 +221,19 @@ def _partners(members: DataFrame, most: int, similarity: float, shared: bool = F
             path = batch["path"].to_numpy()
             last = int(np.searchsorted(path, path[-1]))
             if last or (waiting and waiting[-1]["path"][-1].as_py() != path[0]):
-                yield compared([*waiting, batch.slice(0, last)])
+                yield from compared([*waiting, batch.slice(0, last)])
                 waiting = []
             waiting.append(batch.slice(last))
         if waiting:
-            yield compared(waiting)
+            yield from compared(waiting)
 
-    def compared(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def compared(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).combine_chunks()
         columns = [rows[c].to_numpy() for c in ("path", "node", "component")]
         return compare(*columns, pa.concat_arrays(rows["sketch"].chunks))
 
     return (members.select("path", "node", "component", "sketch").repartition("path").sortWithinPartitions("path")
-            .mapInArrow(scan, "path long, node long, sketch binary, partners array<long>"))
+            .mapInArrow(scan, "path long, node long, sketch binary, partners array<long>, more boolean"))
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -304,11 +316,25 @@ def similar_texts(documents: DataFrame, *, similarity: float = 0.8, shingle: int
 
     small, crowded = _nodes(sets, similarity)
     alone = small.unionAll(_dealt(crowded.where(F.col("path").bitwiseAND(3) == 0))).withColumn("component", F.col("node"))
-    likely = stored(_partners(alone, 0, similarity).drop("partners"), "likely")
+    likely = stored(_partners(alone, 0, similarity).drop("partners", "more"), "likely")
     wanted = (sets.join(likely.select("node").unionAll(crowded.select("node")).distinct(), "node")
               .select("node", F.col("first.id").alias("first_id"), F.col("first.mark").alias("first_mark")))
     full_sets = _full_sets(texts, wanted, shingle)
-    links = None
+    links, unfinished = None, []
+
+    def confirmed(members: DataFrame, most: int | None, shared: bool = False) -> tuple[DataFrame, DataFrame]:
+        """New links, and the paths on which a set has more partners than were compared."""
+        asking = stored(_partners(members, most, similarity, shared).where("size(partners) > 0").groupBy("node")
+                        .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"),
+                             F.collect_set(F.when(F.col("more"), F.col("path"))).alias("paths")), "asking")
+        return (stored(_confirmed(asking.drop("paths"), full_sets, similarity), "links"),
+                asking.select(F.explode("paths").alias("path")).distinct())
+
+    def joined_with(new: DataFrame) -> DataFrame:
+        """What is joined already is a star around its component."""
+        return connected_components(new.unionAll(
+            components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
     for k, most in enumerate(PARTNERS):
         own_trees = F.col("path").bitwiseAND(3) == k
         members = likely.where(own_trees)
@@ -317,16 +343,23 @@ def similar_texts(documents: DataFrame, *, similarity: float = 0.8, shingle: int
         else:
             members = _labelled(members, components)
             members = members.unionByName(_dealt_by_component(stored(_labelled(crowded.where(own_trees), components), "labelled")))
-        asking = (_partners(members, most, similarity, shared=k == 0).where("size(partners) > 0").groupBy("node")
-                  .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")))
-        new = stored(_confirmed(stored(asking, "asking"), full_sets, similarity), "links")
+        new, more = confirmed(members, most, shared=k == 0)
+        unfinished.append(members.join(more, "path", "left_semi").select("path", "node", "sketch"))
         if links is None:
-            links = new
-        elif new.limit(1).count():  # what is joined already is a star around its component
-            links = new.unionAll(components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")))
-        else:
-            continue
-        components = connected_components(links)
+            links, components = new, connected_components(new)
+        elif new.limit(1).count():
+            components = joined_with(new)
+
+    # Partners beyond the first few are left only where these did not join a node's sets.
+    crowded = stored(_labelled(crowded.where(F.col("path").bitwiseAND(3) == 0), components), "labelled")
+    rest = _dealt_by_component(crowded).drop("component")
+    for members in unfinished:
+        rest = rest.unionByName(members)
+    rest = _labelled(rest, components)
+    apart = rest.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    new, _ = confirmed(rest.join(stored(apart.select("path"), "apart"), "path", "left_semi"), None)
+    if new.limit(1).count():
+        components = joined_with(new)
 
     joined = sets.join(components, "node", "left").select("n", "low", "high", "id", F.coalesce("component", "node").alias("component"))
     least = joined.groupBy("component").agg(F.min("id").alias("least"))

@@ -259,6 +259,15 @@ def test_similar_texts_in_crowded_nodes_equal_brute_force(spark, monkeypatch):
     assert [found[k] for k in range(len(texts))] == similar_groups(texts)
 
 
+def test_similar_texts_compares_partners_beyond_the_first(spark, monkeypatch):
+    monkeypatch.setattr(paths, "PARTNERS", (1, 1, 1, 1))
+    rng = random.Random(10)
+    base = sentence(rng, 150)
+    texts = [edited(rng, base, rng.choice([0.05, 0.06, 0.07])) for _ in range(120)]
+    found = {r["id"]: r["component"] for r in similar_texts(documents(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == similar_groups(texts)
+
+
 def test_similar_texts_of_odd_tables(spark):
     rows = [(None, "one two three"), (4, "ONE two three"), (4, "one two three"), (3, None), (None, " "), (5, "one"), (6, "ONE")]
     found = sorted((r["id"] or 0, r["n_shingles"], r["component"] or 0) for r in similar_texts(documents(spark, rows)).collect())
