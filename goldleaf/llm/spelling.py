@@ -25,7 +25,8 @@ _WORD = re.compile(f"[{LETTERS}]+")
 _GAP = re.compile(f"[^{LETTERS}]")
 _END = "$"  # never part of a word
 _SLICE = 1 << 20
-_MOST_COUNTED = 200_000
+_MOST_COUNTED = 50_000
+_COUNTED = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
 
 
 def _slices(text: str) -> Iterator[str]:
@@ -40,23 +41,25 @@ def _slices(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and how often they occur; a word may come several times."""
+def _count(texts: pa.Array) -> pa.Array:
+    """Words and how often they occur; those of several texts stand together in the row of the last one."""
+    ends, words, numbers = [0], [], []
     counts: Counter[str] = Counter()
-
-    def counted() -> pa.RecordBatch:
-        batch = pa.record_batch({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
-        counts.clear()
-        return batch
-
-    for batch in batches:
-        for text in batch["text"]:
-            for part in _slices(text.as_py() or ""):
-                # Bytes lower-case A-Z alone.
-                counts.update(_WORD.findall(part.encode().lower().decode()))
-            if len(counts) > _MOST_COUNTED:
-                yield counted()
-    yield counted()
+    written = 0
+    for at, text in enumerate(texts, 1):
+        for part in _slices(text.as_py() or ""):
+            # Bytes lower-case A-Z alone.
+            counts.update(_WORD.findall(part.encode().lower().decode()))
+        if len(counts) > _MOST_COUNTED or at == len(texts):
+            words.append(pa.array(counts.keys(), pa.string()))
+            numbers.append(pa.array(counts.values(), pa.int64()))
+            written += len(counts)
+            counts.clear()
+        ends.append(written)
+    if not words:
+        return pa.array([], _COUNTED)
+    return pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.concat_arrays(words), pa.concat_arrays(numbers)], ["word", "n"]))
 
 
 def vocabulary(documents: DataFrame, *, text_column: str = "text", shortest: int = 5, rarest: int = 3) -> DataFrame:
@@ -64,8 +67,15 @@ def vocabulary(documents: DataFrame, *, text_column: str = "text", shortest: int
 
     Letters are A-Z, a-z and U+00C0 to U+00FF.  Words of fewer than
     ``shortest`` letters or ``rarest`` occurrences are left out.
+
+    Words are counted by a function of the text column, so texts that another
+    Arrow function makes are counted in its Python process, without a second
+    one that holds them again.  A row's counts depend on the rows beside it,
+    so Spark must neither repeat the function nor drop rows before it.
     """
-    return (documents.select(F.col(text_column).cast("string").alias("text")).mapInArrow(_count, "word string, n long")
+    count = F.arrow_udf(_count, "array<struct<word:string,n:long>>").asNondeterministic()
+    counted = count(F.col(text_column).cast("string"))
+    return (documents.select(counted.alias("counted")).select(F.inline("counted"))
             .where(F.length("word") >= shortest).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest))
 
 

@@ -6,12 +6,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.llm import jobs
 from goldleaf.llm.periods import collapse_runs, periodic_runs
-from goldleaf.llm.spelling import near_words, spelling_variants
+from goldleaf.llm.spelling import near_words, spelling_variants, vocabulary
 from tests.llm.made_up import documents, odd_texts, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,3 +120,12 @@ def test_variants_equal_brute_force(spark):
     assert found == sorted((w, form.get(w), root(w), n[w], len(near[w]), n.get(form.get(w))) for w in n)
     assert len(form) > 5
     assert spelling_variants(documents(spark, [None, ""])).count() == 0
+
+
+def test_texts_made_by_an_arrow_function_are_counted_where_they_are_made(spark):
+    doubled = F.arrow_udf(lambda column: pc.binary_join_element_wise(column, column, " "), "string")
+    texts = documents(spark, ["Lemon lemon", None, "melon", ""]).withColumn("text", doubled("text"))
+    words = vocabulary(texts, rarest=1)
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "MapInArrow" not in plan
+    assert sorted(map(tuple, words.collect())) == [("lemon", 4), ("melon", 2)]
