@@ -10,9 +10,10 @@ but certain that each pair that is alike enough meets in one of them.
 Tokens only suggest links: each is confirmed on the full sets.  The trees are
 compared in rounds.  What earlier rounds have joined needs no further
 comparison, so each round looks only for partners that are still apart, and
-the copies of one text never become all their pairs.  The rounds begin with
-the likeliest few partners of each set; a last one compares all others that
-are still apart.
+the copies of one text never become all their pairs.  A quarter of the trees
+joins most families by the likeliest few partners of each set; the other trees
+add what these missed, and a last round compares all others that are still
+apart.  Joining takes many small jobs, so there are no more rounds than that.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from goldleaf.llm.components import connected_components, stored
 
 TOKENS = 128
 TREES = 12
-PARTNERS = (2, 8, 8, 8)  # that a set gets first in a node in each round; a round has a quarter of the trees
+PARTNERS = (2, 8)  # that a set gets first in a node, in the first quarter of the trees and in the others
 FIRST_LEVELS = 2  # every tree branches so often before nodes are counted
 MOST_LEVELS = 4  # a pair at the limit of 0.8 stays together in more than half of the trees
 MOST_IN_NODE = 256
@@ -38,7 +39,7 @@ BLOCK_BYTES = 16 << 20  # of full sets that are held at once
 
 _FACTORS = np.random.default_rng(12).integers(0, 1 << 63, TOKENS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW_BITS = np.uint64(0x1111111111111111)
-_ROUND = np.uint64(3)  # the bits of a path that say which round its tree belongs to
+_ROUND = np.uint64(3)  # the bits of a path that say which quarter of the trees it belongs to
 
 
 def _shingle_sets(texts: tb.Texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -336,7 +337,7 @@ def similar_texts(documents: DataFrame, *, similarity: float = 0.8, shingle: int
             components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     for k, most in enumerate(PARTNERS):
-        own_trees = F.col("path").bitwiseAND(3) == k
+        own_trees = (F.col("path").bitwiseAND(3) == 0) == (k == 0)
         members = likely.where(own_trees)
         if links is None:
             members = members.withColumn("component", F.col("node"))

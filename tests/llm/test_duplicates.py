@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from goldleaf.llm import paths, substrings
-from goldleaf.llm.components import connected_components
+from goldleaf.llm.components import connected_components, stored
 from goldleaf.llm.order_minhash import compare_fingerprints, likeness, order_minhash
 from goldleaf.llm.paths import similar_texts
 from goldleaf.llm.simhash import _link_groups, near_codewords, simhash_groups
@@ -273,3 +273,13 @@ def test_similar_texts_of_odd_tables(spark):
     found = sorted((r["id"] or 0, r["n_shingles"], r["component"] or 0) for r in similar_texts(documents(spark, rows)).collect())
     assert found == [(0, 0, 0), (0, 2, 4), (3, 0, 3), (4, 2, 4), (4, 2, 4), (5, 1, 5), (6, 1, 5)]
     assert similar_texts(documents(spark, [])).count() == 0
+
+
+def test_similar_texts_asks_for_partners_three_times(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(paths, "stored", lambda df, name: written.append(name) or stored(df, name))
+    rng = random.Random(14)
+    base = sentence(rng, 60).split()
+    texts = [" ".join(base[:k] + [f"own{k}"] + base[k + 1:]) for k in range(40)]
+    assert {r["component"] for r in similar_texts(documents(spark, texts)).collect()} == {0}
+    assert written.count("asking") == 3
