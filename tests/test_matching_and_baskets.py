@@ -13,7 +13,7 @@ import pytest
 
 from goldleaf.plans.baskets import frequent_baskets
 from goldleaf.plans.matching import match_unlinked_customers
-from goldleaf.plans.quarantine import quarantine_sales
+from goldleaf.plans.quarantine import quarantine_sales, with_problems
 from goldleaf.streaming.sessions import run_sessions_stream
 from tests.conftest import as_bag
 
@@ -88,6 +88,14 @@ def test_each_line_is_either_quarantined_or_accepted(spark, tmp_path):
         ("SO1", dt.date(2024, 1, 5), 10)] * 2 + [("SO5", dt.date(2024, 1, 5), 10)]
 
 
+def test_lines_are_not_shuffled_to_meet_many_customers(spark):
+    lines = spark.createDataFrame([("P1", 1), ("P1", -1), ("P1", None)], "sls_prd_key string, sls_cust_id int").selectExpr(
+        "*", *[f"20240105 as {c}" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")], "2 as sls_sales", "1 as sls_quantity", "2 as sls_price")
+    marked = with_problems(lines, spark.createDataFrame([("P1",)], "prd_key string"), spark.range(3_000_000).withColumnRenamed("id", "cst_id"))
+    assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert {r["sls_cust_id"]: r["problems"] for r in marked.collect()} == {1: [], -1: ["unknown customer"], None: ["unknown customer"]}
+
+
 def test_late_events_join_and_merge_visits(spark, tmp_path):
     start = dt.datetime(2024, 3, 1, 12)
     minute = dt.timedelta(minutes=1)
