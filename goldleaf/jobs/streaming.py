@@ -36,8 +36,8 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, units and distinct buyers kept current as lines stream in."""
-    home = _home(spark, source_dir, "monthly_sales")
-    return run_monthly_sales_stream(spark, feed_path(source_dir), f"{home}/months", f"{home}/checkpoint")
+    home = _home(spark, source_dir, "monthly_buyers")
+    return run_monthly_sales_stream(spark, feed_path(source_dir), f"{home}/sums", f"{home}/checkpoint")
 
 
 def event_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
