@@ -1,7 +1,7 @@
 """Cheap estimates for very large sales histories: distinct customers and order values.
 
 HyperLogLog++ sketches are merged across partitions, so each estimate
-costs a fixed few kilobytes of state per group however many lines or
+costs at most a few kilobytes of state per group however many lines or
 customers it covers.  A relative standard deviation of 1% keeps the
 estimates well inside a 5% error.
 """
@@ -9,6 +9,7 @@ estimates well inside a 5% error.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +35,14 @@ def approx_monthly_buyers(sales: DataFrame, rsd: float = SKETCH_RSD) -> DataFram
 
 
 def approx_product_reach(raw_sales: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct buyers per product number sold."""
-    return raw_sales.groupBy("sls_prd_key").agg(
-        F.approx_count_distinct("sls_cust_id", rsd).cast("double").alias("approx_customers"))
+    """Estimated distinct buyers per product number sold.
+
+    Most products have few buyers, so their sketches grow with the buyers
+    seen: there may be as many as products, in every task.
+    """
+    size = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg("sls_cust_id", F.lit(size))
+    return raw_sales.groupBy("sls_prd_key").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers"))
 
 
 def daily_buyers(sales: DataFrame) -> DataFrame:

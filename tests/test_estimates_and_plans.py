@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.jobs import analytics, layers, profiling, quality
+from goldleaf.plans import estimates
 from goldleaf.plans.silver import silver_sales
 from goldleaf.sources.extracts import read_bronze
 from tests.conftest import table_dir
@@ -37,6 +38,13 @@ def test_product_reach_estimates_within_five_percent(spark):
     assert all(abs(estimated[k] - exact[k]) <= 0.05 * max(exact[k], 1) for k in exact)
 
 
+def test_product_reach_keeps_small_sketches_for_few_buyers(spark):
+    lines = spark.range(3000).selectExpr("concat('p', id % 1000) as sls_prd_key", "if(id % 1000 = 0, null, id) as sls_cust_id")
+    reach = estimates.approx_product_reach(lines)
+    assert {r[0]: r[1] for r in reach.collect()} == {f"p{i}": 3.0 if i else 0.0 for i in range(1000)}
+    assert "approx_count_distinct" not in plan_of(reach)  # its sketches have their full size from the first buyer on
+
+
 @pytest.mark.parametrize("job", [
     analytics.report_customers, analytics.report_products, analytics.key_metrics,
     quality.run_silver_checks, profiling.profile_sources, layers.fact_sales,
