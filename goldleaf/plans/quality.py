@@ -136,23 +136,32 @@ def check_product_key(p: DataFrame) -> DataFrame:
     return repeated_keys(p, "product_key", "duplicate_count", include_null=False)
 
 
+def _without_row(f: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """``f`` with a flag on the rows whose ``key`` is missing or finds no dimension row.
+
+    Only the different keys of the facts meet the dimension, and facts only
+    meet the keys that failed, if there are any.
+    """
+    known = dimension.select(key)
+    unknown = f.select(key).where(F.col(key).isNotNull()).distinct().join(known, key, "left_anti").withColumnRenamed(key, "__unknown")
+    flag, found = f"__no_{key}", unknown.count()
+    if not found:
+        return f.withColumn(flag, F.col(key).isNull())
+    flagged = lookup_join(f, unknown, F.col(key) == F.col("__unknown"), "left", lookup_rows=found, keys=(key, "__unknown"), counted=f)
+    return flagged.withColumn(flag, F.col(key).isNull() | F.col("__unknown").isNotNull()).drop("__unknown")
+
+
 def check_orphans(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
     """Facts whose customer or product key finds no dimension row.
 
-    The fact first meets only the key columns of each dimension, carrying a
-    match flag; each dimension is broadcast when its counted size allows,
-    and otherwise hot keys are salted and facts without a key spread over all
-    tasks.  The orphans are then given the attributes of whichever dimension
-    they do match, in the same way.
+    The orphans are then given the attributes of whichever dimension they do
+    match: each dimension is broadcast when its counted size allows, and
+    otherwise hot keys are salted and facts without a key spread over all
+    tasks.
     """
     customers, products = c.count(), p.count()
-    customer_keys = c.select(F.col("customer_key").alias("__ck"), F.lit(True).alias("__has_c"))
-    product_keys = p.select(F.col("product_key").alias("__pk"), F.lit(True).alias("__has_p"))
-    flagged = lookup_join(f, customer_keys, F.col("customer_key") == F.col("__ck"), "left",
-                          lookup_rows=customers, keys=("customer_key", "__ck"), counted=f)
-    flagged = lookup_join(flagged, product_keys, F.col("product_key") == F.col("__pk"), "left",
-                          lookup_rows=products, keys=("product_key", "__pk"), counted=f)
-    orphans = flagged.where(F.col("__has_c").isNull() | F.col("__has_p").isNull()).select(*f.columns)
+    flagged = _without_row(_without_row(f, c, "customer_key"), p, "product_key")
+    orphans = flagged.where("__no_customer_key or __no_product_key").select(*f.columns)
     fact_cols = list(f.columns)
     customer_cols = [x for x in c.columns if x != "customer_key"]
     product_cols = [x for x in p.columns if x != "product_key"]

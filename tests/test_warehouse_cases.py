@@ -10,10 +10,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from goldleaf.plans import analytics, reports
+from goldleaf.plans import analytics, quality, reports
 from goldleaf.plans.silver import silver_products, silver_sales
 from goldleaf.plans.star import dim_products, fact_sales
-from goldleaf.operators import Numbered
+from goldleaf.operators import Numbered, lookup_join
+from tests.conftest import as_bag
 
 D = dt.date
 FACT_SCHEMA = ("order_number string, product_key long, customer_key long, order_date date, shipping_date date, "
@@ -186,3 +187,19 @@ def test_gender_fallback_as_originally_written(spark):
 
     df = spark.createDataFrame([("N/A", "Female"), ("Male", "Female")], "p string, f string")
     assert [r[0] for r in df.select(prefer_source("p", "f", as_written=True)).collect()] == ["N/A", "Male"]
+
+
+def test_facts_without_a_dimension_row_are_listed(spark, monkeypatch):
+    fact = spark.createDataFrame([("a", 1, 1), ("b", 2, 9), ("b", 2, 9), ("c", 8, 1), ("d", None, 1), ("e", 8, None)],
+                                 "order_number string, product_key long, customer_key long")
+    people = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "customer_key long, first_name string")
+    goods = spark.createDataFrame([(1, "tent"), (2, "rope")], "product_key long, product_name string")
+    found = quality.check_orphans(fact, people, goods)
+    assert as_bag(found.collect()) == as_bag([
+        ("b", 2, 9, None, "rope"), ("b", 2, 9, None, "rope"), ("c", 8, 1, "Ann", None), ("d", None, 1, "Ann", None),
+        ("e", 8, None, None, None)])
+
+    joined = []
+    monkeypatch.setattr(quality, "lookup_join", lambda left, *args, **kwargs: joined.append(left) or lookup_join(left, *args, **kwargs))
+    assert quality.check_orphans(fact.where("order_number = 'a'"), people, goods).count() == 0
+    assert len(joined) == 2  # only the orphans meet the dimensions, not every fact
