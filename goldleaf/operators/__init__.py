@@ -8,7 +8,7 @@ from goldleaf.operators.checks import (
     untrimmed_rows,
 )
 from goldleaf.operators.dedupe import keep_latest
-from goldleaf.operators.joins import lookup_join
+from goldleaf.operators.joins import is_small, lookup_join
 from goldleaf.operators.numbering import Numbered, dense_key
 from goldleaf.operators.ranking import rank_at_most, top_k
 from goldleaf.operators.validity import rebuilt_end
@@ -18,6 +18,7 @@ __all__ = [
     "count_untrimmed",
     "dense_key",
     "distinct_values",
+    "is_small",
     "keep_latest",
     "long_values",
     "lookup_join",

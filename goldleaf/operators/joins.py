@@ -44,6 +44,11 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * (16 + sum(_value_bytes(f.dataType) for f in df.schema.fields))
 
 
+def is_small(lookup: DataFrame, rows: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a lookup of ``rows`` rows is shipped whole to every executor."""
+    return estimated_bytes(lookup, rows) <= limit_bytes
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE,
              seed: int = 17) -> list:
     """Keys holding more than ``share`` of a sample of ``df``'s rows.
@@ -87,7 +92,7 @@ def lookup_join(
     match nothing and are spread over all tasks.  ``counted`` holds the rows
     that hot keys are looked for in, if those of ``left`` are costly to make.
     """
-    if lookup_rows is not None and estimated_bytes(lookup, lookup_rows) <= limit_bytes:
+    if lookup_rows is not None and is_small(lookup, lookup_rows, limit_bytes):
         return left.join(F.broadcast(lookup), on, how)
     if keys is None or not isinstance(on, Column):
         return left.join(lookup, on, how)

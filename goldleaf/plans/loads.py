@@ -20,7 +20,7 @@ from goldleaf import __version__
 from goldleaf.operators import Numbered
 from goldleaf.plans.reports import report_customers, report_products
 from goldleaf.plans.silver import build_silver
-from goldleaf.plans.star import dim_customers, dim_products, fact_sales
+from goldleaf.plans.star import dim_customers, dim_products, fact_sales, linked_in_place
 from goldleaf.sources.extracts import extract_path, files_state, read_extract, to_bronze
 from goldleaf.sources.schemas import GOLD_TABLES, RAW_SCHEMAS, SILVER_SOURCES
 from goldleaf.sources.store import LayerStore, TableLoad, new_run_id, run_load_time
@@ -54,13 +54,13 @@ class Warehouse:
 
     def _write(self, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
                source: str | None, finished: dict[tuple[str, str], int],
-               partition_by: dict | None = None) -> TableLoad:
+               partition_by: dict | None = None, gather: bool = True) -> TableLoad:
         if (layer, name) in finished:
             return TableLoad(layer, name, finished[(layer, name)], 0.0)
         earlier, done = self._continued.get(run_id, ("", {}))
         if (layer, name) in done:
             return self.store.write_table(run_id, layer, name, lambda: self.table(layer, name, earlier), source, partition_by)
-        return self.store.write_table(run_id, layer, name, build, source, partition_by)
+        return self.store.write_table(run_id, layer, name, build, source, partition_by, gather)
 
     def _write_all(self, run_id: str, layer: str, builds: dict[str, Callable[[], DataFrame]],
                    source: str | None, finished: dict[tuple[str, str], int]) -> list[TableLoad]:
@@ -160,7 +160,8 @@ class Warehouse:
             staged_customers = Numbered(self.table("gold", "dim_customers", run_id), customers.rows_written)
             staged_products = Numbered(self.table("gold", "dim_products", run_id), products.rows_written)
             fact = self._write(run_id, "gold", "fact_sales", lambda: fact_sales(
-                silver["silver_sales"], staged_products, staged_customers), source, finished, fact_partitions())
+                silver["silver_sales"], staged_products, staged_customers), source, finished, fact_partitions(),
+                gather=linked_in_place(staged_customers))
         if commit:
             self.store.commit(run_id, ["gold"])
         return [customers, products, fact]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import prefer_source
-from goldleaf.operators import Numbered, dense_key, lookup_join
+from goldleaf.operators import Numbered, dense_key, is_small, lookup_join
 
 # Ordering that numbers the customer dimension.
 CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
@@ -147,6 +147,11 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
     )
 
 
+def linked_in_place(customers: Numbered) -> bool:
+    """Whether linking leaves the order lines where they were read, as few customers make it."""
+    return is_small(customers.frame.select("customer_key", "customer_id"), customers.rows)
+
+
 def linked_sales(silver: dict[str, DataFrame]) -> DataFrame:
     """The sales fact without its keys, for measures that use none.
 

@@ -203,7 +203,8 @@ class LayerStore:
     # ------------------------------------------------------------ tables
 
     def write_table(self, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
-                    source: str | None = None, partition_by: dict[str, Column] | None = None) -> TableLoad:
+                    source: str | None = None, partition_by: dict[str, Column] | None = None,
+                    gather: bool = True) -> TableLoad:
         """Stage one table of a run and audit it.
 
         ``build`` is called inside the timed section, so planning work such
@@ -211,14 +212,19 @@ class LayerStore:
         count is observed during the write itself, without a second pass.
         A failure is audited and then raised.  ``partition_by`` names extra
         columns, computed from the table, that the files are partitioned by.
+        ``gather`` first brings the rows of each folder together; without it
+        every task writes its rows to a file per folder, which saves moving a
+        table so large that these files are not small.
         """
         started = time.monotonic()
         try:
             observation = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
             df = build().observe(observation, F.count(F.lit(1)).alias("rows"))
             # Rows of one folder go to one task, or to several if there are many: few files, none of them huge.
-            writer = (df.withColumns(partition_by).hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-                      if partition_by else df.write)
+            if partition_by:
+                df = df.withColumns(partition_by)
+                df = df.hint("rebalance", *partition_by) if gather else df
+            writer = df.write.partitionBy(*partition_by) if partition_by else df.write
             writer.mode("overwrite").parquet(self.table_path(run_id, layer, name))
             rows = int(observation.get["rows"])
         except Exception as exc:

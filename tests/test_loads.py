@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from goldleaf.plans.loads import Warehouse
 from goldleaf.sources.schemas import RAW_SCHEMAS
-from tests.conftest import table_dir
+from goldleaf.sources.store import LayerStore
+from tests.conftest import as_bag, table_dir
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -193,3 +194,12 @@ def test_fact_is_stored_by_order_year(spark, tmp_path):
     plan = by_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan
     assert by_year.count() == fact.where(F.year("order_date") == 2020).count()
+
+
+def test_a_table_can_be_written_by_folder_without_moving_its_rows(spark, tmp_path):
+    rows = spark.range(400, numPartitions=4)
+    store = LayerStore(spark, str(tmp_path))
+    load = store.write_table("run", "gold", "t", lambda: rows, partition_by={"third": F.col("id") % 3}, gather=False)
+    written = store.read_table("gold", "t", "run")
+    assert load.rows_written == 400 and as_bag(written.select("id").collect()) == as_bag(rows.collect())
+    assert written.select(F.input_file_name()).distinct().count() == 12  # each of the four tasks wrote its own files
