@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from goldleaf.operators import Numbered, dense_key
 from goldleaf.plans.loads import FACT_PARTITION, Warehouse, fact_partitions
 from goldleaf.plans.silver import silver_customers, silver_sales
-from goldleaf.plans.star import CUSTOMER_COLUMNS, CUSTOMER_KEY_ORDER, customer_rows, dim_products, fact_sales
+from goldleaf.plans.star import CUSTOMER_COLUMNS, CUSTOMER_KEY_ORDER, customer_rows, dim_products, fact_sales, linked_in_place
 from goldleaf.sources.store import new_run_id
 
 LAYER = "deliveries"
@@ -77,8 +77,8 @@ def apply_delivery(warehouse: Warehouse, customers: DataFrame, lines: DataFrame,
 
     run_id = new_run_id()
 
-    def write(layer: str, name: str, table: DataFrame, partition_by: dict | None = None) -> DataFrame:
-        counts[name] = store.write_table(run_id, layer, name, lambda: table, partition_by=partition_by).rows_written
+    def write(layer: str, name: str, table: DataFrame, partition_by: dict | None = None, gather: bool = True) -> DataFrame:
+        counts[name] = store.write_table(run_id, layer, name, lambda: table, partition_by=partition_by, gather=gather).rows_written
         return warehouse.table(layer, name, run_id)
 
     new_lines = silver_sales(lines)
@@ -107,7 +107,7 @@ def apply_delivery(warehouse: Warehouse, customers: DataFrame, lines: DataFrame,
             kept = warehouse.table("gold", "fact_sales", known).where("customer_key is not null").join(
                 unchanged.select("customer_key"), "customer_key", "left_semi")
             fact = kept.unionByName(fact).unionByName(fact_sales(again, *stars))
-        write("gold", "fact_sales", fact.drop(FACT_PARTITION), fact_partitions())
+        write("gold", "fact_sales", fact.drop(FACT_PARTITION), fact_partitions(), gather=linked_in_place(stars[1]))
         log = [(delivery, name, counts[name]) for name in ("dim_customers", "dim_products", "fact_sales")]
         noted = warehouse.spark.createDataFrame(log, DELIVERIES)
         write(LAYER, "deliveries", warehouse.table(LAYER, "deliveries", known).unionByName(noted) if known else noted)
