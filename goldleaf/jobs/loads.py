@@ -87,7 +87,7 @@ def publish_reports(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     """Write both reports as tables; one row per report with its row count."""
     s = star(spark, source_dir, as_of)
     loads = default_warehouse(spark, source_dir, warehouse_dir).publish_reports(
-        as_date(as_of), s.fact_sales, s.dim_customers, s.dim_products)
+        as_date(as_of), s.dealt_fact, s.dim_customers, s.dim_products)
     return _report(spark, loads, "rows_written")
 
 

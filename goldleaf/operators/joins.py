@@ -76,6 +76,7 @@ def lookup_join(
     keys: tuple[str, str] | None = None,
     salt_buckets: int = SALT_BUCKETS,
     counted: DataFrame | None = None,
+    part: str | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``lookup``, broadcasting the lookup only when its
     exact row count is known and small enough.
@@ -91,9 +92,12 @@ def lookup_join(
     row still meets exactly the lookup rows of its key.  Rows without a key
     match nothing and are spread over all tasks.  ``counted`` holds the rows
     that hot keys are looked for in, if those of ``left`` are costly to make.
+    ``part`` names a column to keep that tells how rows were dealt: all rows of
+    one key and part lie together, and a key whose part is 0 has no other.
     """
     if lookup_rows is not None and is_small(lookup, lookup_rows, limit_bytes):
-        return left.join(F.broadcast(lookup), on, how)
+        joined = left.join(F.broadcast(lookup), on, how)
+        return joined.withColumn(part, F.lit(0).cast("long")) if part else joined
     if keys is None or not isinstance(on, Column):
         return left.join(lookup, on, how)
     left_key, lookup_key = keys
@@ -102,9 +106,9 @@ def lookup_join(
     lookup_hot = F.coalesce(F.col(lookup_key).isin(hot), F.lit(False))
     row_hash = F.xxhash64(F.col(left_key), F.monotonically_increasing_id())
     salted_left = left.withColumn("__lsalt", F.when(F.col(left_key).isNull(), row_hash)
-                                  .when(left_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(0))
-    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+                                  .when(left_hot, F.pmod(row_hash, F.lit(salt_buckets)) + 1).otherwise(0))
+    every_salt = F.sequence(F.lit(1).cast("long"), F.lit(salt_buckets).cast("long"))
     salted_lookup = lookup.withColumn(
         "__rsalt", F.explode(F.when(lookup_hot, every_salt).otherwise(F.array(F.lit(0).cast("long")))))
     joined = salted_left.join(salted_lookup, on & (F.col("__lsalt") == F.col("__rsalt")), how)
-    return joined.drop("__lsalt", "__rsalt")
+    return (joined.withColumnRenamed("__lsalt", part) if part else joined).drop("__lsalt", "__rsalt")

@@ -32,6 +32,11 @@ FACT_COLUMNS = (
     "sales_amount", "quantity", "price",
 )
 
+# Columns by which a fact's lines were dealt when they met their customers.
+# Lines that agree on both lie together, and a customer whose lines have part 0
+# has no others, so that much can be counted without moving the lines again.
+DEALT_BY = ("dealt_customer", "dealt_part")
+
 
 def customer_join(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers side by side with their ERP demographics and location.
@@ -115,7 +120,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
 
 
 def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
-               product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
+               product_columns: Sequence[str] = (), customer_columns: Sequence[str] = (),
+               dealt: bool = False) -> DataFrame:
     """Every cleansed order line with the surrogate keys of its product and customer.
 
     A line takes the *current* version of its product whatever its date.
@@ -125,14 +131,17 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
     when its exact row count shows it is small; otherwise the lines of hot
     products or customers are salted, so no single task receives them all.
     Dimension columns that are asked for come along with the keys, so that
-    lines need not meet the dimensions a second time.
+    lines need not meet the dimensions a second time.  ``dealt`` adds the
+    columns ``DEALT_BY``, if the customers are too many to be broadcast.
     """
     product_keys = products.frame.select("product_key", F.col("product_number").alias("__pn"), *product_columns)
     customer_keys = customers.frame.select("customer_key", F.col("customer_id").alias("__cid"), *customer_columns)
     with_product = lookup_join(sales, product_keys, F.col("sls_prd_key") == F.col("__pn"), "left",
                                lookup_rows=products.rows, keys=("sls_prd_key", "__pn"), counted=sales)
+    dealt = dealt and not is_small(customer_keys, customers.rows)
     with_both = lookup_join(with_product, customer_keys, F.col("sls_cust_id") == F.col("__cid"), "left",
-                            lookup_rows=customers.rows, keys=("sls_cust_id", "__cid"), counted=sales)
+                            lookup_rows=customers.rows, keys=("sls_cust_id", "__cid"), counted=sales,
+                            part=DEALT_BY[1] if dealt else None)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -144,6 +153,7 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
         *product_columns, *customer_columns,
+        *([F.col("sls_cust_id").alias(DEALT_BY[0]), DEALT_BY[1]] if dealt else []),
     )
 
 
@@ -193,6 +203,11 @@ class StarSchema:
         """The fact with some columns of its products and customers."""
         return fact_sales(self.lines, self.products, self.customers, product_columns, customer_columns)
 
+    @property
+    def dealt_fact(self) -> DataFrame:
+        """The fact with the columns that tell where its lines lie."""
+        return fact_sales(self.lines, self.products, self.customers, dealt=True)
+
 
 def build_star(silver: dict[str, DataFrame], as_written: bool = False) -> StarSchema:
     """Both dimensions and the fact from the silver tables."""
