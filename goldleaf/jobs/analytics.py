@@ -182,13 +182,13 @@ def report_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str
                      as_written: bool = False) -> DataFrame:
     """One row per buying customer; ``as_written`` gives the original 14-column form."""
     s = star(spark, source_dir, as_of, as_written)
-    return r.report_customers(s.fact_sales, s.dim_customers, as_date(as_of), as_written)
+    return r.report_customers(s.dealt_fact, s.dim_customers, as_date(as_of), as_written)
 
 
 def report_products(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One row per sold product."""
     s = star(spark, source_dir, as_of)
-    return r.report_products(s.fact_sales, s.dim_products, as_date(as_of))
+    return r.report_products(s.dealt_fact, s.dim_products, as_date(as_of))
 
 
 def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
