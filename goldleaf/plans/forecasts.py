@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldleaf.settings import scratch_path
+
 # A category's sales are taken to grow or shrink by no more than this factor from year to year.
 LARGEST_GROWTH = 2.0
 
@@ -23,12 +25,16 @@ def forecast_category_sales(fact: DataFrame, products: DataFrame, cutoff: dt.dat
     as all sales of those two years were.  A single category's months are too
     noisy to be repeated one by one.  Only sales before ``cutoff`` enter the
     forecast.  Sales without a product or category are one category, NULL.
+    The monthly sums are stored, so that the fact is read once.
     """
     day = F.lit(cutoff)
     # The fact shrinks to one row per product and month before it meets the products.
     monthly = (fact.where("order_date is not null").groupBy("product_key", F.trunc("order_date", "month").alias("month"))
                .agg(F.sum("sales_amount").alias("amount")).join(products.select("product_key", "category"), "product_key", "left")
                .groupBy("category", "month").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")))
+    path = scratch_path(fact.sparkSession, "goldleaf", "monthly")
+    monthly.write.parquet(path)
+    monthly = fact.sparkSession.read.schema(monthly.schema).parquet(path)
     before = monthly.where(F.col("month") < day)
     last_year, last_two = F.col("month") >= F.add_months(day, -12), F.col("month") >= F.add_months(day, -24)
 

@@ -78,3 +78,11 @@ def test_likely_buyers_score_higher(spark):
     earlier = predict_next_buyers(sales.where(F.col("sls_order_dt") < cutoff), cutoff).toPandas()
     assert dict(zip(earlier.customer_id, earlier.score)) == dict(zip(found.customer_id, found.score)) and not earlier.bought_again.any()
     assert predict_next_buyers(sales.limit(0), cutoff).count() == 0
+
+
+def test_forecast_reads_the_fact_once(spark):
+    fact = spark.createDataFrame([(1, D(2023, 5, 1), 10), (1, D(2024, 5, 1), 12)], "product_key long, order_date date, sales_amount int")
+    products = spark.createDataFrame([(1, "Bikes")], "product_key long, category string")
+    found = forecast_category_sales(fact, products, D(2024, 1, 1))
+    assert found.where("month = '2024-05-01'").select("forecast_sales", "actual_sales").collect() == [(10.0, 12)]
+    assert "sales_amount" not in found._jdf.queryExecution().executedPlan().toString()
