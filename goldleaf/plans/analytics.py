@@ -259,7 +259,8 @@ def sales_by_month_start(f: DataFrame) -> DataFrame:
 
 
 def sales_by_month_label(f: DataFrame) -> DataFrame:
-    return _monthly(f, F.date_format("order_date", "yyyy-MM").alias("order_date")).orderBy("order_date")
+    """Monthly sales by label; a label is written once per month, not once per line."""
+    return sales_by_month_start(f).withColumn("order_date", F.date_format("order_date", "yyyy-MM"))
 
 
 def cumulative_sales(f: DataFrame, grain: str = "year") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 from goldleaf.jobs import loads
@@ -36,3 +37,12 @@ def test_figures_come_from_the_run_published_with_them(spark, tmp_path):
     assert {name for name, _ in panels["metrics"]} == {"Total Sales", "Average Price", "Total Customers"}
     assert as_bag(panels["top products"]) == as_bag([(r[0], float(r[1])) for r in analytics.top_products(fact, products).collect()])
     assert len(panels["top customers"]) == 5 and sum(v for _, v in panels["gender"]) == customers.count()
+
+
+def test_month_labels_are_written_once_per_month(spark):
+    rows = [(dt.date(2021, 3, day), 1, day, 1) for day in (1, 2, 31)] + [(dt.date(2020, 12, 31), None, 5, 1), (None, 1, 7, 1)]
+    fact = spark.createDataFrame(rows, "order_date date, customer_key long, sales_amount int, quantity int")
+    found = analytics.sales_by_month_label(fact)
+    assert [tuple(r) for r in found.collect()] == [("2020-12", 5, 0, 1), ("2021-03", 34, 1, 3)]
+    grouping = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert grouping and not any("date_format" in line for line in grouping)
