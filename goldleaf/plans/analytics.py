@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,25 +116,24 @@ def buying_customer_count(f: DataFrame) -> DataFrame:
     return f.agg(F.count_distinct("customer_key").alias("total_customers"))
 
 
-def key_metrics(f: DataFrame, p: DataFrame, c: DataFrame) -> DataFrame:
-    """The six headline measures as (measure_name, measure_value) rows.
+def key_metrics(f: DataFrame, p: DataFrame, c: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The six headline measures, or those of them in ``names``, as (measure_name, measure_value) rows.
 
     Each table is scanned once by a single aggregate; the one-row results
     are turned into rows and stacked.
     """
-    fact_measures = f.agg(
-        F.sum("sales_amount").cast("double").alias("Total Sales"),
-        F.sum("quantity").cast("double").alias("Total Quantity"),
-        F.avg("price").cast("double").alias("Average Price"),
-        F.count_distinct("order_number").cast("double").alias("Total Orders"),
-    )
-    product_measures = p.agg(F.count_distinct("product_name").cast("double").alias("Total Products"))
-    customer_measures = c.agg(F.count(F.lit(1)).cast("double").alias("Total Customers"))
-
-    def stack(df: DataFrame) -> DataFrame:
-        return df.unpivot([], df.columns, "measure_name", "measure_value")
-
-    return stack(fact_measures).unionByName(stack(product_measures)).unionByName(stack(customer_measures))
+    measures = [
+        (f, {"Total Sales": F.sum("sales_amount"), "Total Quantity": F.sum("quantity"), "Average Price": F.avg("price"),
+             "Total Orders": F.count_distinct("order_number")}),
+        (p, {"Total Products": F.count_distinct("product_name")}),
+        (c, {"Total Customers": F.count(F.lit(1))}),
+    ]
+    stacked = []
+    for table, known in measures:
+        wanted = [value.cast("double").alias(name) for name, value in known.items() if names is None or name in names]
+        if wanted:
+            stacked.append(table.agg(*wanted).unpivot([], None, "measure_name", "measure_value"))
+    return reduce(DataFrame.unionByName, stacked)
 
 
 # ---------------------------------------------------------------- magnitudes

@@ -33,8 +33,7 @@ def dashboard_figures(fact: DataFrame, products: DataFrame, customers: DataFrame
                .groupBy("month", "category").agg(F.sum("amount").alias("amount")))
     by_country = (fact.groupBy("customer_key").agg(amount).join(customers.select("customer_key", "country"), "customer_key", "left")
                   .groupBy("country").agg(F.sum("amount").alias("amount")))
-    metrics = analytics.key_metrics(fact, products, customers).where(
-        F.col("measure_name").isin("Total Sales", "Average Price", "Total Customers"))
+    metrics = analytics.key_metrics(fact, products, customers, ["Total Sales", "Average Price", "Total Customers"])
     full_name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
     return reduce(DataFrame.unionByName, [
         _panel("metrics", metrics, "measure_name", "measure_value"),

@@ -39,6 +39,15 @@ def test_figures_come_from_the_run_published_with_them(spark, tmp_path):
     assert len(panels["top customers"]) == 5 and sum(v for _, v in panels["gender"]) == customers.count()
 
 
+def test_only_the_measures_asked_for_are_computed(spark):
+    fact = spark.createDataFrame([("a", 1, 2, 3)], "order_number string, sales_amount int, quantity int, price int")
+    products, customers = spark.createDataFrame([("p",)], "product_name string"), spark.range(2)
+    some = analytics.key_metrics(fact, products, customers, ["Total Sales", "Total Customers"])
+    assert as_bag(some.collect()) == [("Total Customers", 2.0), ("Total Sales", 1.0)]
+    assert "order_number" not in some._jdf.queryExecution().optimizedPlan().toString().replace("LogicalRDD [order_number", "")
+    assert analytics.key_metrics(fact, products, customers).count() == 6
+
+
 def test_month_labels_are_written_once_per_month(spark):
     rows = [(dt.date(2021, 3, day), 1, day, 1) for day in (1, 2, 31)] + [(dt.date(2020, 12, 31), None, 5, 1), (None, 1, 7, 1)]
     fact = spark.createDataFrame(rows, "order_date date, customer_key long, sales_amount int, quantity int")
