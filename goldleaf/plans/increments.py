refresh_increment: read a delivery once and leave earlier rows where they are

Symptom: refresh_increment read each delivery's order lines three times, copied all earlier lines with every delivery, and read both those lines and the stored fact to tell which sales had to be linked again.
Evidence: over 735,429 order lines it read 8,510,983 rows, with 6 scans of the extract, 45 exchanges and 106 MB shuffled. Customers named by a delivery were built twice.
Fix: a delivery is told apart from others while it is written, and each run keeps only the rows it added. The fact, which is written anew in any case, is linked in one pass over the cleansed lines. Changed customers are numbered together, so they are built once. Folders of runs that added rows must therefore stay; a delivery that is in already leaves an unpublished copy of its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2704 -> 2110 s, shuffle 11.86 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 11.41 -> 5.68 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 604 -> 646 MB; at 6 GB of input CPU 11581 -> 9393 s, shuffle 70.46 -> 48.29 GB, spill 0.47 -> 0.00 GB, read 69.82 -> 35.34 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 1114 -> 780 MB; with hot keys, at 1 GB of input CPU 2568 -> 2016 s, shuffle 11.66 -> 6.99 GB, spill 0.01 -> 0.00 GB, read 11.14 -> 5.55 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 1831 -> 646 MB.

@@ -1,39 +1,52 @@
 """Bring a warehouse up to date from newly delivered customers and order lines.
 
 A delivery is merged into the tables of the last one.  Customers keep their
-surrogate keys; only customers that the delivery names are built anew, and
-only the order lines of those, of unknown customers and of the delivery itself
-are linked again.  The warehouse ends where a full refresh would, up to the
-numbers chosen as keys.
-
-Beside the star schema, a run keeps what the next delivery needs: all customer
-records and cleansed order lines so far, and the deliveries it holds.  All of
-it is published in one step, so a stopped run leaves the earlier tables in
-place and can be repeated, and a delivery that is already in is not applied
-again.
+surrogate keys, and only customers that the delivery names are built anew.
+The fact's files have to be written again in any case, so all order lines are
+linked in one pass over them instead of first telling apart which ones changed.
+The warehouse ends where a full refresh would, up to the numbers chosen as keys.
+
+Beside the star schema, a run keeps what the next delivery needs: the customer
+records and cleansed order lines that it added, and the deliveries so far with
+the runs that hold their rows.  Later runs read those rows where they are, so
+the folders of these runs have to stay.  All of it is published in one step, so
+a stopped run leaves the earlier tables in place and can be repeated, and a
+delivery that is already in is not applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from goldleaf.operators import Numbered, dense_key
-from goldleaf.plans.loads import FACT_PARTITION, Warehouse, fact_partitions
+from goldleaf.plans.loads import Warehouse, fact_partitions
 from goldleaf.plans.silver import silver_customers, silver_sales
 from goldleaf.plans.star import CUSTOMER_COLUMNS, CUSTOMER_KEY_ORDER, customer_rows, dim_products, fact_sales, linked_in_place
 from goldleaf.sources.store import new_run_id
 
 LAYER = "deliveries"
-DELIVERIES = "delivery string, table_name string, row_count bigint"
+DELIVERIES = "delivery string, table_name string, row_count bigint, run_id string"
 
 
-def fingerprint(*tables: DataFrame) -> str:
+def _row_sums(table: DataFrame) -> list[Column]:
+    row = F.xxhash64(*table.columns).cast("decimal(38,0)")
+    return [F.count("*").alias("rows"), F.sum(row).alias("hashes"),
+            F.sum(F.pmod(row * row, F.lit(2 ** 31 - 1)).cast("decimal(38,0)")).alias("squares")]
+
+
+def observed(table: DataFrame) -> tuple[DataFrame, Observation]:
+    """A table whose ``fingerprint`` is known once it was written, and what tells it."""
+    seen = Observation()
+    return table.observe(seen, *_row_sums(table)), seen
+
+
+def fingerprint(*tables: DataFrame | Observation) -> str:
     """Tells deliveries apart by their rows, repeats included, in whatever order these come."""
     parts = []
     for table in tables:
-        row = F.xxhash64(*table.columns).cast("decimal(38,0)")
-        parts += table.agg(F.count("*"), F.sum(row), F.sum(F.pmod(row * row, F.lit(2 ** 31 - 1)).cast("decimal(38,0)"))).first()
+        sums = table.get if isinstance(table, Observation) else table.agg(*_row_sums(table)).first()
+        parts += [sums[name] for name in ("rows", "hashes", "squares")]
     return "-".join(str(part) for part in parts)
 
 
@@ -49,12 +62,17 @@ def _merged_customers(before: DataFrame, changed: DataFrame, rows: DataFrame) ->
     placed = rows.withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy(*order)))
     keyed = placed.join(keys, ["customer_id", "place"], "left")
     last_key = before.agg(F.max("customer_key")).first()[0] or 0
-    new = dense_key(keyed.where("customer_key is null").drop("customer_key"),
-                    [F.col(c).asc_nulls_last() for c in CUSTOMER_KEY_ORDER], "customer_key").frame
-    new = new.withColumn("customer_key", F.col("customer_key") + F.lit(last_key).cast("long"))
-    return (before.join(changed, "customer_id", "left_anti").select(*CUSTOMER_COLUMNS)
-            .unionByName(keyed.where("customer_key is not null").select(*CUSTOMER_COLUMNS))
-            .unionByName(new.select(*CUSTOMER_COLUMNS)))
+    # Rows without a key come first, so their numbers have no gaps; the others are numbered only to be made once.
+    numbered = dense_key(keyed, [F.col("customer_key").isNotNull(), *(F.col(c).asc_nulls_last() for c in CUSTOMER_KEY_ORDER)], "number").frame
+    merged = numbered.withColumn("customer_key", F.coalesce("customer_key", F.col("number") + F.lit(last_key).cast("long")))
+    return before.join(changed, "customer_id", "left_anti").select(*CUSTOMER_COLUMNS).unionByName(merged.select(*CUSTOMER_COLUMNS))
+
+
+def _deliveries(warehouse: Warehouse, known: str) -> DataFrame:
+    """The deliveries that run ``known`` holds, one row per table of the star schema."""
+    found = warehouse.table(LAYER, "deliveries", known)
+    # Runs of earlier versions of this library hold the rows of all deliveries before them.
+    return found if "run_id" in found.columns else found.withColumn("run_id", F.lit(known))
 
 
 def apply_delivery(warehouse: Warehouse, customers: DataFrame, lines: DataFrame, silver: dict[str, DataFrame]) -> dict[str, int]:
@@ -67,30 +85,28 @@ def apply_delivery(warehouse: Warehouse, customers: DataFrame, lines: DataFrame,
     store = warehouse.store
     store.see_latest()
     known = store.committed_run(LAYER)
-    delivery = fingerprint(customers, lines)
-    counts = {}
-    if known:
-        deliveries = warehouse.table(LAYER, "deliveries")
-        counts = {r["table_name"]: r["row_count"] for r in deliveries.where(F.col("delivery") == delivery).collect()}
-    if counts:
-        return counts
-
-    run_id = new_run_id()
+    earlier = _deliveries(warehouse, known).collect() if known else []
+    run_id, counts = new_run_id(), {}
 
     def write(layer: str, name: str, table: DataFrame, partition_by: dict | None = None, gather: bool = True) -> DataFrame:
         counts[name] = store.write_table(run_id, layer, name, lambda: table, partition_by=partition_by, gather=gather).rows_written
         return warehouse.table(layer, name, run_id)
 
-    new_lines = silver_sales(lines)
-    records, all_lines = customers, new_lines
-    if known:
-        records = warehouse.table(LAYER, "customer_records", known).unionByName(customers)
-        all_lines = warehouse.table(LAYER, "sales_lines", known).unionByName(new_lines)
     with store.audit_batch():
-        records, all_lines = write(LAYER, "customer_records", records), write(LAYER, "sales_lines", all_lines)
-        changed = customers.where("cst_id is not null").select(F.col("cst_id").cast("long").alias("customer_id")).distinct()
-        latest = silver_customers(records.join(changed, records["cst_id"] == changed["customer_id"], "left_semi"))
-        rows = customer_rows(latest, silver["silver_demographics"], silver["silver_locations"])
+        (customers, seen_customers), (lines, seen_lines) = observed(customers), observed(lines)
+        new_records = write(LAYER, "customer_records", customers)
+        write(LAYER, "sales_lines", silver_sales(lines))
+        delivery = fingerprint(seen_customers, seen_lines)
+        applied = {r["table_name"]: r["row_count"] for r in earlier if r["delivery"] == delivery}
+        if applied:
+            return applied
+
+        runs = sorted({r["run_id"] for r in earlier} | {run_id})
+        changed = new_records.where("cst_id is not null").select(F.col("cst_id").cast("long").alias("customer_id")).distinct()
+        records = store.read_parts(LAYER, "customer_records", runs)
+        if known:
+            records = records.join(changed, records["cst_id"] == changed["customer_id"], "left_semi")
+        rows = customer_rows(silver_customers(records), silver["silver_demographics"], silver["silver_locations"])
         if known:
             old_customers = warehouse.table("gold", "dim_customers", known)
             products = write("gold", "dim_products", warehouse.table("gold", "dim_products", known))
@@ -99,17 +115,9 @@ def apply_delivery(warehouse: Warehouse, customers: DataFrame, lines: DataFrame,
             products = write("gold", "dim_products", dim_products(silver["silver_products"], silver["silver_categories"]).frame)
         people = write("gold", "dim_customers", _merged_customers(old_customers, changed, rows))
         stars = Numbered(products, counts["dim_products"]), Numbered(people, counts["dim_customers"])
-        fact = fact_sales(new_lines, *stars)
-        if known:
-            unchanged = old_customers.join(changed, "customer_id", "left_anti").select("customer_id", "customer_key")
-            earlier = warehouse.table(LAYER, "sales_lines", known)
-            again = earlier.join(unchanged, earlier["sls_cust_id"] == unchanged["customer_id"], "left_anti")
-            kept = warehouse.table("gold", "fact_sales", known).where("customer_key is not null").join(
-                unchanged.select("customer_key"), "customer_key", "left_semi")
-            fact = kept.unionByName(fact).unionByName(fact_sales(again, *stars))
-        write("gold", "fact_sales", fact.drop(FACT_PARTITION), fact_partitions(), gather=linked_in_place(stars[1]))
-        log = [(delivery, name, counts[name]) for name in ("dim_customers", "dim_products", "fact_sales")]
-        noted = warehouse.spark.createDataFrame(log, DELIVERIES)
-        write(LAYER, "deliveries", warehouse.table(LAYER, "deliveries", known).unionByName(noted) if known else noted)
+        fact = fact_sales(store.read_parts(LAYER, "sales_lines", runs), *stars)
+        write("gold", "fact_sales", fact, fact_partitions(), gather=linked_in_place(stars[1]))
+        log = [(delivery, name, counts[name], run_id) for name in ("dim_customers", "dim_products", "fact_sales")]
+        write(LAYER, "deliveries", warehouse.spark.createDataFrame([*map(tuple, earlier), *log], DELIVERIES))
     store.commit(run_id, [LAYER, "gold"])
-    return {name: n for _, name, n in log}
+    return {name: n for _, name, n, _ in log}

@@ -238,3 +238,7 @@ class LayerStore:
     def read_table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
         """A table of ``run_id``, else of the run that this store sees."""
         return self.spark.read.parquet(self.table_path(run_id or self.seen_run(layer), layer, name))
+
+    def read_parts(self, layer: str, name: str, run_ids: Iterable[str]) -> DataFrame:
+        """The rows of a table to which each of some runs added its own."""
+        return self.spark.read.parquet(*(self.table_path(run_id, layer, name) for run_id in run_ids))

@@ -129,3 +129,61 @@ def test_mapping_audit_pairs_each_value_with_its_standard(spark):
         ("gen", " F", "Female"), ("gen", "male", "Male"), ("gen", "x", "N/A"), ("gen", None, "N/A"),
         ("cntry", "DE", "Germany"), ("cntry", " usa", "United States"), ("cntry", "France", "France"),
         ("cntry", "", "N/A"), ("cntry", None, "N/A")])
+
+
+LINES = ("sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt int, sls_ship_dt int, sls_due_dt int, "
+         "sls_sales int, sls_quantity int, sls_price int")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Merges made-up records of customer ids, orders of (number, customer) and locations of (number, country)."""
+    warehouse = Warehouse(spark, str(tmp_path))
+    products = spark.createDataFrame([(7, "C", "P", "p", 1, "Road", D(2020, 1, 1), None)], "prd_id long, cat_id string, prd_key string, prd_nm string, "
+                                     "prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date")
+
+    def merged(ids, orders, locations=()):
+        customers = spark.createDataFrame([(i, f"CU{i}", "Ann", "Lee", "S", "F", D(2020, 1, 1)) for i in ids], RECORDS)
+        lines = spark.createDataFrame([(number, "P", customer, 20210101, None, None, 4, 2, 2) for number, customer in orders], LINES)
+        read = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+        increments.apply_delivery(warehouse, customers, lines.where(counted()), {
+            "silver_products": products, "silver_categories": spark.createDataFrame([], "id string, cat string, subcat string, maintenance string"),
+            "silver_demographics": spark.createDataFrame([], "cid string, bdate date, gen string"),
+            "silver_locations": spark.createDataFrame(list(locations), "cid string, cntry string")})
+        people = {(r["customer_id"], r["country"]): r["customer_key"] for r in warehouse.table("gold", "dim_customers").collect()}
+        return people, as_bag(warehouse.table("gold", "fact_sales").select("order_number", "customer_key").collect()), read.value
+
+    merged.warehouse = warehouse
+    return merged
+
+
+def test_a_delivery_is_read_once_and_kept_where_it_was_written(deliver):
+    assert deliver([1, 2], [("A", 1), ("A", 1), ("B", 3)])[2] == 3
+    assert deliver([3], [("C", 2), ("D", None)])[2] == 2
+    run = deliver.warehouse.store.committed_run("gold")
+    assert deliver.warehouse.table(increments.LAYER, "sales_lines", run).count() == 2
+    deliver([3], [("C", 2), ("D", None)])  # in already
+    assert deliver.warehouse.store.committed_run("gold") == run
+
+
+def test_customers_keep_their_keys_as_their_rows_change(deliver):
+    people, sales, _ = deliver([1, 2, 4, None], [("A", 1), ("A", 1), ("B", 2), ("C", 3), ("D", None)], [("CU1", "X"), ("CU1", "Y"), ("CU4", "X")])
+    assert people == {(1, "X"): 1, (1, "Y"): 2, (2, None): 3, (4, "X"): 4}
+    assert sales == as_bag([("A", 1), ("A", 1), ("A", 2), ("A", 2), ("B", 3), ("C", None), ("D", None)])
+    people, sales, _ = deliver([1, 3, 4, 5], [("E", 4)], [("CU1", "Z"), ("CU4", "U"), ("CU4", "V"), ("CU3", "U")])
+    assert people == {(1, "Z"): 1, (2, None): 3, (3, "U"): 5, (4, "U"): 4, (4, "V"): 6, (5, None): 7}
+    assert sales == as_bag([("A", 1), ("A", 1), ("B", 3), ("C", 5), ("D", None), ("E", 4), ("E", 6)])
+    assert deliver([], [])[:2] == (people, sales)
+
+
+def test_a_warehouse_whose_last_run_holds_all_rows_is_continued(deliver, spark):
+    deliver([1], [("A", 1), ("B", 2)])
+    store = deliver.warehouse.store
+    run = store.committed_run(increments.LAYER)
+    noted = [tuple(r)[:3] for r in deliver.warehouse.table(increments.LAYER, "deliveries", run).collect()]
+    store.write_table(run, increments.LAYER, "deliveries", lambda: spark.createDataFrame(noted, "delivery string, table_name string, row_count bigint"))
+    deliver([1], [("A", 1), ("B", 2)])
+    assert store.committed_run(increments.LAYER) == run
+    assert deliver([2], [])[1] == as_bag([("A", 1), ("B", 2)])
+    assert deliver([3], [("C", 3)])[1] == as_bag([("A", 1), ("B", 2), ("C", 3)])
