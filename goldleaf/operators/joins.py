@@ -22,6 +22,11 @@ HOT_KEY_SAMPLE = 0.01
 # Tasks a hot key's rows are spread over by salting.
 SALT_BUCKETS = 32
 
+# Keys that one task joins if its rows are counted where they lie.  Counting
+# holds a record per row in memory, several times the size that rows have in a
+# shuffle, by which Spark would otherwise put partitions together.
+COUNTED_KEYS_PER_TASK = 20_000
+
 # Width assumed per value when estimating a lookup's size.  Text in the
 # sources is at most 50 characters.
 _TEXT_BYTES = 56
@@ -93,7 +98,9 @@ def lookup_join(
     match nothing and are spread over all tasks.  ``counted`` holds the rows
     that hot keys are looked for in, if those of ``left`` are costly to make.
     ``part`` names a column to keep that tells how rows were dealt: all rows of
-    one key and part lie together, and a key whose part is 0 has no other.
+    one key and part lie together, and a key whose part is 0 has no other.  As
+    such rows are there to be counted in place, the tasks then grow in number
+    with the lookup, and are never put together.
     """
     if lookup_rows is not None and is_small(lookup, lookup_rows, limit_bytes):
         joined = left.join(F.broadcast(lookup), on, how)
@@ -110,5 +117,9 @@ def lookup_join(
     every_salt = F.sequence(F.lit(1).cast("long"), F.lit(salt_buckets).cast("long"))
     salted_lookup = lookup.withColumn(
         "__rsalt", F.explode(F.when(lookup_hot, every_salt).otherwise(F.array(F.lit(0).cast("long")))))
+    if part and lookup_rows is not None:
+        # The lookup is dealt, not the large side, whose rows follow it; without the join they stay where they are.
+        usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted_lookup = salted_lookup.repartition(max(usual, math.ceil(lookup_rows / COUNTED_KEYS_PER_TASK)), lookup_key, "__rsalt")
     joined = salted_left.join(salted_lookup, on & (F.col("__lsalt") == F.col("__rsalt")), how)
     return (joined.withColumnRenamed("__lsalt", part) if part else joined).drop("__lsalt", "__rsalt")

@@ -60,3 +60,14 @@ def test_products_are_reported_where_the_lines_of_customers_lie(schema):
     plain = reports.report_products(expected, built.dim_products, D(2025, 1, 1))
     assert report.schema == plain.schema and as_bag(report.collect()) == as_bag(plain.collect())
     assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_counted_in_place_are_dealt_over_tasks_that_grow_with_the_customers(schema, monkeypatch):
+    built, _ = schema
+    assert built.dealt_fact.rdd.getNumPartitions() == 8  # all of spark.sql.shuffle.partitions, however small
+    monkeypatch.setattr(joins, "COUNTED_KEYS_PER_TASK", 0.1)
+    assert built.dealt_fact.rdd.getNumPartitions() == 40
+    # Orders of a product are counted without the customers, so their lines are not dealt this way.
+    orders = built.dealt_fact.select("product_key", "order_number").distinct()
+    assert "hashpartitioning(sls_cust_id" in built.dealt_fact._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sls_cust_id" not in orders._jdf.queryExecution().executedPlan().toString()
